@@ -86,7 +86,8 @@ def merge_conflicts(
         .agg(F.count(F.lit(1)).alias("n_source_rows"))
         .where(F.col("n_source_rows") >= 2)
     )
-    return counts.join(target.select(*[_q(k) for k in keys]), list(keys), "left_semi")
+    matched = counts.join(target.select(*[_q(k) for k in keys]), list(keys), "left_semi")
+    return matched.select(*[_q(c) for c in [*batch_columns, *keys]], "n_source_rows")
 
 
 def merge_upsert(
