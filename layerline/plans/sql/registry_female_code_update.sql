@@ -1,5 +1,5 @@
 SELECT id, name, birth_date,
        CASE WHEN sex = 'f' THEN 'F' ELSE sex END AS sex,
-       CASE WHEN sex = 'f' THEN concat(site, '-', sex) ELSE site END AS site,
+       CASE WHEN sex = 'f' THEN site || '-' || sex ELSE site END AS site,
        updated_at
 FROM patient_roster
