@@ -83,30 +83,43 @@ def json_object(value: Column) -> Column:
     return F.when(shaped & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
 
 
+def _checked_fields(v: Column) -> Column:
+    ok = v.isNotNull()
+    for header, _, kind in FEED_FIELDS:
+        ok = ok & _kind_ok(F.schema_of_variant(F.variant_get(v, _path(header), "variant")), kind)
+    ok = F.coalesce(ok, F.lit(False))
+    values = [
+        F.when(ok, F.try_variant_get(v, _path(header), _SPARK_TYPE[kind]).cast(_COLUMN_TYPE[column])).alias(column)
+        for header, column, kind in FEED_FIELDS
+    ]
+    return F.struct(ok.alias("well_formed"), *values)
+
+
 def parse_messages(feed: DataFrame) -> DataFrame:
     """Feed rows plus ``well_formed`` and one column per declared field.
 
     Field columns are NULL on malformed messages. Missing fields and JSON nulls are NULL;
-    unknown fields are ignored.
+    unknown fields are ignored. Each value is parsed once into Spark's VARIANT, which
+    keeps the JSON kind of every field. The checks and fields are produced by a
+    generator over the parsed column: a filter on them cannot be pushed below it, so
+    the optimizer never copies the parse into every field check of the filter.
     """
-    parsed = feed.withColumn("__json", json_object(F.col("value")))
-    obj = F.col("__json").isNotNull()
-    kinds = {
-        column: F.schema_of_variant(F.variant_get("__json", _path(header), "variant"))
-        for header, column, _ in FEED_FIELDS
-    }
-    ok = obj
-    for header, column, kind in FEED_FIELDS:
-        ok = ok & _kind_ok(kinds[column], kind)
-    parsed = parsed.withColumn("well_formed", F.coalesce(ok, F.lit(False)))
-    values = {
-        column: F.when(
-            F.col("well_formed"),
-            F.try_variant_get("__json", _path(header), _SPARK_TYPE[kind]).cast(_COLUMN_TYPE[column]),
-        )
-        for header, column, kind in FEED_FIELDS
-    }
-    return parsed.withColumns(values).drop("__json")
+    with_json = _spread(feed).withColumn("__json", json_object(F.col("value")))
+    return with_json.select(
+        *[F.col(f"`{c}`") for c in feed.columns], F.inline(F.array(_checked_fields(F.col("__json"))))
+    )
+
+
+def _spread(feed: DataFrame) -> DataFrame:
+    """Spread a log read as fewer partitions than task slots (for example one large
+    file) over all slots before parsing; a log already read in many partitions, as
+    from many files or log partitions, is left alone and not shuffled."""
+    if feed.isStreaming:
+        return feed
+    slots = feed.sparkSession.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() < slots:
+        return feed.repartition(slots)
+    return feed
 
 
 def well_formed(feed: DataFrame) -> DataFrame:

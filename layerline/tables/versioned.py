@@ -3,15 +3,16 @@
 Layout under the table path::
 
     data/snapshot=<id>/[<partition>=<value>/...]/part-*.parquet   immutable data files
-    _history/version=<n>/part-*.parquet                           one row per commit
+    _history/<n>.json                                             one small file per commit
     _quality/version=<n>/part-*.parquet                           optional check results
 
 A version is the list of data directories that make it up. Every write goes to a fresh
 snapshot directory and nothing is ever overwritten, so a job may read the version it is
 replacing, and old versions stay readable. The history row is written only after the
 data write succeeded; readers go through the history, so a failed write is never seen.
-Writing ``_history/version=<n>`` fails if that version already exists, which turns a
-second concurrent writer into an error rather than a lost update.
+Commit files are small metadata written and listed by the driver through Arrow's file
+systems (local, mounted, S3 or HDFS); committing a version whose file already exists
+fails, which turns a second writer into an error rather than a lost update.
 
 On a partitioned table, updates, deletes and partition replacement rewrite only the
 partitions holding affected rows; the new version reuses every other directory.
@@ -26,6 +27,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,18 +39,6 @@ from layerline.operators import changes
 SNAPSHOT = "snapshot"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_ENTRY = T.StructType(
-    [
-        T.StructField("ts_micros", T.LongType()),
-        T.StructField("operation", T.StringType()),
-        T.StructField("schema_json", T.StringType()),
-        T.StructField("partition_by", T.ArrayType(T.StringType())),
-        T.StructField("dirs", T.ArrayType(T.StringType())),
-        T.StructField("rows_written", T.LongType()),
-        T.StructField("parameters", T.StringType()),
-    ]
-)
-_LOG = T.StructType(_ENTRY.fields + [T.StructField("version", T.LongType())])
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -112,29 +102,20 @@ class VersionedTable:
         self.data_path = f"{self.path}/data"
         self.history_path = f"{self.path}/_history"
         self.quality_path = f"{self.path}/_quality"
+        self._parsed: dict[str, Commit] = {}
 
     # ----------------------------------------------------------------- history
     def log(self) -> list[Commit]:
-        """All commits, oldest first (one small row each)."""
-        try:
-            rows = self.spark.read.schema(_LOG).parquet(self.history_path).collect()
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return []
-            raise
-        commits = [
-            Commit(
-                version=r.version,
-                ts_micros=r.ts_micros,
-                operation=r.operation,
-                schema=T.StructType.fromJson(json.loads(r.schema_json)),
-                partition_by=tuple(r.partition_by or ()),
-                dirs=tuple(r.dirs or ()),
-                rows_written=r.rows_written,
-                parameters=r.parameters,
-            )
-            for r in rows
-        ]
+        """All commits, oldest first (one small file each)."""
+        filesystem, root = _arrow_fs(self.history_path)
+        infos = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
+        names = sorted(i.base_name for i in infos if i.base_name.endswith(".json"))
+        commits = []
+        for name in names:
+            if name not in self._parsed:
+                with filesystem.open_input_stream(f"{root}/{name}") as src:
+                    self._parsed[name] = _commit_from_json(json.loads(src.read().decode("utf-8")))
+            commits.append(self._parsed[name])
         return sorted(commits, key=lambda c: c.version)
 
     def exists(self) -> bool:
@@ -142,14 +123,10 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         """``version``, ``timestamp``, ``operation`` of every commit, newest first."""
+        rows = [(c.version, c.ts_micros, c.operation) for c in self.log()]
         return (
-            self.spark.read.schema(_LOG)
-            .parquet(self.history_path)
-            .select(
-                F.col("version").cast("bigint").alias("version"),
-                F.timestamp_micros("ts_micros").alias("timestamp"),
-                "operation",
-            )
+            self.spark.createDataFrame(rows, "version bigint, ts_micros bigint, operation string")
+            .select("version", F.timestamp_micros("ts_micros").alias("timestamp"), "operation")
             .orderBy(F.desc("version"))
         )
 
@@ -285,6 +262,8 @@ class VersionedTable:
         """
         log = self.log()
         last = self._latest(log)
+        if source.isEmpty():
+            return None
         current = self.read_commit(last)
         conflicts = changes.merge_conflicts(current, source, keys)
         found = conflicts.limit(1).collect()
@@ -292,8 +271,6 @@ class VersionedTable:
             raise changes.MergeConflict(
                 f"several source rows match one target row of {self.path}: {found[0].asDict()}"
             )
-        if source.isEmpty():
-            return None
         merged = changes.merge_upsert(current, source, keys, update_columns, insert_columns)
         dirs, rows = self._write_snapshot(merged, list(last.partition_by))
         return self._commit(
@@ -469,26 +446,54 @@ class VersionedTable:
             ts = to_micros(timestamp)
             if log and ts < log[-1].ts_micros:
                 raise ValueError("a commit cannot be earlier than the previous one")
-        entry = (
-            ts,
-            operation,
-            schema.json(),
-            list(partition_by),
-            list(dirs),
-            rows,
-            json.dumps(parameters or {}, default=str),
-        )
-        target = f"{self.history_path}/version={version}"
-        try:
-            self.spark.createDataFrame([entry], _ENTRY).coalesce(1).write.mode("errorifexists").parquet(target)
-        except AnalysisException as err:
-            if "PATH_ALREADY_EXISTS" in str(err) or "already exists" in str(err):
-                raise ConcurrentCommit(f"version {version} of {self.path} was committed by another writer") from err
-            raise
-        return Commit(
+        commit = Commit(
             version, ts, operation, schema, tuple(partition_by), tuple(dirs), rows,
-            entry[-1],
+            json.dumps(parameters or {}, default=str),
         )
+        filesystem, root = _arrow_fs(self.history_path)
+        target = f"{root}/{version:020d}.json"
+        filesystem.create_dir(root, recursive=True)
+        if filesystem.get_file_info(target).type != fs.FileType.NotFound:
+            raise ConcurrentCommit(f"version {version} of {self.path} was committed by another writer")
+        with filesystem.open_output_stream(target) as out:
+            out.write(json.dumps(_commit_to_json(commit)).encode("utf-8"))
+        return commit
+
+
+def _arrow_fs(path: str) -> tuple["fs.FileSystem", str]:
+    """Arrow file system and path for a Spark-style path or URI."""
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    elif path.startswith("s3a://"):
+        path = "s3://" + path[len("s3a://"):]
+    filesystem, root = fs.FileSystem.from_uri(path)
+    return filesystem, root.rstrip("/")
+
+
+def _commit_to_json(c: Commit) -> dict:
+    return {
+        "version": c.version,
+        "ts_micros": c.ts_micros,
+        "operation": c.operation,
+        "schema": json.loads(c.schema.json()),
+        "partition_by": list(c.partition_by),
+        "dirs": list(c.dirs),
+        "rows_written": c.rows_written,
+        "parameters": c.parameters,
+    }
+
+
+def _commit_from_json(d: dict) -> Commit:
+    return Commit(
+        version=int(d["version"]),
+        ts_micros=int(d["ts_micros"]),
+        operation=d["operation"],
+        schema=T.StructType.fromJson(d["schema"]),
+        partition_by=tuple(d["partition_by"]),
+        dirs=tuple(d["dirs"]),
+        rows_written=d.get("rows_written"),
+        parameters=d.get("parameters"),
+    )
 
 
 def _same_schema(a: T.StructType, b: T.StructType) -> bool:
