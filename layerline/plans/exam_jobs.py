@@ -219,6 +219,23 @@ def gold_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.groupBy(exams.YEAR, exams.MONTH).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def gold_site_month_summary(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per site and exam month of gold: exams, distinct patients and the median stress
+    activity.
+
+    The aggregate a gold layer publishes for reporting. Distinct patients are exact
+    (NULL ids are not counted); the median is ``percentile_approx`` with bounded memory
+    per group, exact when a group holds fewer values than ``accuracy``. Every measure is
+    combined map-side, so a site holding most exams does not overload one task.
+    """
+    gold = exams.to_gold(exams.to_silver(exam_export(spark, data_dir)))
+    return gold.groupBy("unidade", exams.YEAR, exams.MONTH).agg(
+        F.count(F.lit(1)).alias("n_exams"),
+        F.count_distinct(exams.PATIENT).alias("n_patients"),
+        F.percentile_approx(exams.ACTIVITY, 0.5, accuracy).alias("median_stress_activity"),
+    )
+
+
 def gold_one_month(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 2) -> DataFrame:
     """One month of the stored gold table; only that partition's directory is read."""
     gold = stored_layers(spark, data_dir, "gold_slice").gold

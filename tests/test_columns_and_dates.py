@@ -98,3 +98,26 @@ def test_describe_schema(spark):
     df = spark.createDataFrame([(1, "a", 1.0)], "x bigint, y string, z double")
     got = [tuple(r) for r in transforms.describe_schema(spark, df).collect()]
     assert got == [(1, "x", "bigint", True), (2, "y", "string", True), (3, "z", "double", True)]
+
+
+def test_object_store_settings_take_credentials_from_the_environment(monkeypatch):
+    from layerline.session import object_store_settings
+
+    # Made-up credentials for the test.
+    monkeypatch.setenv("AWS_ACCESS_KEY_ID", "test-key")
+    monkeypatch.setenv("AWS_SECRET_ACCESS_KEY", "test-secret")
+    got = object_store_settings("http://store:9000")
+    assert got["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
+    assert got["spark.hadoop.fs.s3a.access.key"] == "test-key"
+    assert got["spark.hadoop.fs.s3a.secret.key"] == "test-secret"
+    assert got["spark.hadoop.fs.s3a.path.style.access"] == "true"
+    assert got["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
+
+
+def test_shared_root_comes_from_the_session(spark):
+    from layerline.session import fresh_folder, shared_root
+
+    root = shared_root(spark)
+    assert root.rstrip("/").endswith("checkpoints") or "checkpoints" in root
+    a, b = fresh_folder(spark, "job"), fresh_folder(spark, "job")
+    assert a != b and a.startswith(root)
