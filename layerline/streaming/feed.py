@@ -18,6 +18,7 @@ from layerline.plans.feed_jobs import feed_silver_records
 from layerline.session import fresh_folder
 from layerline.sources import feed as feeds
 from layerline.tables import VersionedTable
+from layerline.tables.versioned import partition_keys
 
 
 def read_feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -84,25 +85,36 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     return _read_batches(spark, quarantine_path, QUARANTINE_SCHEMA)
 
 
-def upsert_silver(stream: DataFrame, silver: VersionedTable, checkpoint: str) -> None:
+BUCKET = "bucket"
+
+
+def upsert_silver(stream: DataFrame, silver: VersionedTable, checkpoint: str, buckets: int = 64) -> None:
     """Keep ``silver`` holding, per accession, the newest record passing the silver rule.
 
-    Each micro-batch is reduced to its latest record per accession, then merged: the
-    union of the current table and the batch keeps the latest record per accession, so
-    a late-arriving older record never replaces a newer one and replaying a batch
-    changes nothing. Each non-empty batch commits one version.
+    The table is partitioned by a hash bucket of the accession. Each micro-batch is
+    reduced to its latest record per accession; only the buckets it touches are read,
+    merged with it (the latest record per accession wins, so a late-arriving older
+    record never replaces a newer one and replaying a batch changes nothing) and
+    rewritten as one new version. Untouched buckets keep their files.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        incoming = feed_silver_records(feeds.well_formed(batch)).persist()
+        incoming = (
+            feed_silver_records(feeds.well_formed(batch))
+            .withColumn(BUCKET, F.pmod(F.xxhash64(exams.ACCESSION), F.lit(buckets)).cast("int"))
+            .persist()
+        )
         try:
             if incoming.isEmpty():
                 return
-            if silver.exists():
-                merged = feeds.latest_per_key(silver.read().unionByName(incoming), exams.ACCESSION)
-            else:
-                merged = incoming
-            silver.write(merged, operation="MERGE")
+            if not silver.exists():
+                silver.write(incoming, partition_by=[BUCKET], operation="MERGE")
+                return
+            touched = partition_keys(incoming, [BUCKET])
+            merged = feeds.latest_per_key(
+                silver.read_partition_set(touched).unionByName(incoming), exams.ACCESSION
+            )
+            silver.replace_partitions(merged, operation="MERGE")
         finally:
             incoming.unpersist()
 
@@ -115,6 +127,11 @@ def upsert_silver(stream: DataFrame, silver: VersionedTable, checkpoint: str) ->
     query.awaitTermination()
 
 
+def read_silver(silver: VersionedTable) -> DataFrame:
+    """The streamed silver table without its bucket column."""
+    return silver.read().drop(BUCKET)
+
+
 COUNT_SCHEMA = "layer string, id_paciente bigint, n_rows bigint"
 
 
@@ -178,7 +195,7 @@ def feed_silver_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     upsert_silver(_feed_stream(spark, data_dir), silver, f"{run}/_checkpoint")
     if not silver.exists():
         return spark.createDataFrame([], RECORD_SCHEMA)
-    return silver.read()
+    return read_silver(silver)
 
 
 def feed_layer_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -181,6 +181,15 @@ class VersionedTable:
             df = df.where(F.col(f"`{k}`").isNull() if v is None else F.col(f"`{k}`") == F.lit(v))
         return df
 
+    def read_partition_set(
+        self, keys: Iterable[tuple[str | None, ...]], version: int | None = None
+    ) -> DataFrame:
+        """Rows of the partitions whose values (as text, in partition-column order, NULL as
+        None) are in ``keys``; only their directories are read."""
+        commit = self.commit_at(version)
+        wanted = set(keys)
+        return self.read_commit(commit, [d for d in commit.dirs if commit.partition_values(d) in wanted])
+
     def read_commit(self, commit: Commit, dirs: Iterable[str] | None = None) -> DataFrame:
         dirs = list(commit.dirs if dirs is None else dirs)
         if not dirs:
@@ -290,7 +299,7 @@ class VersionedTable:
         if not last.partition_by:
             raise ValueError(f"{self.path} is not partitioned")
         df = df.select(*[F.col(f"`{n}`") for n in last.schema.names])
-        touched = _partition_keys(df, last.partition_by)
+        touched = partition_keys(df, last.partition_by)
         keep = [d for d in last.dirs if last.partition_values(d) not in touched]
         dirs, rows = self._write_snapshot(df, list(last.partition_by))
         return self._commit(
@@ -386,7 +395,7 @@ class VersionedTable:
                 return None
             dirs, rows = self._write_snapshot(rewrite(current), [])
             return self._commit(log, operation, last.schema, (), dirs, rows, timestamp, parameters)
-        touched = _partition_keys(current.where(is_true(where)), last.partition_by)
+        touched = partition_keys(current.where(is_true(where)), last.partition_by)
         if not touched:
             return None
         affected = [d for d in last.dirs if last.partition_values(d) in touched]
@@ -500,7 +509,7 @@ def _same_schema(a: T.StructType, b: T.StructType) -> bool:
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 
 
-def _partition_keys(df: DataFrame, partition_by: Sequence[str]) -> set[tuple[str | None, ...]]:
+def partition_keys(df: DataFrame, partition_by: Sequence[str]) -> set[tuple[str | None, ...]]:
     """Distinct partition values of ``df`` as text (one small row per partition)."""
     rows = df.select(*[F.col(f"`{p}`").cast("string") for p in partition_by]).distinct().collect()
     return {tuple(r) for r in rows}

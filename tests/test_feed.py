@@ -114,10 +114,12 @@ def test_streaming_upsert_equals_batch_latest(spark, scratch):
     streams.upsert_silver(streams.read_feed_stream(spark, incoming), silver, f"{scratch}/cp")
     write_feed_file(older, incoming, "part-1")
     streams.upsert_silver(streams.read_feed_stream(spark, incoming), silver, f"{scratch}/cp")
-    got = {r.num_exame: r.unidade for r in silver.read().collect()}
+    table = streams.read_silver(silver)
+    got = {r.num_exame: r.unidade for r in table.collect()}
     assert got == {"AC00000000001": "NEW", "AC00000000002": "U01"}
     batch = feed_silver_records(feeds.well_formed(newer.unionByName(older)))
-    assert sorted(map(tuple, batch.collect()), key=repr) == sorted(map(tuple, silver.read().collect()), key=repr)
+    assert sorted(map(tuple, batch.collect()), key=repr) == sorted(map(tuple, table.collect()), key=repr)
+    assert len(silver.log()) == 2
 
 
 def test_stream_layer_counts_survive_restart(spark, scratch):
