@@ -84,3 +84,24 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def arrow_filesystem(path: str):
+    """Arrow file system and path for a Spark-style path or URI (``file:``, ``s3a://``,
+    ``hdfs://`` or a plain absolute path), for small metadata files the driver reads and
+    writes itself."""
+    from pyarrow import fs
+
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    elif path.startswith("s3a://"):
+        path = "s3://" + path[len("s3a://"):]
+    filesystem, root = fs.FileSystem.from_uri(path)
+    return filesystem, root.rstrip("/")
+
+
+def path_exists(path: str) -> bool:
+    from pyarrow import fs
+
+    filesystem, root = arrow_filesystem(path)
+    return filesystem.get_file_info(root).type != fs.FileType.NotFound

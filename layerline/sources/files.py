@@ -56,15 +56,6 @@ def read_parquet(spark: SparkSession, path: str | Iterable[str]) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
-def _staging_fs(staging: str):
-    from pyarrow import fs
-
-    if staging.startswith("file:"):
-        staging = "/" + staging[len("file:"):].lstrip("/")
-    filesystem, root = fs.FileSystem.from_uri(staging)
-    return filesystem, root.rstrip("/")
-
-
 def _copier(staging: str):
     """The per-partition copy function. It is self-contained (imports inside, no module
     globals) so that executors can run it without this package installed."""
@@ -115,5 +106,7 @@ def stage_urls(urls: DataFrame, staging: str, copies_in_parallel: int = 64) -> D
 
 def remove_staging(staging: str) -> None:
     """Remove a staging folder that this run created."""
-    filesystem, root = _staging_fs(staging)
+    from layerline.session import arrow_filesystem
+
+    filesystem, root = arrow_filesystem(staging)
     filesystem.delete_dir(root)

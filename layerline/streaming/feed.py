@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from layerline.plans import exams
 from layerline.plans.feed_jobs import feed_silver_records
-from layerline.session import fresh_folder
+from layerline.session import fresh_folder, path_exists
 from layerline.sources import feed as feeds
 from layerline.tables import VersionedTable
 from layerline.tables.versioned import partition_keys
@@ -36,13 +36,13 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(f"{schema}, batch long").parquet(path).drop("batch")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+def _read_batches(spark: SparkSession, path: str, schema: str, keep_batch: bool = False) -> DataFrame:
+    """Everything written by the stream so far; empty when it has written nothing yet."""
+    if not path_exists(path):
+        out = spark.createDataFrame([], f"{schema}, batch long")
+    else:
+        out = spark.read.schema(f"{schema}, batch long").parquet(path)
+    return out if keep_batch else out.drop("batch")
 
 
 RECORD_SCHEMA = (
@@ -164,14 +164,21 @@ def maintain_layer_counts(stream: DataFrame, counts_path: str, checkpoint: str)
     query.awaitTermination()
 
 
-def layer_counts_report(spark: SparkSession, counts_path: str) -> DataFrame:
-    """Current rows and distinct patients (NULL counted once) per layer."""
-    updates = spark.read.schema(f"{COUNT_SCHEMA}, batch long").parquet(counts_path)
+def layer_counts_report(spark: SparkSession, counts_path: str, layers=("bronze", "silver")) -> DataFrame:
+    """Current rows and distinct patients (NULL counted once) per layer; a layer with no
+    rows yet reports zeros."""
+    updates = _read_batches(spark, counts_path, COUNT_SCHEMA, keep_batch=True)
     latest = updates.groupBy("layer", exams.PATIENT).agg(F.max_by("n_rows", "batch").alias("n_rows"))
-    return latest.groupBy("layer").agg(
+    totals = latest.groupBy("layer").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_entities"),
     )
+    names = spark.createDataFrame([(name,) for name in layers], "layer string")
+    return names.join(totals, "layer", "left").select(
+        "layer",
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce("n_entities", F.lit(0)).cast("bigint").alias("n_entities"),
+    )
 
 
 # --------------------------------------------------------------------- jobs

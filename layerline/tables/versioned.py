@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 
 from layerline.functions.sqltext import is_true
 from layerline.operators import changes
+from layerline.session import arrow_filesystem
 
 SNAPSHOT = "snapshot"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -107,7 +108,7 @@ class VersionedTable:
     # ----------------------------------------------------------------- history
     def log(self) -> list[Commit]:
         """All commits, oldest first (one small file each)."""
-        filesystem, root = _arrow_fs(self.history_path)
+        filesystem, root = arrow_filesystem(self.history_path)
         infos = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
         names = sorted(i.base_name for i in infos if i.base_name.endswith(".json"))
         commits = []
@@ -459,7 +460,7 @@ class VersionedTable:
             version, ts, operation, schema, tuple(partition_by), tuple(dirs), rows,
             json.dumps(parameters or {}, default=str),
         )
-        filesystem, root = _arrow_fs(self.history_path)
+        filesystem, root = arrow_filesystem(self.history_path)
         target = f"{root}/{version:020d}.json"
         filesystem.create_dir(root, recursive=True)
         if filesystem.get_file_info(target).type != fs.FileType.NotFound:
@@ -469,16 +470,6 @@ class VersionedTable:
         return commit
 
 
-def _arrow_fs(path: str) -> tuple["fs.FileSystem", str]:
-    """Arrow file system and path for a Spark-style path or URI."""
-    if path.startswith("file:"):
-        path = "/" + path[len("file:"):].lstrip("/")
-    elif path.startswith("s3a://"):
-        path = "s3://" + path[len("s3a://"):]
-    filesystem, root = fs.FileSystem.from_uri(path)
-    return filesystem, root.rstrip("/")
-
-
 def _commit_to_json(c: Commit) -> dict:
     return {
         "version": c.version,
