@@ -1,4 +1,4 @@
-"""Versioned tables kept as immutable Parquet snapshots plus a small commit history.
+"""Versioned tables kept as immutable Parquet files plus a small commit history.
 
 Layout under the table path::
 
@@ -6,16 +6,18 @@ Layout under the table path::
     _history/<n>.json                                             one small file per commit
     _quality/version=<n>/part-*.parquet                           optional check results
 
-A version is the list of data directories that make it up. Every write goes to a fresh
-snapshot directory and nothing is ever overwritten, so a job may read the version it is
-replacing, and old versions stay readable. The history row is written only after the
+A version is the list of data files that make it up. Every write goes to a fresh
+snapshot folder and no file is ever overwritten, so a job may read the version it is
+replacing, and old versions stay readable. The commit file is written only after the
 data write succeeded; readers go through the history, so a failed write is never seen.
 Commit files are small metadata written and listed by the driver through Arrow's file
 systems (local, mounted, S3 or HDFS); committing a version whose file already exists
 fails, which turns a second writer into an error rather than a lost update.
 
-On a partitioned table, updates, deletes and partition replacement rewrite only the
-partitions holding affected rows; the new version reuses every other directory.
+Updates, deletes and merges rewrite only the files that hold affected rows: a first
+pass over the condition (or the merge keys) finds those files through the scan's
+``_metadata.file_path``, and the new version keeps every other file. Partition
+replacement drops the files of the partitions it replaces.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import re
+import urllib.parse
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -39,7 +42,6 @@ from layerline.session import arrow_filesystem
 
 SNAPSHOT = "snapshot"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -74,6 +76,13 @@ def _unescape(value: str) -> str:
     return re.sub(r"%([0-9A-Fa-f]{2})", lambda m: chr(int(m.group(1), 16)), value)
 
 
+def relative_file(uri: str) -> str:
+    """A data file's path below ``data/``, as stored in commits, from the URI Spark reports
+    (``inputFiles()`` or ``_metadata.file_path``, both URL-encoded)."""
+    raw = urllib.parse.unquote(uri)
+    return raw[raw.rindex(f"/{SNAPSHOT}=") + 1:]
+
+
 @dataclass(frozen=True)
 class Commit:
     version: int
@@ -81,14 +90,14 @@ class Commit:
     operation: str
     schema: T.StructType
     partition_by: tuple[str, ...]
-    dirs: tuple[str, ...]
+    files: tuple[str, ...]
     rows_written: int | None
     parameters: str | None
 
-    def partition_values(self, directory: str) -> tuple[str | None, ...]:
-        """Partition values of one data directory, as text (NULL as None)."""
+    def partition_values(self, file: str) -> tuple[str | None, ...]:
+        """Partition values of one data file, as text (NULL as None)."""
         found: dict[str, str | None] = {}
-        for segment in directory.split("/")[1:]:
+        for segment in file.split("/")[1:-1]:
             name, _, raw = segment.partition("=")
             found[_unescape(name)] = None if raw == NULL_PARTITION else _unescape(raw)
         return tuple(found.get(p) for p in self.partition_by)
@@ -166,17 +175,17 @@ class VersionedTable:
         self, values: Mapping[str, object], version: int | None = None
     ) -> DataFrame:
         """Rows of the partitions whose partition columns equal ``values`` (``None`` for
-        the NULL partition). Only those directories are listed and read."""
+        the NULL partition). Only those partitions' files are listed and read."""
         commit = self.commit_at(version)
         wanted = {k: (None if v is None else str(v)) for k, v in values.items()}
         unknown = set(wanted) - set(commit.partition_by)
         if unknown:
             raise ValueError(f"not partition columns of {self.path}: {sorted(unknown)}")
         keep = []
-        for d in commit.dirs:
-            found = dict(zip(commit.partition_by, commit.partition_values(d)))
+        for f in commit.files:
+            found = dict(zip(commit.partition_by, commit.partition_values(f)))
             if all(found[k] == v for k, v in wanted.items()):
-                keep.append(d)
+                keep.append(f)
         df = self.read_commit(commit, keep)
         for k, v in values.items():
             df = df.where(F.col(f"`{k}`").isNull() if v is None else F.col(f"`{k}`") == F.lit(v))
@@ -186,22 +195,25 @@ class VersionedTable:
         self, keys: Iterable[tuple[str | None, ...]], version: int | None = None
     ) -> DataFrame:
         """Rows of the partitions whose values (as text, in partition-column order, NULL as
-        None) are in ``keys``; only their directories are read."""
+        None) are in ``keys``; only their files are read."""
         commit = self.commit_at(version)
         wanted = set(keys)
-        return self.read_commit(commit, [d for d in commit.dirs if commit.partition_values(d) in wanted])
+        return self.read_commit(commit, [f for f in commit.files if commit.partition_values(f) in wanted])
 
-    def read_commit(self, commit: Commit, dirs: Iterable[str] | None = None) -> DataFrame:
-        dirs = list(commit.dirs if dirs is None else dirs)
-        if not dirs:
-            return self.spark.createDataFrame([], commit.schema)
+    def read_commit(self, commit: Commit, files: Iterable[str] | None = None) -> DataFrame:
+        return self._scan(commit, files).select(*[F.col(f"`{n}`") for n in commit.schema.names])
+
+    def _scan(self, commit: Commit, files: Iterable[str] | None = None) -> DataFrame:
+        """The files of a version as one Parquet relation (``_metadata`` available)."""
+        files = list(commit.files if files is None else files)
         read_schema = T.StructType(commit.schema.fields + [T.StructField(SNAPSHOT, T.StringType())])
-        df = (
+        if not files:
+            return self.spark.createDataFrame([], read_schema)
+        return (
             self.spark.read.schema(read_schema)
             .option("basePath", self.data_path)
-            .parquet(*[f"{self.data_path}/{d}" for d in dirs])
+            .parquet(*[f"{self.data_path}/{f}" for f in files])
         )
-        return df.select(*[F.col(f"`{n}`") for n in commit.schema.names])
 
     # ------------------------------------------------------------------- write
     def write(
@@ -227,8 +239,8 @@ class VersionedTable:
         if partition_by is None:
             partition_by = list(last.partition_by) if last is not None else []
             partition_by = [p for p in partition_by if p in df.columns]
-        dirs, rows = self._write_snapshot(df, list(partition_by))
-        return self._commit(log, operation, df.schema, partition_by, dirs, rows, timestamp)
+        files, rows = self._write_snapshot(df, list(partition_by))
+        return self._commit(log, operation, df.schema, partition_by, files, rows, timestamp)
 
     def update(
         self,
@@ -268,7 +280,8 @@ class VersionedTable:
         """Upsert ``source`` by key as one new version (see ``changes.merge_upsert``).
 
         Fails, writing nothing, when several source rows match one target row. An empty
-        source commits nothing.
+        source commits nothing. Only the files holding a key of the source are rewritten;
+        source rows matching no target row are added as new files.
         """
         log = self.log()
         last = self._latest(log)
@@ -281,10 +294,24 @@ class VersionedTable:
             raise changes.MergeConflict(
                 f"several source rows match one target row of {self.path}: {found[0].asDict()}"
             )
-        merged = changes.merge_upsert(current, source, keys, update_columns, insert_columns)
-        dirs, rows = self._write_snapshot(merged, list(last.partition_by))
+        not_null = F.lit(True)
+        for k in keys:
+            not_null = not_null & F.col(f"`{k}`").isNotNull()
+        source_keys = source.where(not_null).select(*[F.col(f"`{k}`") for k in keys]).distinct()
+        touched = []
+        if last.files:
+            touched = self._files_of(
+                self._scan(last).select(*[F.col(f"`{k}`") for k in keys], "_metadata.file_path")
+                .join(source_keys, list(keys), "left_semi")
+            )
+        merged = changes.merge_upsert(
+            self.read_commit(last, touched), source, keys, update_columns, insert_columns
+        )
+        files, rows = self._write_snapshot(merged, list(last.partition_by))
+        kept = [f for f in last.files if f not in touched]
         return self._commit(
-            log, "MERGE", last.schema, last.partition_by, dirs, rows, timestamp, {"keys": list(keys)}
+            log, "MERGE", last.schema, last.partition_by, kept + files, rows, timestamp,
+            {"keys": list(keys), "files_rewritten": len(touched)},
         )
 
     def replace_partitions(
@@ -294,17 +321,17 @@ class VersionedTable:
         operation: str = "WRITE",
     ) -> Commit | None:
         """Make each partition present in ``df`` hold exactly ``df``'s rows for it; every
-        other partition keeps its directories untouched. One new version."""
+        other partition keeps its files untouched. One new version."""
         log = self.log()
         last = self._latest(log)
         if not last.partition_by:
             raise ValueError(f"{self.path} is not partitioned")
         df = df.select(*[F.col(f"`{n}`") for n in last.schema.names])
         touched = partition_keys(df, last.partition_by)
-        keep = [d for d in last.dirs if last.partition_values(d) not in touched]
-        dirs, rows = self._write_snapshot(df, list(last.partition_by))
+        keep = [f for f in last.files if last.partition_values(f) not in touched]
+        files, rows = self._write_snapshot(df, list(last.partition_by))
         return self._commit(
-            log, operation, last.schema, last.partition_by, keep + dirs, rows, timestamp,
+            log, operation, last.schema, last.partition_by, keep + files, rows, timestamp,
             {"mode": "replace_partitions"},
         )
 
@@ -315,7 +342,7 @@ class VersionedTable:
         log = self.log()
         old = self.commit_at(version=version)
         return self._commit(
-            log, "RESTORE", old.schema, old.partition_by, list(old.dirs), None, timestamp,
+            log, "RESTORE", old.schema, old.partition_by, list(old.files), None, timestamp,
             {"version": version},
         )
 
@@ -337,16 +364,16 @@ class VersionedTable:
     def version_row_counts(self) -> DataFrame:
         """``version``, ``timestamp``, ``operation``, ``n_rows`` for every version.
 
-        Rows are counted once per data directory with a scan that reads no column data
-        (Parquet footers only), then summed over each version's directories.
+        Rows are counted once per data file with a scan that reads no column data
+        (Parquet footers only), then summed over each version's files.
         """
         log = self.log()
-        per_dir: dict[str, int] = {}
+        per_file: dict[str, int] = {}
         groups: dict[tuple[str, ...], set[str]] = {}
         for c in log:
-            groups.setdefault(c.partition_by, set()).update(c.dirs)
-        for pcols, dirs in groups.items():
-            if not dirs:
+            groups.setdefault(c.partition_by, set()).update(c.files)
+        for pcols, files in groups.items():
+            if not files:
                 continue
             schema = T.StructType(
                 [T.StructField(SNAPSHOT, T.StringType())]
@@ -355,18 +382,15 @@ class VersionedTable:
             counted = (
                 self.spark.read.schema(schema)
                 .option("basePath", self.data_path)
-                .parquet(*[f"{self.data_path}/{d}" for d in sorted(dirs)])
-                .groupBy(SNAPSHOT, *pcols)
+                .parquet(*[f"{self.data_path}/{f}" for f in sorted(files)])
+                .groupBy("_metadata.file_path")
                 .count()
                 .collect()
             )
-            probe = Commit(0, 0, "", T.StructType(), pcols, (), None, None)
-            by_values = {(r[0], *r[1:-1]): r[-1] for r in counted}
-            for d in dirs:
-                snap = _unescape(d.split("/")[0].partition("=")[2])
-                per_dir[d] = by_values.get((snap, *probe.partition_values(d)), 0)
+            for r in counted:
+                per_file[relative_file(r[0])] = r[1]
         rows = [
-            (c.version, c.ts_micros, c.operation, sum(per_dir.get(d, 0) for d in c.dirs))
+            (c.version, c.ts_micros, c.operation, sum(per_file.get(f, 0) for f in c.files))
             for c in log
         ]
         schema = "version bigint, ts_micros bigint, operation string, n_rows bigint"
@@ -380,6 +404,11 @@ class VersionedTable:
             raise TableNotFound(f"no committed version at {self.path}")
         return log[-1]
 
+    def _files_of(self, rows: DataFrame) -> list[str]:
+        """The distinct data files (as stored in commits) holding ``rows``."""
+        found = rows.select(F.col("file_path")).distinct().collect()
+        return sorted({relative_file(r[0]) for r in found})
+
     def _change(
         self,
         where: str | Column,
@@ -390,21 +419,16 @@ class VersionedTable:
     ) -> Commit | None:
         log = self.log()
         last = self._latest(log)
-        current = self.read_commit(last)
-        if not last.partition_by:
-            if current.where(is_true(where)).isEmpty():
-                return None
-            dirs, rows = self._write_snapshot(rewrite(current), [])
-            return self._commit(log, operation, last.schema, (), dirs, rows, timestamp, parameters)
-        touched = partition_keys(current.where(is_true(where)), last.partition_by)
+        if not last.files:
+            return None
+        touched = self._files_of(self._scan(last).where(is_true(where)).select("_metadata.file_path"))
         if not touched:
             return None
-        affected = [d for d in last.dirs if last.partition_values(d) in touched]
-        keep = [d for d in last.dirs if d not in set(affected)]
-        new_rows = rewrite(self.read_commit(last, affected))
-        dirs, rows = self._write_snapshot(new_rows, list(last.partition_by))
+        files, rows = self._write_snapshot(rewrite(self.read_commit(last, touched)), list(last.partition_by))
+        kept = [f for f in last.files if f not in set(touched)]
+        parameters = {**parameters, "files_rewritten": len(touched)}
         return self._commit(
-            log, operation, last.schema, last.partition_by, keep + dirs, rows, timestamp, parameters
+            log, operation, last.schema, last.partition_by, kept + files, rows, timestamp, parameters
         )
 
     def _write_snapshot(self, df: DataFrame, partition_by: list[str]) -> tuple[list[str], int]:
@@ -423,18 +447,16 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
         try:
-            files = self.spark.read.schema(df.schema).parquet(target).inputFiles()
+            uris = self.spark.read.schema(df.schema).parquet(target).inputFiles()
         except AnalysisException:
             # A partitioned write of no rows creates no directory at all.
-            files = []
+            uris = []
         try:
             rows = int(observation.get.get("rows", 0))
         except Exception:
             # No metrics arrive when the plan produced no partitions at all.
-            rows = 0 if not files else self.spark.read.schema(df.schema).parquet(target).count()
-        marker = f"{SNAPSHOT}={snapshot}"
-        dirs = sorted({f[f.index(marker):].rsplit("/", 1)[0] for f in files})
-        return dirs, rows
+            rows = 0 if not uris else self.spark.read.schema(df.schema).parquet(target).count()
+        return sorted(relative_file(u) for u in uris), rows
 
     def _commit(
         self,
@@ -442,7 +464,7 @@ class VersionedTable:
         operation: str,
         schema: T.StructType,
         partition_by: Sequence[str],
-        dirs: Sequence[str],
+        files: Sequence[str],
         rows: int | None,
         timestamp: dt.datetime | str | int | None,
         parameters: dict | None = None,
@@ -457,7 +479,7 @@ class VersionedTable:
             if log and ts < log[-1].ts_micros:
                 raise ValueError("a commit cannot be earlier than the previous one")
         commit = Commit(
-            version, ts, operation, schema, tuple(partition_by), tuple(dirs), rows,
+            version, ts, operation, schema, tuple(partition_by), tuple(files), rows,
             json.dumps(parameters or {}, default=str),
         )
         filesystem, root = arrow_filesystem(self.history_path)
@@ -477,7 +499,7 @@ def _commit_to_json(c: Commit) -> dict:
         "operation": c.operation,
         "schema": json.loads(c.schema.json()),
         "partition_by": list(c.partition_by),
-        "dirs": list(c.dirs),
+        "files": list(c.files),
         "rows_written": c.rows_written,
         "parameters": c.parameters,
     }
@@ -490,7 +512,7 @@ def _commit_from_json(d: dict) -> Commit:
         operation=d["operation"],
         schema=T.StructType.fromJson(d["schema"]),
         partition_by=tuple(d["partition_by"]),
-        dirs=tuple(d["dirs"]),
+        files=tuple(d["files"]),
         rows_written=d.get("rows_written"),
         parameters=d.get("parameters"),
     )

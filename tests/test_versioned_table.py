@@ -110,19 +110,19 @@ def test_version_row_counts(spark, people):
     assert counts == [(0, "WRITE", 3), (1, "UPDATE", 3), (2, "DELETE", 2)]
 
 
-def test_partitioned_changes_rewrite_only_touched_partitions(spark, scratch):
+def test_partitioned_changes_rewrite_only_touched_files(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/months")
     df = spark.createDataFrame(
         [(1, 2024, 1, 10.0), (2, 2024, 1, 500.0), (3, 2024, 2, 20.0), (4, None, None, 30.0)],
         "k int, y int, m int, v double",
     )
     first = table.write(df, partition_by=["y", "m"])
-    assert len(first.dirs) == 3
+    assert len(first.files) == 3
     updated = table.update("v > 100", {"v": "v / 37"})
-    kept = set(first.dirs) & set(updated.dirs)
+    kept = set(first.files) & set(updated.files)
     assert len(kept) == 2 and all("y=2024/m=1" not in d for d in kept)
     deleted = table.delete("y = 2024 AND m = 2")
-    assert len(deleted.dirs) == 2
+    assert len(deleted.files) == 2
     assert rows(table.read()) == rows_of([(1, 2024, 1, 10.0), (2, 2024, 1, 500.0 / 37), (4, None, None, 30.0)])
     # Column order is restored even though partition columns are stored in paths.
     assert table.read().columns == ["k", "y", "m", "v"]
@@ -135,12 +135,38 @@ def test_replace_partitions_keeps_other_directories(spark, scratch):
         spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "k int, p string"), partition_by=["p"]
     )
     second = table.replace_partitions(spark.createDataFrame([(9, "b"), (8, None)], "k int, p string"))
-    assert len(set(first.dirs) & set(second.dirs)) == 1
+    assert len(set(first.files) & set(second.files)) == 1
     assert rows(table.read()) == rows_of([(1, "a"), (9, "b"), (8, None)])
 
 
 def test_empty_partitioned_version_is_readable(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/empty")
     commit = table.write(spark.createDataFrame([], "k int, p int"), partition_by=["p"])
-    assert commit.dirs == () and table.read().count() == 0
+    assert commit.files == () and table.read().count() == 0
     assert table.read().columns == ["k", "p"]
+
+
+def test_merge_rewrites_only_files_holding_source_keys(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/files")
+    first = table.write(spark.range(0, 100, numPartitions=4).selectExpr("id", "'x' AS name"))
+    assert len(first.files) == 4
+    source = spark.createDataFrame([(5, "five"), (1000, "new")], "id bigint, name string")
+    merged = table.merge(source, ["id"], ["name"])
+    kept = set(first.files) & set(merged.files)
+    assert len(kept) == 3
+    got = {r.id: r.name for r in table.read().where("id IN (4, 5, 1000)").collect()}
+    assert got == {4: "x", 5: "five", 1000: "new"}
+    assert table.read().count() == 101
+    deleted = table.delete("id >= 75 AND id < 1000")
+    assert len(set(merged.files) & set(deleted.files)) == len(merged.files) - 1
+
+
+def test_partition_values_with_special_characters(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/odd names")
+    values = [(1, "a/b c%"), (2, "x=y"), (3, None), (4, "plain")]
+    table.write(spark.createDataFrame(values, "k int, p string"), partition_by=["p"])
+    assert rows(table.read()) == rows_of(values)
+    assert [r.k for r in table.read_partitions({"p": "a/b c%"}).collect()] == [1]
+    table.update("k = 2", {"k": "20"})
+    assert rows(table.read()) == rows_of([(1, "a/b c%"), (20, "x=y"), (3, None), (4, "plain")])
+    assert {r.version: r.n_rows for r in table.version_row_counts().collect()} == {0: 4, 1: 4}
