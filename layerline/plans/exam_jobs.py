@@ -165,6 +165,25 @@ def patients_without_silver_rows(spark: SparkSession, data_dir: str) -> DataFram
     return exams.patients_lost(exam_export(spark, data_dir))
 
 
+def silver_unregistered_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver patients missing from the patient registry, with their exam counts.
+
+    Exams are first counted per patient (map-side combined, so the QC phantom is one row
+    per task), then anti-joined with the registry's ids: the join sees one row per
+    patient on each side.
+    """
+    silver = exams.to_silver(exam_export(spark, data_dir))
+    registry = read_parquet(spark, f"{data_dir.rstrip('/')}/patient_roster.parquet")
+    per_patient = (
+        silver.where(F.col(exams.PATIENT).isNotNull())
+        .groupBy(exams.PATIENT)
+        .agg(F.count(F.lit(1)).alias("n_exams"))
+    )
+    return per_patient.join(
+        registry.select(F.col("id").alias(exams.PATIENT)), exams.PATIENT, "left_anti"
+    )
+
+
 def exam_unparsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date texts gold cannot turn into a year and month, with how often each occurs."""
     return exams.unparsed_dates(exam_export(spark, data_dir))
