@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from layerline.plans.feed_jobs import feed_silver_records
@@ -135,3 +136,48 @@ def test_stream_layer_counts_survive_restart(spark, scratch):
     streams.maintain_layer_counts(streams.read_feed_stream(spark, incoming), counts, checkpoint)
     got = {r.layer: (r.n_rows, r.n_entities) for r in streams.layer_counts_report(spark, counts).collect()}
     assert got == {"bronze": (4, 3), "silver": (2, 1)}
+
+
+def python_reading(value):
+    """The feed rule written out in plain Python: the reference reading of one message."""
+    if value is None:
+        return None
+    try:
+        text = bytes(value).decode("utf-8")
+
+        def no_repeats(pairs):
+            keys = [k for k, _ in pairs]
+            if len(keys) != len(set(keys)):
+                raise ValueError("repeated key")
+            return dict(pairs)
+
+        def no_constants(name):
+            raise ValueError(name)
+
+        obj = json.loads(text, object_pairs_hook=no_repeats, parse_constant=no_constants)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+    kinds = {"string": (str,), "integer": (int,), "number": (int, float)}
+    record = {}
+    for header, column, kind in feeds.FEED_FIELDS:
+        v = obj.get(header)
+        if v is not None and (isinstance(v, bool) or not isinstance(v, kinds[kind])):
+            return None
+        record[column] = float(v) if kind == "number" and v is not None else v
+    return record
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_every_message_read_as_plain_python_reads_it(spark, data_root, folder):
+    path = f"{data_root}/{folder}/exam_feed.parquet"
+    if not os.path.exists(path):
+        pytest.skip("input not present")
+    parsed = feeds.parse_messages(feeds.read_feed_table(spark, path)).collect()
+    for row in parsed:
+        want = python_reading(row.value)
+        assert row.well_formed == (want is not None), (row.partition, row.offset)
+        if want is not None:
+            got = {c: row[c] for c in feeds.RECORD_COLUMNS}
+            assert got == want, (row.partition, row.offset)
