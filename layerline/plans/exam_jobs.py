@@ -215,6 +215,14 @@ def silver_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.silver.read(step.version)
 
 
+def stored_gold(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
+    """A gold table published straight from the export: the silver filter and the gold
+    columns run in the same pass as the write, with no intermediate tables."""
+    gold = VersionedTable(spark, fresh_folder(spark, name) + "/gold/exams")
+    gold.write(exams.to_gold(exams.to_silver(exam_export(spark, data_dir))), partition_by=exams.GOLD_PARTITIONS)
+    return gold
+
+
 def stored_layers(spark: SparkSession, data_dir: str, name: str) -> pipeline.LayerTables:
     tables = _layers(spark, name)
     pipeline.ingest_bronze(exam_export(spark, data_dir), tables)
@@ -257,14 +265,14 @@ def gold_site_month_summary(spark: SparkSession, data_dir: str, accuracy: int =
 
 def gold_one_month(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 2) -> DataFrame:
     """One month of the stored gold table; only that partition's directory is read."""
-    gold = stored_layers(spark, data_dir, "gold_slice").gold
+    gold = stored_gold(spark, data_dir, "gold_slice")
     return gold.read_partitions({exams.YEAR: year, exams.MONTH: month})
 
 
 def gold_fix_activity_units(spark: SparkSession, data_dir: str, limit: float = 100.0, factor: float = 37.0) -> DataFrame:
     """Correct stress activity recorded in MBq instead of mCi (values above ``limit`` are
     divided by ``factor``); only partitions holding such rows are rewritten."""
-    gold = stored_layers(spark, data_dir, "gold_update").gold
+    gold = stored_gold(spark, data_dir, "gold_update")
     gold.update(
         F.col(exams.ACTIVITY) > F.lit(limit),
         {exams.ACTIVITY: F.col(exams.ACTIVITY) / F.lit(factor)},
@@ -274,7 +282,7 @@ def gold_fix_activity_units(spark: SparkSession, data_dir: str, limit: float = 1
 
 def gold_drop_month(spark: SparkSession, data_dir: str, year: int = 2019, month: int = 1) -> DataFrame:
     """Delete one month from gold; only that partition changes, undated rows stay."""
-    gold = stored_layers(spark, data_dir, "gold_delete").gold
+    gold = stored_gold(spark, data_dir, "gold_delete")
     gold.delete((F.col(exams.YEAR) == F.lit(year)) & (F.col(exams.MONTH) == F.lit(month)))
     return gold.read()
 
@@ -282,7 +290,7 @@ def gold_drop_month(spark: SparkSession, data_dir: str, year: int = 2019, month:
 def gold_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the latest gold version to a backup table, keeping its partitioning, and
     fail unless the copy has as many rows as the source version."""
-    gold = stored_layers(spark, data_dir, "gold_backup").gold
+    gold = stored_gold(spark, data_dir, "gold_backup")
     backup = VersionedTable(spark, fresh_folder(spark, "backup") + "/exams")
     source_rows = gold.read().count()
     commit, copied = gold.copy_to(backup)
