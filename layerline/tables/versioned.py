@@ -287,28 +287,12 @@ class VersionedTable:
         last = self._latest(log)
         if source.isEmpty():
             return None
-        current = self.read_commit(last)
-        conflicts = changes.merge_conflicts(current, source, keys)
-        found = conflicts.limit(1).collect()
-        if found:
-            raise changes.MergeConflict(
-                f"several source rows match one target row of {self.path}: {found[0].asDict()}"
-            )
-        not_null = F.lit(True)
-        for k in keys:
-            not_null = not_null & F.col(f"`{k}`").isNotNull()
-        source_keys = source.where(not_null).select(*[F.col(f"`{k}`") for k in keys]).distinct()
-        touched = []
-        if last.files:
-            touched = self._files_of(
-                self._scan(last).select(*[F.col(f"`{k}`") for k in keys], "_metadata.file_path")
-                .join(source_keys, list(keys), "left_semi")
-            )
+        touched = self._files_matched_once(last, source, list(keys)) if last.files else []
         merged = changes.merge_upsert(
             self.read_commit(last, touched), source, keys, update_columns, insert_columns
         )
         files, rows = self._write_snapshot(merged, list(last.partition_by))
-        kept = [f for f in last.files if f not in touched]
+        kept = [f for f in last.files if f not in set(touched)]
         return self._commit(
             log, "MERGE", last.schema, last.partition_by, kept + files, rows, timestamp,
             {"keys": list(keys), "files_rewritten": len(touched)},
@@ -409,6 +393,32 @@ class VersionedTable:
         found = rows.select(F.col("file_path")).distinct().collect()
         return sorted({relative_file(r[0]) for r in found})
 
+    def _files_matched_once(self, commit: Commit, source: DataFrame, keys: list[str]) -> list[str]:
+        """Files holding a target row that a source row matches, in one pass over the
+        target's key column; raises ``MergeConflict`` when a target key is matched by
+        several source rows."""
+        not_null = F.lit(True)
+        for k in keys:
+            not_null = not_null & F.col(f"`{k}`").isNotNull()
+        per_key = source.where(not_null).groupBy(*[F.col(f"`{k}`") for k in keys]).agg(
+            F.count(F.lit(1)).alias("__n")
+        )
+        hits = (
+            self._scan(commit)
+            .select(*[F.col(f"`{k}`") for k in keys], "_metadata.file_path")
+            .join(per_key, keys)
+            .groupBy("file_path")
+            .agg(F.max("__n").alias("__n"), F.max_by(F.struct(*keys), "__n").alias("__key"))
+            .collect()
+        )
+        clash = [h for h in hits if h["__n"] > 1]
+        if clash:
+            raise changes.MergeConflict(
+                f"several source rows match one target row of {self.path}: "
+                f"{clash[0]['__key'].asDict()} ({clash[0]['__n']} rows)"
+            )
+        return sorted({relative_file(h["file_path"]) for h in hits})
+
     def _change(
         self,
         where: str | Column,
