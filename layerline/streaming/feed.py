@@ -10,7 +10,7 @@ failure replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerline.plans import exams
@@ -108,32 +108,41 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     return _read_batches(spark, quarantine_path, QUARANTINE_SCHEMA)
 
 
-BUCKET = "bucket"
+BLOCK = "accession_block"
 
 
-def upsert_silver(stream: DataFrame, silver: VersionedTable, checkpoint: str, buckets: int = 64) -> None:
+def accession_block(accession: Column, size: int) -> Column:
+    """Block of ``size`` consecutive accession numbers (digits of the accession text);
+    NULL when the text holds no number."""
+    digits = F.regexp_extract(accession, r"([0-9]+)", 1)
+    return F.floor(digits.try_cast("long") / F.lit(size)).cast("long")
+
+
+def upsert_silver(stream: DataFrame, silver: VersionedTable, checkpoint: str, block_size: int = 100_000) -> None:
     """Keep ``silver`` holding, per accession, the newest record passing the silver rule.
 
-    The table is partitioned by a hash bucket of the accession. Each micro-batch is
-    reduced to its latest record per accession; only the buckets it touches are read,
-    merged with it (the latest record per accession wins, so a late-arriving older
-    record never replaces a newer one and replaying a batch changes nothing) and
-    rewritten as one new version. Untouched buckets keep their files.
+    The table is partitioned by blocks of consecutive accession numbers. Accession
+    numbers are issued in increasing order, so new exams and their corrections fall in
+    the newest blocks: each micro-batch is reduced to its latest record per accession,
+    and only the blocks it touches are read, merged with it and rewritten as one new
+    version. The latest record per accession wins the merge, so a late-arriving older
+    record never replaces a newer one and replaying a batch changes nothing. Older blocks
+    keep their files.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         incoming = (
             feed_silver_records(feeds.well_formed(batch))
-            .withColumn(BUCKET, F.pmod(F.xxhash64(exams.ACCESSION), F.lit(buckets)).cast("int"))
+            .withColumn(BLOCK, accession_block(F.col(exams.ACCESSION), block_size))
             .persist()
         )
         try:
             if incoming.isEmpty():
                 return
             if not silver.exists():
-                silver.write(incoming, partition_by=[BUCKET], operation="MERGE")
+                silver.write(incoming, partition_by=[BLOCK], operation="MERGE")
                 return
-            touched = partition_keys(incoming, [BUCKET])
+            touched = partition_keys(incoming, [BLOCK])
             merged = feeds.latest_per_key(
                 silver.read_partition_set(touched).unionByName(incoming), exams.ACCESSION
             )
@@ -151,8 +160,8 @@ def upsert_silver(stream: DataFrame, silver: VersionedTable, checkpoint: str, bu
 
 
 def read_silver(silver: VersionedTable) -> DataFrame:
-    """The streamed silver table without its bucket column."""
-    return silver.read().drop(BUCKET)
+    """The streamed silver table without its block column."""
+    return silver.read().drop(BLOCK)
 
 
 COUNT_SCHEMA = "layer string, id_paciente bigint, n_rows bigint"

@@ -181,3 +181,18 @@ def test_every_message_read_as_plain_python_reads_it(spark, data_root, folder):
         if want is not None:
             got = {c: row[c] for c in feeds.RECORD_COLUMNS}
             assert got == want, (row.partition, row.offset)
+
+
+def test_streaming_upsert_rewrites_only_touched_accession_blocks(spark, scratch):
+    incoming = f"{scratch}/incoming"
+    os.makedirs(incoming)
+    silver = VersionedTable(spark, f"{scratch}/silver")
+    write_feed_file(feed_df(spark, [message(1), message(250)]), incoming, "part-0")
+    streams.upsert_silver(streams.read_feed_stream(spark, incoming), silver, f"{scratch}/cp", block_size=100)
+    write_feed_file(feed_df(spark, [message(251, UNIDADE="U09")], start=10), incoming, "part-1")
+    streams.upsert_silver(streams.read_feed_stream(spark, incoming), silver, f"{scratch}/cp", block_size=100)
+    first, second = silver.log()
+    untouched = [f for f in first.files if "accession_block=0/" in f]
+    assert untouched and set(untouched) <= set(second.files)
+    got = sorted((r.num_exame, r.unidade) for r in streams.read_silver(silver).collect())
+    assert got == [("AC00000000001", "U01"), ("AC00000000250", "U01"), ("AC00000000251", "U09")]
