@@ -159,6 +159,45 @@ def upsert_silver(stream: DataFrame, silver: VersionedTable, checkpoint: str, bl
     query.awaitTermination()
 
 
+def maintain_feed_gold(stream: DataFrame, gold: VersionedTable, checkpoint: str) -> None:
+    """Keep ``gold`` holding the newest silver-valid record of every accession with its
+    exam year and month, partitioned by (``ANO``, ``MES``).
+
+    Each micro-batch rewrites only the months it touches: the months of its records and
+    the months that currently hold one of its accessions (a correction may move an exam
+    to another month). Those months are found by a pass over the accession column and
+    the file paths only; every other month keeps its files.
+    """
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        incoming = exams.to_gold(feed_silver_records(feeds.well_formed(batch))).persist()
+        try:
+            if incoming.isEmpty():
+                return
+            if not gold.exists():
+                gold.write(incoming, partition_by=exams.GOLD_PARTITIONS, operation="MERGE")
+                return
+            last = gold.commit_at()
+            holding = gold.files_with_keys(last, incoming.select(exams.ACCESSION), [exams.ACCESSION])
+            touched = partition_keys(incoming, exams.GOLD_PARTITIONS) | {
+                last.partition_values(f) for f in holding
+            }
+            merged = feeds.latest_per_key(
+                gold.read_partition_set(touched).unionByName(incoming), exams.ACCESSION
+            )
+            gold.replace_partitions(merged, operation="MERGE", partitions=touched)
+        finally:
+            incoming.unpersist()
+
+    query = (
+        stream.writeStream.foreachBatch(per_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def read_silver(silver: VersionedTable) -> DataFrame:
     """The streamed silver table without its block column."""
     return silver.read().drop(BLOCK)
@@ -237,6 +276,17 @@ def feed_silver_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_silver(silver)
 
 
+def feed_gold_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rows of the feed (newest silver-valid record per accession with its exam year
+    and month), kept current by a stream that rewrites only the months it touches."""
+    run = fresh_folder(spark, "feed_gold")
+    gold = VersionedTable(spark, f"{run}/gold")
+    maintain_feed_gold(_feed_stream(spark, data_dir), gold, f"{run}/_checkpoint")
+    if not gold.exists():
+        return spark.createDataFrame([], f"{RECORD_SCHEMA}, ANO int, MES int")
+    return gold.read()
+
+
 def feed_layer_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze and silver row and patient counts of the feed, kept up to date by a stream."""
     run = fresh_folder(spark, "feed_quality")

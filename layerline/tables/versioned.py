@@ -303,15 +303,17 @@ class VersionedTable:
         df: DataFrame,
         timestamp: dt.datetime | str | int | None = None,
         operation: str = "WRITE",
+        partitions: Iterable[tuple[str | None, ...]] | None = None,
     ) -> Commit | None:
-        """Make each partition present in ``df`` hold exactly ``df``'s rows for it; every
-        other partition keeps its files untouched. One new version."""
+        """Make each partition present in ``df`` (or listed in ``partitions``, as text
+        values in partition-column order) hold exactly ``df``'s rows for it; every other
+        partition keeps its files untouched. One new version."""
         log = self.log()
         last = self._latest(log)
         if not last.partition_by:
             raise ValueError(f"{self.path} is not partitioned")
         df = df.select(*[F.col(f"`{n}`") for n in last.schema.names])
-        touched = partition_keys(df, last.partition_by)
+        touched = partition_keys(df, last.partition_by) if partitions is None else set(partitions)
         keep = [f for f in last.files if last.partition_values(f) not in touched]
         files, rows = self._write_snapshot(df, list(last.partition_by))
         return self._commit(
@@ -393,6 +395,17 @@ class VersionedTable:
         found = rows.select(F.col("file_path")).distinct().collect()
         return sorted({relative_file(r[0]) for r in found})
 
+    def files_with_keys(self, commit: Commit, keys_df: DataFrame, keys: Sequence[str]) -> list[str]:
+        """Files of a version holding a row whose ``keys`` appear in ``keys_df`` (a pass
+        over the key columns and file paths only)."""
+        if not commit.files:
+            return []
+        wanted = keys_df.select(*[F.col(f"`{k}`") for k in keys]).distinct()
+        return self._files_of(
+            self._scan(commit).select(*[F.col(f"`{k}`") for k in keys], "_metadata.file_path")
+            .join(wanted, list(keys), "left_semi")
+        )
+
     def _files_matched_once(self, commit: Commit, source: DataFrame, keys: list[str]) -> list[str]:
         """Files holding a target row that a source row matches, in one pass over the
         target's key column; raises ``MergeConflict`` when a target key is matched by

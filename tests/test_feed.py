@@ -196,3 +196,24 @@ def test_streaming_upsert_rewrites_only_touched_accession_blocks(spark, scratch)
     assert untouched and set(untouched) <= set(second.files)
     got = sorted((r.num_exame, r.unidade) for r in streams.read_silver(silver).collect())
     assert got == [("AC00000000001", "U01"), ("AC00000000250", "U01"), ("AC00000000251", "U09")]
+
+
+def test_feed_gold_moves_corrected_exams_between_months(spark, scratch):
+    incoming = f"{scratch}/incoming"
+    os.makedirs(incoming)
+    gold = VersionedTable(spark, f"{scratch}/gold")
+    first = feed_df(
+        spark, [message(1, DATA="2024-01-10"), message(2, DATA="2024-03-01"), message(3, DATA="2024-05-02")], start=10
+    )
+    write_feed_file(first, incoming, "part-0")
+    streams.maintain_feed_gold(streams.read_feed_stream(spark, incoming), gold, f"{scratch}/cp")
+    # A correction moves exam 1 to February; an older copy of exam 2 arrives late.
+    later = feed_df(spark, [message(1, DATA="2024-02-10")], start=50)
+    stale = feed_df(spark, [message(2, DATA="2023-12-01")], start=0, partition=3)
+    write_feed_file(later.unionByName(stale), incoming, "part-1")
+    streams.maintain_feed_gold(streams.read_feed_stream(spark, incoming), gold, f"{scratch}/cp")
+    got = sorted((r.num_exame, r.ANO, r.MES) for r in gold.read().collect())
+    assert got == [("AC00000000001", 2024, 2), ("AC00000000002", 2024, 3), ("AC00000000003", 2024, 5)]
+    first_files, second_files = gold.log()[0].files, gold.log()[1].files
+    may = [f for f in first_files if "MES=5/" in f]
+    assert may and may == [f for f in second_files if "MES=5/" in f]

@@ -55,6 +55,7 @@ JOBS = [
     (feed_jobs.feed_late_arrivals, "feed_late_arrivals"),
     (feed_streams.feed_stream_records, "feed_records"),
     (feed_streams.feed_silver_upserts, "feed_silver_latest"),
+    (feed_streams.feed_gold_upserts, "feed_gold_latest"),
     (feed_streams.feed_layer_quality_stream, "feed_layer_counts"),
 ]
 
