@@ -44,7 +44,9 @@ def build_session(
     """Build (or reuse) a session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces or splits shuffle partitions at run
-    time; timestamps are handled in UTC.
+    time; timestamps are handled in UTC; streaming state (one entry per layer and
+    patient for the running counts) lives in RocksDB on local disk rather than on the
+    executors' heap. A stream keeps the number of state partitions of its first run.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -54,6 +56,8 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     for key, value in {**defaults, **(settings or {})}.items():
