@@ -285,13 +285,15 @@ class VersionedTable:
         """
         log = self.log()
         last = self._latest(log)
-        if source.isEmpty():
-            return None
         touched = self._files_matched_once(last, source, list(keys)) if last.files else []
         merged = changes.merge_upsert(
             self.read_commit(last, touched), source, keys, update_columns, insert_columns
         )
         files, rows = self._write_snapshot(merged, list(last.partition_by))
+        if rows == 0 and not touched:
+            # The source was empty: nothing to commit.
+            self._discard(files)
+            return None
         kept = [f for f in last.files if f not in set(touched)]
         return self._commit(
             log, "MERGE", last.schema, last.partition_by, kept + files, rows, timestamp,
@@ -454,6 +456,13 @@ class VersionedTable:
             log, operation, last.schema, last.partition_by, kept + files, rows, timestamp, parameters
         )
 
+    def _discard(self, files: Sequence[str]) -> None:
+        """Remove the snapshot folders of files this process has just written and will not
+        commit."""
+        filesystem, root = arrow_filesystem(self.data_path)
+        for snapshot in sorted({f.split("/", 1)[0] for f in files}):
+            filesystem.delete_dir(f"{root}/{snapshot}")
+
     def _write_snapshot(self, df: DataFrame, partition_by: list[str]) -> tuple[list[str], int]:
         if any(c.lower() == SNAPSHOT for c in df.columns):
             raise ValueError(f"column name {SNAPSHOT!r} is reserved by versioned tables")
