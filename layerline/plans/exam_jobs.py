@@ -264,14 +264,14 @@ def gold_site_month_summary(spark: SparkSession, data_dir: str, accuracy: int =
 
 
 def gold_one_month(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 2) -> DataFrame:
-    """One month of the stored gold table; only that partition's directory is read."""
+    """One month of the stored gold table; only that partition's files are listed and read."""
     gold = stored_gold(spark, data_dir, "gold_slice")
     return gold.read_partitions({exams.YEAR: year, exams.MONTH: month})
 
 
 def gold_fix_activity_units(spark: SparkSession, data_dir: str, limit: float = 100.0, factor: float = 37.0) -> DataFrame:
     """Correct stress activity recorded in MBq instead of mCi (values above ``limit`` are
-    divided by ``factor``); only partitions holding such rows are rewritten."""
+    divided by ``factor``); only the files holding such rows are rewritten."""
     gold = stored_gold(spark, data_dir, "gold_update")
     gold.update(
         F.col(exams.ACTIVITY) > F.lit(limit),

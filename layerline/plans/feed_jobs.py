@@ -86,7 +86,7 @@ def feed_as_gold_rows(records: DataFrame) -> DataFrame:
 
 def gold_refresh_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the gold months that newly arrived feed records touch; all other months
-    keep their directories. One new gold version."""
+    keep their files. One new gold version."""
     from layerline.plans import exam_jobs
 
     gold = exam_jobs.stored_gold(spark, data_dir, "gold_refresh")
