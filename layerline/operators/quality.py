@@ -147,24 +147,36 @@ def null_profile(df: DataFrame) -> DataFrame:
     return totals.select(F.inline(rows))
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of a row's values (NULL equal to NULL, NaN equal to NaN, text exact).
+
+    Grouping and joining on the 32-byte digest instead of the row keeps wide rows (long
+    report texts) out of the shuffle; equal digests of different rows are not a
+    practical concern for SHA-256.
+    """
+    return F.sha2(F.to_json(F.struct(*[_q(c) for c in columns])), 256)
+
+
 def duplicate_rows(df: DataFrame, ignore: Sequence[str]) -> DataFrame:
     """Exact and content-only repeats of whole rows (NULL equals NULL, NaN equals NaN).
 
     One row: ``n_rows``, ``n_distinct`` (distinct whole rows), ``n_distinct_content``
     (distinct rows ignoring the ``ignore`` columns) and ``n_repeated_groups`` (whole rows
-    occurring more than once). The first shuffle groups whole rows (with map-side
-    combining); the second regroups only the distinct rows by content.
+    occurring more than once). Each row is reduced to the digest of its content plus the
+    ignored columns (a row index), so only those are shuffled: first grouped as whole
+    rows (map-side combined), then the distinct rows regrouped by content.
     """
     content = [c for c in df.columns if c not in set(ignore)]
-    whole = df.groupBy(*[_q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    by_content = whole.groupBy(*[_q(c) for c in content]).agg(
+    keys = df.select(row_digest(content).alias("_content"), *[_q(c) for c in ignore])
+    whole = keys.groupBy("_content", *[_q(c) for c in ignore]).agg(F.count(F.lit(1)).alias("_n"))
+    by_content = whole.groupBy("_content").agg(
         F.sum("_n").alias("_rows"),
-        F.count(F.lit(1)).alias("_whole"),
+        F.count(F.lit(1)).alias("_distinct"),
         F.count_if(F.col("_n") > 1).alias("_repeated"),
     )
     return by_content.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.coalesce(F.sum("_whole"), F.lit(0)).cast("bigint").alias("n_distinct"),
+        F.coalesce(F.sum("_distinct"), F.lit(0)).cast("bigint").alias("n_distinct"),
         F.count(F.lit(1)).cast("bigint").alias("n_distinct_content"),
         F.coalesce(F.sum("_repeated"), F.lit(0)).cast("bigint").alias("n_repeated_groups"),
     )

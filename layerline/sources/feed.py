@@ -170,26 +170,30 @@ def duplicate_payloads(feed: DataFrame) -> DataFrame:
     """Messages whose value bytes repeat an earlier message's (key ignored).
 
     Output: ``partition``, ``offset`` and ``first_partition``, ``first_offset`` of the
-    earliest message (by timestamp, partition, offset) with the same bytes. The earliest
-    message per payload is found by an aggregation (map-side combined), and only payloads
-    seen at least twice are joined back.
+    earliest message (by timestamp, partition, offset) with the same bytes. Payloads are
+    compared by their SHA-256 digest, so only 32 bytes per message are shuffled. The
+    earliest message per payload is found by an aggregation (map-side combined), and
+    only payloads seen at least twice are joined back; a payload repeated very often
+    (an error page) is a skewed join key that adaptive execution splits.
     """
-    messages = feed.where(F.col("value").isNotNull()).select("value", *POSITION)
+    messages = feed.where(F.col("value").isNotNull()).select(
+        F.sha2(F.col("value"), 256).alias("digest"), *POSITION
+    )
     firsts = (
-        messages.groupBy("value")
+        messages.groupBy("digest")
         .agg(
             F.min(F.struct(*RECENCY)).alias("__first"),
             F.count(F.lit(1)).alias("__n"),
         )
         .where(F.col("__n") > 1)
         .select(
-            "value",
+            "digest",
             F.col("__first.partition").alias("first_partition"),
             F.col("__first.offset").alias("first_offset"),
         )
     )
     return (
-        messages.join(firsts, "value")
+        messages.join(firsts, "digest")
         .where(
             (F.col("partition") != F.col("first_partition"))
             | (F.col("offset") != F.col("first_offset"))
