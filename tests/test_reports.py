@@ -55,3 +55,11 @@ def test_layer_validation_counts_failures_per_rule(spark, small_dir):
         want[(layer, "non_empty")] = (0, True)
     got = {(r.layer, r.rule_id): (r.n_failed, r.passed) for r in exam_jobs.exam_layer_validation(spark, small_dir).collect()}
     assert got == want
+
+
+def test_command_line_runs_a_job(spark, small_dir, capsys):
+    from layerline.__main__ import _jobs, main
+
+    assert {"exam_layer_quality", "registry_replay", "feed_gold_upserts"} <= set(_jobs())
+    assert main(["job", "exam_patient_count", small_dir]) == 0
+    assert "n_patients" in capsys.readouterr().out
