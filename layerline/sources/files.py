@@ -105,7 +105,7 @@ def stage_urls(urls: DataFrame, staging: str, copies_in_parallel: int = 64) -> D
 
 
 def remove_staging(staging: str) -> None:
-    """Remove a staging folder that this run created."""
+    """Remove a staging folder that the calling run created with :func:`stage_urls`."""
     from layerline.session import arrow_filesystem
 
     filesystem, root = arrow_filesystem(staging)

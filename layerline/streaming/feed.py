@@ -3,9 +3,10 @@
 The feed is any streaming DataFrame with the Kafka source's columns: in production
 ``spark.readStream.format("kafka")``, in tests a folder of Parquet copies of the log.
 Every job runs with a checkpoint and ``trigger(availableNow=True)``: it processes what
-has arrived and stops; run again, it continues where it stopped. Outputs are written
-per micro-batch into ``batch=<id>`` folders with overwrite, so a batch replayed after a
-failure replaces its own output instead of adding to it.
+has arrived and stops; run again, it continues where it stopped. Outputs are either a
+file sink (whose log makes every micro-batch count exactly once) or versioned tables
+committed per micro-batch with idempotent upserts, so a batch replayed after a failure
+leaves the same rows; nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -55,17 +56,11 @@ def read_kafka_feed(
     return reader.load()
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-
-def _read_batches(spark: SparkSession, path: str, schema: str, keep_batch: bool = False) -> DataFrame:
-    """Everything written by the stream so far; empty when it has written nothing yet."""
+def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Everything a file sink has committed so far; empty when it has written nothing."""
     if not path_exists(path):
-        out = spark.createDataFrame([], f"{schema}, batch long")
-    else:
-        out = spark.read.schema(f"{schema}, batch long").parquet(path)
-    return out if keep_batch else out.drop("batch")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 RECORD_SCHEMA = (
@@ -73,39 +68,42 @@ RECORD_SCHEMA = (
     "data_exame string, num_repeticao int, hora_injecao_repouso string, "
     "atividade_mci_esforco double, atividade_mci_repouso double, unidade string"
 )
-QUARANTINE_SCHEMA = "partition int, offset bigint, timestamp timestamp, value binary"
-
-
-def ingest_feed(stream: DataFrame, records_path: str, quarantine_path: str, checkpoint: str) -> None:
-    """Parse each message with the declared field kinds; append well-formed records to
-    ``records_path`` and malformed messages (with their log position) to
-    ``quarantine_path``. Runs until caught up."""
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = feeds.parse_messages(batch).persist()
-        try:
-            _write_batch(parsed.where("well_formed").select(*feeds.POSITION, *feeds.RECORD_COLUMNS),
-                         records_path, batch_id)
-            _write_batch(parsed.where(~F.col("well_formed")).select(*feeds.POSITION, "value"),
-                         quarantine_path, batch_id)
-        finally:
-            parsed.unpersist()
-
+_INGEST_SCHEMA = f"{RECORD_SCHEMA}, value binary, well_formed boolean"
+
+
+def ingest_feed(stream: DataFrame, output: str, checkpoint: str) -> None:
+    """Parse each message with the declared field kinds and append it to ``output``,
+    partitioned by ``well_formed``: the records in one part, the quarantined messages
+    (position and raw bytes) in the other. One file sink, exactly once across restarts;
+    runs until caught up."""
+    parsed = feeds.parse_messages(stream).select(
+        *feeds.POSITION,
+        *feeds.RECORD_COLUMNS,
+        F.when(~F.col("well_formed"), F.col("value")).alias("value"),
+        "well_formed",
+    )
     query = (
-        stream.writeStream.foreachBatch(per_batch)
+        parsed.writeStream.format("parquet")
+        .partitionBy("well_formed")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
+        .start(output)
     )
     query.awaitTermination()
 
 
-def read_records(spark: SparkSession, records_path: str) -> DataFrame:
-    return _read_batches(spark, records_path, RECORD_SCHEMA)
+def read_records(spark: SparkSession, output: str) -> DataFrame:
+    """Well-formed records ingested so far."""
+    return _read_sink(spark, output, _INGEST_SCHEMA).where("well_formed").select(
+        *feeds.POSITION, *feeds.RECORD_COLUMNS
+    )
 
 
-def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return _read_batches(spark, quarantine_path, QUARANTINE_SCHEMA)
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """Malformed messages ingested so far: log position and raw bytes."""
+    return _read_sink(spark, output, _INGEST_SCHEMA).where(~F.col("well_formed")).select(
+        *feeds.POSITION, "value"
+    )
 
 
 BLOCK = "accession_block"
@@ -206,27 +204,29 @@ def read_silver(silver: VersionedTable) -> DataFrame:
 COUNT_SCHEMA = "layer string, id_paciente bigint, n_rows bigint"
 
 
-def maintain_layer_counts(stream: DataFrame, counts_path: str, checkpoint: str) -> None:
+def maintain_layer_counts(stream: DataFrame, counts: VersionedTable, checkpoint: str) -> None:
     """Running row counts per layer and patient, kept in the stream's state store.
 
     Bronze is every well-formed message, silver those passing the silver rule. Each
-    micro-batch emits the (layer, patient) counts it changed, stored per batch.
+    micro-batch emits the (layer, patient) counts it changed, and they replace the
+    stored counts of those keys (one commit per batch; replaying a batch stores the
+    same totals again).
     """
     records = feeds.well_formed(stream)
     layers = F.when(feeds.silver_rule(), F.array(F.lit("bronze"), F.lit("silver"))).otherwise(
         F.array(F.lit("bronze"))
     )
-    counts = (
+    running = (
         records.select(F.explode(layers).alias("layer"), exams.PATIENT)
         .groupBy("layer", exams.PATIENT)
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, counts_path, batch_id)
+        counts.upsert(batch, ["layer", exams.PATIENT])
 
     query = (
-        counts.writeStream.outputMode("update")
+        running.writeStream.outputMode("update")
         .foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -235,12 +235,11 @@ def maintain_layer_counts(stream: DataFrame, counts_path: str, checkpoint: str)
     query.awaitTermination()
 
 
-def layer_counts_report(spark: SparkSession, counts_path: str, layers=("bronze", "silver")) -> DataFrame:
+def layer_counts_report(spark: SparkSession, counts: VersionedTable, layers=("bronze", "silver")) -> DataFrame:
     """Current rows and distinct patients (NULL counted once) per layer; a layer with no
     rows yet reports zeros."""
-    updates = _read_batches(spark, counts_path, COUNT_SCHEMA, keep_batch=True)
-    latest = updates.groupBy("layer", exams.PATIENT).agg(F.max_by("n_rows", "batch").alias("n_rows"))
-    totals = latest.groupBy("layer").agg(
+    stored = counts.read() if counts.exists() else spark.createDataFrame([], COUNT_SCHEMA)
+    totals = stored.groupBy("layer").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_entities"),
     )
@@ -262,8 +261,8 @@ def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed as a stream; the well-formed records appended to the table."""
     run = fresh_folder(spark, "feed_ingest")
-    ingest_feed(_feed_stream(spark, data_dir), f"{run}/records", f"{run}/quarantine", f"{run}/_checkpoint")
-    return read_records(spark, f"{run}/records")
+    ingest_feed(_feed_stream(spark, data_dir), f"{run}/messages", f"{run}/_checkpoint")
+    return read_records(spark, f"{run}/messages")
 
 
 def feed_silver_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,5 +289,6 @@ def feed_gold_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_layer_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze and silver row and patient counts of the feed, kept up to date by a stream."""
     run = fresh_folder(spark, "feed_quality")
-    maintain_layer_counts(_feed_stream(spark, data_dir), f"{run}/counts", f"{run}/_checkpoint")
-    return layer_counts_report(spark, f"{run}/counts")
+    counts = VersionedTable(spark, f"{run}/counts")
+    maintain_layer_counts(_feed_stream(spark, data_dir), counts, f"{run}/_checkpoint")
+    return layer_counts_report(spark, counts)

@@ -300,6 +300,42 @@ class VersionedTable:
             {"keys": list(keys), "files_rewritten": len(touched)},
         )
 
+    def upsert(
+        self,
+        df: DataFrame,
+        keys: Sequence[str],
+        timestamp: dt.datetime | str | int | None = None,
+        operation: str = "MERGE",
+    ) -> Commit | None:
+        """Rows of ``df`` replace the rows with equal keys (NULL equal to NULL); other rows
+        stay. ``df`` must hold one row per key. Only files holding one of the keys are
+        rewritten. The table is created when it does not exist; an empty ``df`` commits
+        nothing."""
+        log = self.log()
+        if not log:
+            return self.write(df, timestamp=timestamp, operation=operation)
+        last = log[-1]
+        df = df.select(*[F.col(f"`{n}`") for n in last.schema.names])
+        incoming_keys = df.select(*[F.col(f"`{k}`") for k in keys]).distinct()
+        touched = []
+        if last.files:
+            touched = self._files_of(
+                _null_safe_join(
+                    self._scan(last).select(*[F.col(f"`{k}`") for k in keys], "_metadata.file_path"),
+                    incoming_keys, keys, "left_semi",
+                )
+            )
+        unchanged = _null_safe_join(self.read_commit(last, touched), incoming_keys, keys, "left_anti")
+        files, rows = self._write_snapshot(unchanged.unionByName(df), list(last.partition_by))
+        if rows == 0 and not touched:
+            self._discard(files)
+            return None
+        kept = [f for f in last.files if f not in set(touched)]
+        return self._commit(
+            log, operation, last.schema, last.partition_by, kept + files, rows, timestamp,
+            {"keys": list(keys), "files_rewritten": len(touched)},
+        )
+
     def replace_partitions(
         self,
         df: DataFrame,
@@ -344,8 +380,8 @@ class VersionedTable:
     # -------------------------------------------------------------- validation
     def record_quality(self, version: int, results: DataFrame) -> DataFrame:
         """Store check results with the version they describe and return them as stored."""
-        target = f"{self.quality_path}/version={version}"
-        results.coalesce(1).write.mode("overwrite").parquet(target)
+        target = f"{self.quality_path}/version={version}/run={uuid.uuid4().hex}"
+        results.coalesce(1).write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
 
     # ---------------------------------------------------------------- counting
@@ -550,6 +586,16 @@ def _commit_from_json(d: dict) -> Commit:
     )
 
 
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Semi or anti join on ``keys`` where NULL equals NULL."""
+    r = right.select(*[F.col(f"`{k}`").alias(f"__k{i}") for i, k in enumerate(keys)])
+    cond = None
+    for i, k in enumerate(keys):
+        c = F.col(f"`{k}`").eqNullSafe(F.col(f"__k{i}"))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how)
+
+
 def _same_schema(a: T.StructType, b: T.StructType) -> bool:
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 

@@ -108,7 +108,7 @@ def test_files_named_by_url_are_staged_and_removed(spark, scratch):
     step = pipeline.ingest_urls(spark, spark.createDataFrame([(u,) for u in urls], "url string"), tables,
                                 f"{scratch}/staging")
     assert step.rows_out == 13 and step.status == "OK"
-    assert not os.path.exists(f"{scratch}/staging")
+    assert os.listdir(f"{scratch}/staging") == []
     staged = stage_urls(spark.createDataFrame([(urls[0],)], "url string"), f"{scratch}/again").collect()
     assert len(staged) == 1 and staged[0].staged.startswith("file://")
 

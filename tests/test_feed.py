@@ -93,16 +93,17 @@ def test_feed_ingest_restart_neither_loses_nor_repeats(spark, scratch):
     os.makedirs(incoming)
     first = feed_df(spark, [message(i) for i in range(5)] + [b"{broken"])
     second = feed_df(spark, [message(i, UNIDADE="U02") for i in range(3)], start=100)
-    records, quarantine, checkpoint = f"{scratch}/records", f"{scratch}/quarantine", f"{scratch}/cp"
+    output, checkpoint = f"{scratch}/messages", f"{scratch}/cp"
     write_feed_file(first, incoming, "part-0")
-    streams.ingest_feed(streams.read_feed_stream(spark, incoming, "part-*.parquet"), records, quarantine, checkpoint)
-    streams.ingest_feed(streams.read_feed_stream(spark, incoming, "part-*.parquet"), records, quarantine, checkpoint)
-    assert streams.read_records(spark, records).count() == 5
+    streams.ingest_feed(streams.read_feed_stream(spark, incoming, "part-*.parquet"), output, checkpoint)
+    streams.ingest_feed(streams.read_feed_stream(spark, incoming, "part-*.parquet"), output, checkpoint)
+    assert streams.read_records(spark, output).count() == 5
     write_feed_file(second, incoming, "part-1")
-    streams.ingest_feed(streams.read_feed_stream(spark, incoming, "part-*.parquet"), records, quarantine, checkpoint)
-    got = sorted((r.partition, r.offset) for r in streams.read_records(spark, records).collect())
+    streams.ingest_feed(streams.read_feed_stream(spark, incoming, "part-*.parquet"), output, checkpoint)
+    got = sorted((r.partition, r.offset) for r in streams.read_records(spark, output).collect())
     assert got == [(0, i) for i in range(5)] + [(0, 100 + i) for i in range(3)]
-    assert [r.offset for r in streams.read_quarantine(spark, quarantine).collect()] == [5]
+    quarantined = streams.read_quarantine(spark, output).collect()
+    assert [(r.offset, bytes(r.value)) for r in quarantined] == [(5, b"{broken")]
 
 
 def test_streaming_upsert_equals_batch_latest(spark, scratch):
@@ -126,16 +127,18 @@ def test_streaming_upsert_equals_batch_latest(spark, scratch):
 def test_stream_layer_counts_survive_restart(spark, scratch):
     incoming = f"{scratch}/incoming"
     os.makedirs(incoming)
-    counts, checkpoint = f"{scratch}/counts", f"{scratch}/cp"
+    counts, checkpoint = VersionedTable(spark, f"{scratch}/counts"), f"{scratch}/cp"
     write_feed_file(feed_df(spark, [message(1), message(2, **{"ID PACIENTE": None})]), incoming, "part-0")
     streams.maintain_layer_counts(streams.read_feed_stream(spark, incoming), counts, checkpoint)
     write_feed_file(
-        feed_df(spark, [message(3, **{"ID PACIENTE": 1001}), message(4, **{"Nº REPETIÇÃO": -1})], start=10),
+        feed_df(spark, [message(3, **{"ID PACIENTE": 1001}), message(4, **{"Nº REPETIÇÃO": -1}),
+                        message(5, **{"ID PACIENTE": None})], start=10),
         incoming, "part-1",
     )
     streams.maintain_layer_counts(streams.read_feed_stream(spark, incoming), counts, checkpoint)
     got = {r.layer: (r.n_rows, r.n_entities) for r in streams.layer_counts_report(spark, counts).collect()}
-    assert got == {"bronze": (4, 3), "silver": (2, 1)}
+    assert got == {"bronze": (5, 3), "silver": (2, 1)}
+    assert counts.read().where("id_paciente IS NULL").count() == 1
 
 
 def python_reading(value):
