@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,9 +106,17 @@ def stage_urls(urls: DataFrame, staging: str, copies_in_parallel: int = 64) -> D
     )
 
 
-def remove_staging(staging: str) -> None:
-    """Remove a staging folder that the calling run created with :func:`stage_urls`."""
+@contextmanager
+def staged_files(urls: DataFrame, staging_root: str, copies_in_parallel: int = 64) -> Iterator[tuple[str, int]]:
+    """Copy the files named in ``urls.url`` into a new folder of this run under
+    ``staging_root`` (see :func:`stage_urls`) and yield ``(folder, number of files)``.
+    The folder, which this call created, is removed when the block ends."""
     from layerline.session import arrow_filesystem
 
-    filesystem, root = arrow_filesystem(staging)
-    filesystem.delete_dir(root)
+    folder = f"{staging_root.rstrip('/')}/run-{uuid.uuid4().hex}"
+    copied = stage_urls(urls, folder, copies_in_parallel).agg(F.count(F.lit(1)).alias("n")).collect()[0].n
+    try:
+        yield folder, copied
+    finally:
+        filesystem, root = arrow_filesystem(folder)
+        filesystem.delete_dir(root)
