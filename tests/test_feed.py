@@ -142,7 +142,7 @@ def test_stream_layer_counts_survive_restart(spark, scratch):
 
 
 def python_reading(value):
-    """The feed rule written out in plain Python: the reference reading of one message."""
+    """The feed rule written out in plain Python: the expected reading of one message."""
     if value is None:
         return None
     try:
