@@ -75,3 +75,57 @@ def test_feed_parse_happens_once_per_use(spark):
     # One projection holds the parse (its two mentions share one evaluation there); a
     # filter pushed into it would copy the parse into every field check instead.
     assert plan.count("parseJson") <= 2
+
+
+# Random scripts of row changes against a plain-Python model of the table.
+ROW = st.tuples(st.integers(0, 6), st.sampled_from(["a", "b", None]), st.sampled_from([1, 2, None]))
+OPS = st.lists(
+    st.one_of(
+        st.tuples(st.just("update"), st.integers(0, 6)),
+        st.tuples(st.just("delete"), st.integers(0, 6)),
+        st.tuples(st.just("merge"), st.lists(st.tuples(st.integers(0, 9), st.sampled_from(["x", "y"])), max_size=3,
+                                             unique_by=lambda t: t[0])),
+    ),
+    min_size=1,
+    max_size=4,
+)
+
+
+def model_apply(rows, op):
+    kind, arg = op
+    if kind == "update":
+        hit = [r for r in rows if r[0] is not None and r[0] >= arg]
+        return ([(r[0], "u", r[2]) if r in hit else r for r in rows], bool(hit))
+    if kind == "delete":
+        kept = [r for r in rows if not (r[0] is not None and r[0] >= arg)]
+        return kept, len(kept) != len(rows)
+    source = dict(arg)
+    out = [(r[0], source[r[0]], r[2]) if r[0] in source else r for r in rows]
+    present = {r[0] for r in rows}
+    out += [(k, v, None) for k, v in arg if k not in present]
+    return out, bool(arg)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(ROW, min_size=1, max_size=8), OPS, st.booleans())
+def test_row_changes_follow_a_plain_model(spark, tmp_path_factory, rows, ops, partitioned):
+    from layerline.tables import VersionedTable
+
+    table = VersionedTable(spark, str(tmp_path_factory.mktemp("model")))
+    schema = "k int, s string, p int"
+    table.write(spark.createDataFrame(rows, schema), partition_by=["p"] if partitioned else [])
+    versions = [sorted(rows, key=repr)]
+    for op in ops:
+        kind, arg = op
+        if kind == "update":
+            commit = table.update(f"k >= {arg}", {"s": "'u'"})
+        elif kind == "delete":
+            commit = table.delete(f"k >= {arg}")
+        else:
+            commit = table.merge(spark.createDataFrame(arg, "k int, s string"), ["k"], ["s"])
+        new_rows, changed = model_apply(versions[-1], op)
+        assert (commit is not None) == changed
+        if changed:
+            versions.append(sorted(new_rows, key=repr))
+    for v, want in enumerate(versions):
+        assert sorted(map(tuple, table.read(version=v).collect()), key=repr) == want
