@@ -136,13 +136,11 @@ def registry_changes_since_start(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def registry_restore_first(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
-    """Replay the script, then restore an earlier version as the newest one."""
-    table = registry.build_history(
-        spark,
-        fresh_folder(spark, "restore") + "/patients",
-        _table(spark, data_dir, "patient_roster"),
-        _table(spark, data_dir, "roster_ops"),
-        _table(spark, data_dir, "roster_changes"),
-    )
+    """Restore an earlier version of the replayed registry as its newest version.
+
+    The restore is committed on a shallow clone of the shared replay (history copied,
+    data files shared), so the other history jobs keep seeing the replay as it was.
+    """
+    table = registry_history_table(spark, data_dir).shallow_clone(fresh_folder(spark, "restore") + "/patients")
     table.restore(version)
     return table.read()

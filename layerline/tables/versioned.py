@@ -109,11 +109,37 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.data_path = f"{self.path}/data"
         self.history_path = f"{self.path}/_history"
         self.quality_path = f"{self.path}/_quality"
+        self.data_path = self._settings().get("data_path", f"{self.path}/data")
         self._parsed: dict[str, Commit] = {}
 
+    def _settings(self) -> dict:
+        """Table settings kept in ``_table.json`` (a clone names the data folder it shares)."""
+        filesystem, root = arrow_filesystem(self.path)
+        target = f"{root}/_table.json"
+        if filesystem.get_file_info(target).type == fs.FileType.NotFound:
+            return {}
+        with filesystem.open_input_stream(target) as src:
+            return json.loads(src.read().decode("utf-8"))
+
+    def shallow_clone(self, path: str) -> "VersionedTable":
+        """A new table at ``path`` with this table's whole history and no copied data.
+
+        The clone reads this table's data files and writes its own new files next to
+        them (fresh snapshot folders), so neither table sees the other's later commits.
+        """
+        filesystem, root = arrow_filesystem(path.rstrip("/"))
+        filesystem.create_dir(f"{root}/_history", recursive=True)
+        if filesystem.get_file_info(f"{root}/_table.json").type != fs.FileType.NotFound:
+            raise ValueError(f"a table already exists at {path}")
+        with filesystem.open_output_stream(f"{root}/_table.json") as out:
+            out.write(json.dumps({"data_path": self.data_path}).encode("utf-8"))
+        for commit in self.log():
+            with filesystem.open_output_stream(f"{root}/_history/{commit.version:020d}.json") as out:
+                out.write(json.dumps(_commit_to_json(commit)).encode("utf-8"))
+        return VersionedTable(self.spark, path)
+
     # ----------------------------------------------------------------- history
     def log(self) -> list[Commit]:
         """All commits, oldest first (one small file each)."""

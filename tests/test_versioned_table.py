@@ -170,3 +170,15 @@ def test_partition_values_with_special_characters(spark, scratch):
     table.update("k = 2", {"k": "20"})
     assert rows(table.read()) == rows_of([(1, "a/b c%"), (20, "x=y"), (3, None), (4, "plain")])
     assert {r.version: r.n_rows for r in table.version_row_counts().collect()} == {0: 4, 1: 4}
+
+
+def test_shallow_clone_shares_data_but_not_later_commits(spark, people, scratch):
+    clone = people.shallow_clone(f"{scratch}/clone")
+    assert [c.version for c in clone.log()] == [0, 1]
+    clone.delete("id = 1")
+    clone.restore(0)
+    assert [c.operation for c in clone.log()] == ["WRITE", "UPDATE", "DELETE", "RESTORE"]
+    assert len(people.log()) == 2
+    assert rows(people.read()) == rows_of([("Alice", 1), ("Robert", 100), ("Charlie", 3)])
+    assert rows(clone.read()) == rows(people.read(version=0))
+    assert rows(VersionedTable(spark, f"{scratch}/clone").read(version=2)) == rows_of([("Robert", 100), ("Charlie", 3)])
