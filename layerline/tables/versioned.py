@@ -320,7 +320,8 @@ class VersionedTable:
             # The source was empty: nothing to commit.
             self._discard(files)
             return None
-        kept = [f for f in last.files if f not in set(touched)]
+        rewritten = set(touched)
+        kept = [f for f in last.files if f not in rewritten]
         return self._commit(
             log, "MERGE", last.schema, last.partition_by, kept + files, rows, timestamp,
             {"keys": list(keys), "files_rewritten": len(touched)},
@@ -356,7 +357,8 @@ class VersionedTable:
         if rows == 0 and not touched:
             self._discard(files)
             return None
-        kept = [f for f in last.files if f not in set(touched)]
+        rewritten = set(touched)
+        kept = [f for f in last.files if f not in rewritten]
         return self._commit(
             log, operation, last.schema, last.partition_by, kept + files, rows, timestamp,
             {"keys": list(keys), "files_rewritten": len(touched)},
@@ -512,7 +514,8 @@ class VersionedTable:
         if not touched:
             return None
         files, rows = self._write_snapshot(rewrite(self.read_commit(last, touched)), list(last.partition_by))
-        kept = [f for f in last.files if f not in set(touched)]
+        rewritten = set(touched)
+        kept = [f for f in last.files if f not in rewritten]
         parameters = {**parameters, "files_rewritten": len(touched)}
         return self._commit(
             log, operation, last.schema, last.partition_by, kept + files, rows, timestamp, parameters
