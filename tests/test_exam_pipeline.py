@@ -131,3 +131,14 @@ def test_gold_month_read_lists_only_its_directory(spark, scratch):
     files = month.inputFiles()
     assert files and all("ANO=2024/MES=2/" in f for f in files)
     assert month.count() == 3
+
+
+def test_command_line_layered_run(spark, scratch, small_dir, capsys):
+    from layerline.__main__ import main
+
+    write_csv(small_export(spark).repartition(2), f"{scratch}/export")
+    code = main(["run", "--export", f"{scratch}/export", "--rules", f"{small_dir}/quality_rules.parquet",
+                 "--root", f"{scratch}/lake"])
+    out = capsys.readouterr().out
+    assert code == 0 and "bronze" in out and "OK" in out
+    assert pipeline.LayerTables.under(spark, f"{scratch}/lake").gold.read().count() == 6
