@@ -215,12 +215,29 @@ def silver_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.silver.read(step.version)
 
 
+_PUBLISHED_GOLD: dict[tuple[str, str], str] = {}
+
+
+def published_gold(spark: SparkSession, data_dir: str) -> VersionedTable:
+    """Gold published straight from the export (the silver filter and the gold columns
+    run in the same pass as the write, with no intermediate tables).
+
+    Published once per session and input folder; jobs that change gold work on their
+    own shallow clone of it.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    path = _PUBLISHED_GOLD.get(key)
+    if path is None:
+        gold = VersionedTable(spark, fresh_folder(spark, "published") + "/gold/exams")
+        gold.write(exams.to_gold(exams.to_silver(exam_export(spark, data_dir))), partition_by=exams.GOLD_PARTITIONS)
+        _PUBLISHED_GOLD[key] = path = gold.path
+    return VersionedTable(spark, path)
+
+
 def stored_gold(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
-    """A gold table published straight from the export: the silver filter and the gold
-    columns run in the same pass as the write, with no intermediate tables."""
-    gold = VersionedTable(spark, fresh_folder(spark, name) + "/gold/exams")
-    gold.write(exams.to_gold(exams.to_silver(exam_export(spark, data_dir))), partition_by=exams.GOLD_PARTITIONS)
-    return gold
+    """A gold table of this job's own: a shallow clone of the published gold (history
+    copied, data files shared), so its changes leave the published table as it is."""
+    return published_gold(spark, data_dir).shallow_clone(fresh_folder(spark, name) + "/gold/exams")
 
 
 def stored_layers(spark: SparkSession, data_dir: str, name: str) -> pipeline.LayerTables:
