@@ -63,3 +63,26 @@ def test_command_line_runs_a_job(spark, small_dir, capsys):
     assert {"exam_layer_quality", "registry_replay", "feed_gold_upserts"} <= set(_jobs())
     assert main(["job", "exam_patient_count", small_dir]) == 0
     assert "n_patients" in capsys.readouterr().out
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_duplicate_rows_shuffle_digests_not_rows(spark, small_dir):
+    plan = _plan(exam_jobs.exam_duplicate_rows(spark, small_dir))
+    assert "hashpartitioning(_content" in plan
+    assert "hashpartitioning(laudo" not in plan and "hashpartitioning(indice, id_paciente" not in plan
+
+
+def test_latest_record_is_an_aggregation_not_a_window(spark, small_dir):
+    from layerline.plans import feed_jobs
+
+    plan = _plan(feed_jobs.feed_latest_records(spark, small_dir))
+    assert "max_by" in plan and "partial_max_by" in plan
+    assert "Window" not in plan
+
+
+def test_patient_estimates_shuffle_no_values(spark, small_dir):
+    plan = _plan(exam_jobs.exam_layer_patients_estimate(spark, small_dir))
+    assert "approx_count_distinct" in plan and "hashpartitioning" not in plan
