@@ -154,7 +154,7 @@ def row_digest(columns: Sequence[str]) -> Column:
     report texts) out of the shuffle; equal digests of different rows are not a
     practical concern for SHA-256.
     """
-    return F.sha2(F.to_json(F.struct(*[_q(c) for c in columns])), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*[_q(c) for c in columns])), 256))
 
 
 def duplicate_rows(df: DataFrame, ignore: Sequence[str]) -> DataFrame:

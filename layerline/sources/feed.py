@@ -177,7 +177,7 @@ def duplicate_payloads(feed: DataFrame) -> DataFrame:
     (an error page) is a skewed join key that adaptive execution splits.
     """
     messages = feed.where(F.col("value").isNotNull()).select(
-        F.sha2(F.col("value"), 256).alias("digest"), *POSITION
+        F.unhex(F.sha2(F.col("value"), 256)).alias("digest"), *POSITION
     )
     firsts = (
         messages.groupBy("digest")
