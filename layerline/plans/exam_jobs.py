@@ -165,6 +165,27 @@ def patients_without_silver_rows(spark: SparkSession, data_dir: str) -> DataFram
     return exams.patients_lost(exam_export(spark, data_dir))
 
 
+def silver_patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per silver patient: exams, first and last exam date (ISO dates only) and the
+    number of sites visited.
+
+    One grouping by patient with map-side combining (the distinct-site count is planned
+    as a two-level aggregation), so the QC phantom's many exams do not pin one task.
+    """
+    silver = exams.to_silver(exam_export(spark, data_dir))
+    day = iso_date(exams.EXAM_DATE)
+    return (
+        silver.where(F.col(exams.PATIENT).isNotNull())
+        .groupBy(exams.PATIENT)
+        .agg(
+            F.count(F.lit(1)).alias("n_exams"),
+            F.min(day).alias("first_exam"),
+            F.max(day).alias("last_exam"),
+            F.count_distinct("unidade").alias("n_sites"),
+        )
+    )
+
+
 def silver_unregistered_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver patients missing from the patient registry, with their exam counts.
 
