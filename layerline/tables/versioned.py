@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import re
 import urllib.parse
 import uuid
@@ -582,10 +583,21 @@ class VersionedTable:
         filesystem, root = arrow_filesystem(self.history_path)
         target = f"{root}/{version:020d}.json"
         filesystem.create_dir(root, recursive=True)
+        payload = json.dumps(_commit_to_json(commit)).encode("utf-8")
+        clash = ConcurrentCommit(f"version {version} of {self.path} was committed by another writer")
+        if isinstance(filesystem, fs.LocalFileSystem):
+            # Exclusive create: of two writers racing for one version, exactly one wins.
+            try:
+                handle = os.open(target, os.O_WRONLY | os.O_CREAT | os.O_EXCL, 0o644)
+            except FileExistsError:
+                raise clash from None
+            with os.fdopen(handle, "wb") as out:
+                out.write(payload)
+            return commit
         if filesystem.get_file_info(target).type != fs.FileType.NotFound:
-            raise ConcurrentCommit(f"version {version} of {self.path} was committed by another writer")
+            raise clash
         with filesystem.open_output_stream(target) as out:
-            out.write(json.dumps(_commit_to_json(commit)).encode("utf-8"))
+            out.write(payload)
         return commit
 
 

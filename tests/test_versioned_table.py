@@ -182,3 +182,15 @@ def test_shallow_clone_shares_data_but_not_later_commits(spark, people, scratch)
     assert rows(people.read()) == rows_of([("Alice", 1), ("Robert", 100), ("Charlie", 3)])
     assert rows(clone.read()) == rows(people.read(version=0))
     assert rows(VersionedTable(spark, f"{scratch}/clone").read(version=2)) == rows_of([("Robert", 100), ("Charlie", 3)])
+
+
+def test_two_writers_cannot_commit_the_same_version(spark, people):
+    from layerline.tables import ConcurrentCommit
+
+    stale = people.log()
+    people.delete("id = 1")
+    other = VersionedTable(spark, people.path)
+    with pytest.raises(ConcurrentCommit):
+        # A second writer that read the history before the first one committed.
+        other._commit(stale, "WRITE", stale[-1].schema, (), stale[-1].files, None, None)
+    assert [c.operation for c in people.log()] == ["WRITE", "UPDATE", "DELETE"]
