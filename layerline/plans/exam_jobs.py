@@ -34,8 +34,9 @@ def exam_positive_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return transforms.filter_rows(bronze, transforms.positive(bronze, exams.REPEATS))
 
 
-def exam_without_index(spark: SparkSession, data_dir: str, names=("indice", "no_such_column")) -> DataFrame:
-    """Bronze without the exporter's row index; names the table lacks are ignored."""
+def exam_without_index(spark: SparkSession, data_dir: str, names=("indice", "_c0")) -> DataFrame:
+    """Bronze without the exporter's row index, whether it is named ``indice`` or, as a
+    CSV read gives a blank header, ``_c0``; names the table lacks are ignored."""
     return transforms.drop_columns(exam_export(spark, data_dir), names)
 
 
