@@ -118,5 +118,8 @@ def staged_files(urls: DataFrame, staging_root: str, copies_in_parallel: int = 6
     try:
         yield folder, copied
     finally:
+        from pyarrow import fs
+
         filesystem, root = arrow_filesystem(folder)
-        filesystem.delete_dir(root)
+        if filesystem.get_file_info(root).type != fs.FileType.NotFound:
+            filesystem.delete_dir(root)

@@ -142,3 +142,11 @@ def test_command_line_layered_run(spark, scratch, small_dir, capsys):
     out = capsys.readouterr().out
     assert code == 0 and "bronze" in out and "OK" in out
     assert pipeline.LayerTables.under(spark, f"{scratch}/lake").gold.read().count() == 6
+
+
+def test_staging_nothing_leaves_nothing(spark, scratch):
+    from layerline.sources.files import staged_files
+
+    with staged_files(spark.createDataFrame([], "url string"), f"{scratch}/staging") as (folder, copied):
+        assert copied == 0
+    assert not os.path.exists(folder)
