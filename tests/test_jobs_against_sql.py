@@ -18,6 +18,8 @@ JOBS = [
     (exam_jobs.exam_without_index, "exam_without_index"),
     (exam_jobs.exam_complete_rows, "exam_complete_rows"),
     (exam_jobs.exam_patient_dates, "exam_patient_dates"),
+    (exam_jobs.exam_schema, "exam_columns"),
+    (exam_jobs.exam_preview, "exam_first_rows"),
     (exam_jobs.exam_with_year_month, "exam_with_year_month"),
     (exam_jobs.exam_date_years, "exam_date_years"),
     (exam_jobs.exam_date_months, "exam_date_months"),
