@@ -220,3 +220,9 @@ def test_feed_gold_moves_corrected_exams_between_months(spark, scratch):
     first_files, second_files = gold.log()[0].files, gold.log()[1].files
     may = [f for f in first_files if "MES=5/" in f]
     assert may and may == [f for f in second_files if "MES=5/" in f]
+
+
+def test_kafka_reader_needs_the_connector(spark):
+    # Without Spark's Kafka connector on the classpath the source cannot be found.
+    with pytest.raises(Exception, match="(?i)kafka"):
+        streams.read_kafka_feed(spark, "localhost:9092", "exames.cintilografia", max_offsets_per_trigger=1000)
