@@ -6,7 +6,8 @@ Layout under the table path::
     _history/<n>.json                                             one small file per commit
     _quality/version=<n>/part-*.parquet                           optional check results
 
-A version is the list of data files that make it up. Every write goes to a fresh
+A version is the list of data files that make it up; its commit file records the files
+it added and removed (and every few versions the complete list). Every write goes to a fresh
 snapshot folder and no file is ever overwritten, so a job may read the version it is
 replacing, and old versions stay readable. The commit file is written only after the
 data write succeeded; readers go through the history, so a failed write is never seen.
@@ -29,7 +30,7 @@ import re
 import urllib.parse
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyarrow import fs
 from pyspark.errors import AnalysisException
@@ -84,16 +85,32 @@ def relative_file(uri: str) -> str:
     return raw[raw.rindex(f"/{SNAPSHOT}=") + 1:]
 
 
-@dataclass(frozen=True)
+# Every this many versions a commit file holds its version's complete file list; the
+# others hold only the files added and removed, so commit files stay small.
+FULL_LIST_EVERY = 20
+
+
+@dataclass(eq=False)
 class Commit:
     version: int
     ts_micros: int
     operation: str
     schema: T.StructType
     partition_by: tuple[str, ...]
-    files: tuple[str, ...]
+    added: tuple[str, ...]
+    removed: tuple[str, ...]
+    full: bool
     rows_written: int | None
     parameters: str | None
+    _resolve: Callable[[int], tuple[str, ...]] | None = field(default=None, repr=False)
+    _files: tuple[str, ...] | None = field(default=None, repr=False)
+
+    @property
+    def files(self) -> tuple[str, ...]:
+        """All data files of this version."""
+        if self._files is None:
+            self._files = self.added if self.full else self._resolve(self.version)
+        return self._files
 
     def partition_values(self, file: str) -> tuple[str | None, ...]:
         """Partition values of one data file, as text (NULL as None)."""
@@ -114,6 +131,7 @@ class VersionedTable:
         self.quality_path = f"{self.path}/_quality"
         self.data_path = self._settings().get("data_path", f"{self.path}/data")
         self._parsed: dict[str, Commit] = {}
+        self._by_version: dict[int, Commit] = {}
 
     def _settings(self) -> dict:
         """Table settings kept in ``_table.json`` (a clone names the data folder it shares)."""
@@ -151,9 +169,27 @@ class VersionedTable:
         for name in names:
             if name not in self._parsed:
                 with filesystem.open_input_stream(f"{root}/{name}") as src:
-                    self._parsed[name] = _commit_from_json(json.loads(src.read().decode("utf-8")))
+                    commit = _commit_from_json(json.loads(src.read().decode("utf-8")))
+                commit._resolve = self._files_at
+                self._parsed[name] = commit
             commits.append(self._parsed[name])
-        return sorted(commits, key=lambda c: c.version)
+        commits.sort(key=lambda c: c.version)
+        self._by_version = {c.version: c for c in commits}
+        return commits
+
+    def _files_at(self, version: int) -> tuple[str, ...]:
+        """The file list of a version: the nearest complete list at or before it, then
+        the files each later commit added and removed."""
+        start = version
+        while not self._by_version[start].full:
+            start -= 1
+        files = dict.fromkeys(self._by_version[start].added)
+        for v in range(start + 1, version + 1):
+            step = self._by_version[v]
+            for f in step.removed:
+                files.pop(f, None)
+            files.update(dict.fromkeys(step.added))
+        return tuple(files)
 
     def exists(self) -> bool:
         return bool(self.log())
@@ -418,13 +454,14 @@ class VersionedTable:
         """``version``, ``timestamp``, ``operation``, ``n_rows`` for every version.
 
         Rows are counted once per data file with a scan that reads no column data
-        (Parquet footers only), then summed over each version's files.
+        (Parquet footers only); each version's total follows from the files its commit
+        added and removed.
         """
         log = self.log()
         per_file: dict[str, int] = {}
         groups: dict[tuple[str, ...], set[str]] = {}
         for c in log:
-            groups.setdefault(c.partition_by, set()).update(c.files)
+            groups.setdefault(c.partition_by, set()).update(c.added)
         for pcols, files in groups.items():
             if not files:
                 continue
@@ -442,10 +479,11 @@ class VersionedTable:
             )
             for r in counted:
                 per_file[relative_file(r[0])] = r[1]
-        rows = [
-            (c.version, c.ts_micros, c.operation, sum(per_file.get(f, 0) for f in c.files))
-            for c in log
-        ]
+        rows, n = [], 0
+        for c in log:
+            n = (0 if c.full else n) + sum(per_file.get(f, 0) for f in c.added)
+            n -= sum(per_file.get(f, 0) for f in c.removed)
+            rows.append((c.version, c.ts_micros, c.operation, n))
         schema = "version bigint, ts_micros bigint, operation string, n_rows bigint"
         return self.spark.createDataFrame(rows, schema).select(
             "version", F.timestamp_micros("ts_micros").alias("timestamp"), "operation", "n_rows"
@@ -576,9 +614,18 @@ class VersionedTable:
             ts = to_micros(timestamp)
             if log and ts < log[-1].ts_micros:
                 raise ValueError("a commit cannot be earlier than the previous one")
+        files = tuple(files)
+        full = not log or version % FULL_LIST_EVERY == 0
+        if full:
+            added, removed = files, ()
+        else:
+            before = log[-1].files
+            now, then = set(files), set(before)
+            added = tuple(f for f in files if f not in then)
+            removed = tuple(f for f in before if f not in now)
         commit = Commit(
-            version, ts, operation, schema, tuple(partition_by), tuple(files), rows,
-            json.dumps(parameters or {}, default=str),
+            version, ts, operation, schema, tuple(partition_by), added, removed, full, rows,
+            json.dumps(parameters or {}, default=str), self._files_at, files,
         )
         filesystem, root = arrow_filesystem(self.history_path)
         target = f"{root}/{version:020d}.json"
@@ -608,7 +655,9 @@ def _commit_to_json(c: Commit) -> dict:
         "operation": c.operation,
         "schema": json.loads(c.schema.json()),
         "partition_by": list(c.partition_by),
-        "files": list(c.files),
+        "full": c.full,
+        "added": list(c.added),
+        "removed": list(c.removed),
         "rows_written": c.rows_written,
         "parameters": c.parameters,
     }
@@ -621,7 +670,9 @@ def _commit_from_json(d: dict) -> Commit:
         operation=d["operation"],
         schema=T.StructType.fromJson(d["schema"]),
         partition_by=tuple(d["partition_by"]),
-        files=tuple(d["files"]),
+        added=tuple(d["added"]),
+        removed=tuple(d["removed"]),
+        full=bool(d["full"]),
         rows_written=d.get("rows_written"),
         parameters=d.get("parameters"),
     )

@@ -194,3 +194,23 @@ def test_two_writers_cannot_commit_the_same_version(spark, people):
         # A second writer that read the history before the first one committed.
         other._commit(stale, "WRITE", stale[-1].schema, (), stale[-1].files, None, None)
     assert [c.operation for c in people.log()] == ["WRITE", "UPDATE", "DELETE"]
+
+
+def test_versions_rebuild_from_added_and_removed_files(spark, scratch, monkeypatch):
+    from layerline.tables import versioned
+
+    monkeypatch.setattr(versioned, "FULL_LIST_EVERY", 3)
+    table = VersionedTable(spark, f"{scratch}/deltas")
+    table.write(spark.range(0, 40, numPartitions=4).selectExpr("id", "id % 3 AS p"), partition_by=["p"])
+    expected = [set(range(40))]
+    for low in [35, 30, 25, 20, 15]:
+        table.delete(f"id >= {low}")
+        expected.append(set(range(low)))
+    table.restore(2)
+    expected.append(expected[2])
+    fresh = VersionedTable(spark, table.path)
+    assert [c.full for c in fresh.log()] == [True, False, False, True, False, False, True]
+    for v, ids in enumerate(expected):
+        assert {r.id for r in fresh.read(version=v).collect()} == ids
+    counts = {r.version: r.n_rows for r in fresh.version_row_counts().collect()}
+    assert counts == {v: len(ids) for v, ids in enumerate(expected)}
