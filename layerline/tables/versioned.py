@@ -4,6 +4,7 @@ Layout under the table path::
 
     data/snapshot=<id>/[<partition>=<value>/...]/part-*.parquet   immutable data files
     _history/<n>.json                                             one small file per commit
+    _history/<n>.summary.json                                     all commits up to n
     _quality/version=<n>/part-*.parquet                           optional check results
 
 A version is the list of data files that make it up; its commit file records the files
@@ -88,6 +89,7 @@ def relative_file(uri: str) -> str:
 # Every this many versions a commit file holds its version's complete file list; the
 # others hold only the files added and removed, so commit files stay small.
 FULL_LIST_EVERY = 20
+_SUMMARY = ".summary.json"
 
 
 @dataclass(eq=False)
@@ -164,7 +166,20 @@ class VersionedTable:
         """All commits, oldest first (one small file each)."""
         filesystem, root = arrow_filesystem(self.history_path)
         infos = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
-        names = sorted(i.base_name for i in infos if i.base_name.endswith(".json"))
+        every = sorted(i.base_name for i in infos if i.base_name.endswith(".json"))
+        summaries = [n for n in every if n.endswith(_SUMMARY)]
+        names = [n for n in every if not n.endswith(_SUMMARY)]
+        unread = [n for n in names if n not in self._parsed]
+        if summaries and len(unread) > 1:
+            # One summary file holds every commit up to its version: read it instead of
+            # one file per commit.
+            with filesystem.open_input_stream(f"{root}/{summaries[-1]}") as src:
+                for record in json.loads(src.read().decode("utf-8")):
+                    name = f"{int(record['version']):020d}.json"
+                    if name not in self._parsed:
+                        commit = _commit_from_json(record)
+                        commit._resolve = self._files_at
+                        self._parsed[name] = commit
         commits = []
         for name in names:
             if name not in self._parsed:
@@ -640,13 +655,25 @@ class VersionedTable:
                 raise clash from None
             with os.fdopen(handle, "wb") as out:
                 out.write(payload)
+            self._summarize(log, commit)
             return commit
         if filesystem.get_file_info(target).type != fs.FileType.NotFound:
             raise clash
         with filesystem.open_output_stream(target) as out:
             out.write(payload)
+        self._summarize(log, commit)
         return commit
 
+    def _summarize(self, log: list[Commit], commit: Commit) -> None:
+        """With each complete file list, also write one summary file of all commits so
+        far, so that opening a long history reads a few files, not one per version."""
+        if not commit.full or commit.version == 0:
+            return
+        filesystem, root = arrow_filesystem(self.history_path)
+        records = [_commit_to_json(c) for c in log] + [_commit_to_json(commit)]
+        with filesystem.open_output_stream(f"{root}/{commit.version:020d}{_SUMMARY}") as out:
+            out.write(json.dumps(records).encode("utf-8"))
+
 
 def _commit_to_json(c: Commit) -> dict:
     return {

@@ -1,6 +1,7 @@
 """Versions, history, time travel and row changes on a small people table."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -208,6 +209,9 @@ def test_versions_rebuild_from_added_and_removed_files(spark, scratch, monkeypat
         expected.append(set(range(low)))
     table.restore(2)
     expected.append(expected[2])
+    assert sorted(n for n in os.listdir(f"{scratch}/deltas/_history") if "summary" in n) == [
+        "00000000000000000003.summary.json", "00000000000000000006.summary.json"
+    ]
     fresh = VersionedTable(spark, table.path)
     assert [c.full for c in fresh.log()] == [True, False, False, True, False, False, True]
     for v, ids in enumerate(expected):
