@@ -163,7 +163,7 @@ class VersionedTable:
 
     # ----------------------------------------------------------------- history
     def log(self) -> list[Commit]:
-        """All commits, oldest first (one small file each)."""
+        """All commits, oldest first: the latest summary file and the commit files after it."""
         filesystem, root = arrow_filesystem(self.history_path)
         infos = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
         every = sorted(i.base_name for i in infos if i.base_name.endswith(".json"))
