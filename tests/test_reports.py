@@ -86,3 +86,23 @@ def test_latest_record_is_an_aggregation_not_a_window(spark, small_dir):
 def test_patient_estimates_shuffle_no_values(spark, small_dir):
     plan = _plan(exam_jobs.exam_layer_patients_estimate(spark, small_dir))
     assert "approx_count_distinct" in plan and "hashpartitioning" not in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    from layerline.plans import feed_jobs, registry_jobs
+    from layerline.plans.sql import load
+
+    from .rows import duck, same_rows
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        ok, msg = same_rows(feed_jobs.feed_late_arrivals(spark, small_dir), duck(small_dir, load("feed_late_arrivals")))
+        assert ok, msg
+        first = registry_jobs.registry_history(spark, small_dir).orderBy("version").first()
+        assert first.version == 0
+        assert spark.range(1).selectExpr("unix_micros(timestamp'2025-03-01 05:00:00')").first()[0] == (
+            spark.createDataFrame([first]).selectExpr("unix_micros(timestamp)").first()[0]
+        )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
