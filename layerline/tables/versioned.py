@@ -218,6 +218,19 @@ class VersionedTable:
             .orderBy(F.desc("version"))
         )
 
+    def details(self) -> DataFrame:
+        """One row describing the latest version: path, data folder, version, commit time,
+        partition columns, number of data files, schema."""
+        c = self.commit_at()
+        row = (self.path, self.data_path, c.version, c.ts_micros, list(c.partition_by), len(c.files),
+               c.schema.simpleString())
+        schema = ("path string, data_path string, version bigint, ts_micros bigint, "
+                  "partition_by array<string>, n_files bigint, schema string")
+        return self.spark.createDataFrame([row], schema).select(
+            "path", "data_path", "version", F.timestamp_micros("ts_micros").alias("timestamp"),
+            "partition_by", "n_files", "schema",
+        )
+
     def commit_at(
         self, version: int | None = None, as_of: dt.datetime | str | int | None = None
     ) -> Commit:

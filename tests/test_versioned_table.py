@@ -218,3 +218,11 @@ def test_versions_rebuild_from_added_and_removed_files(spark, scratch, monkeypat
         assert {r.id for r in fresh.read(version=v).collect()} == ids
     counts = {r.version: r.n_rows for r in fresh.version_row_counts().collect()}
     assert counts == {v: len(ids) for v, ids in enumerate(expected)}
+
+
+def test_details_of_the_latest_version(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/detail")
+    table.write(spark.range(0, 10, numPartitions=2).selectExpr("id", "id % 2 AS p"), partition_by=["p"])
+    d = table.details().first()
+    assert (d.version, d.partition_by, d.schema) == (0, ["p"], "struct<id:bigint,p:bigint>")
+    assert d.n_files == len(table.log()[0].files) >= 2 and d.data_path.endswith("/data")
