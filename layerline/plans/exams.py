@@ -38,6 +38,27 @@ EXAM_SCHEMA = T.StructType(
     ]
 )
 
+# Exporter's CSV headers of the exam columns, in the exporter's order (the row index has a
+# blank header).
+EXPORT_HEADERS = {
+    "": "indice",
+    "ID PACIENTE": "id_paciente",
+    "DATA": "data_exame",
+    "Nº REPETIÇÃO": "num_repeticao",
+    "HORA INJEÇÃO (Repouso)": "hora_injecao_repouso",
+    "ATIVIDADE (mCi) Esforço": "atividade_mci_esforco",
+    "Nº EXAME": "num_exame",
+    "UNIDADE": "unidade",
+    "SEXO": "sexo",
+    "IDADE": "idade",
+    "PESO (kg)": "peso_kg",
+    "GLICEMIA mg/dL": "glicemia_mg_dl",
+    "TIPO ESFORÇO": "tipo_esforco",
+    "HORA INJEÇÃO (Esforço)": "hora_injecao_esforco",
+    "ATIVIDADE (mCi) Repouso": "atividade_mci_repouso",
+    "LAUDO": "laudo",
+}
+
 INDEX = "indice"
 PATIENT = "id_paciente"
 REPEATS = "num_repeticao"
@@ -54,6 +75,23 @@ GOLD_PARTITIONS = [YEAR, MONTH]
 REJECT_REASONS = ["repeat_count", "missing_patient", "missing_rest_time", "missing_activity"]
 
 
+def from_export_headers(raw: DataFrame) -> DataFrame:
+    """An export read with the exporter's own headers (all values as text) in the exam
+    schema: headers mapped to column names (Spark names a blank header ``_c0``), values
+    read as the column's type, with NULL for text that does not fit it."""
+    by_header = {**EXPORT_HEADERS, "_c0": INDEX}
+    present = {by_header[c]: c for c in raw.columns if c in by_header}
+    missing = [f.name for f in EXAM_SCHEMA.fields if f.name not in present]
+    if missing:
+        raise ValueError(f"export lacks the columns {missing}")
+    return raw.select(
+        *[
+            F.col(f"`{present[f.name]}`").try_cast(f.dataType).alias(f.name)
+            for f in EXAM_SCHEMA.fields
+        ]
+    )
+
+
 def silver_rule() -> Column:
     """TRUE for bronze rows that silver keeps (never NULL)."""
     activity = F.col(ACTIVITY)

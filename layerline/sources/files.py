@@ -47,6 +47,13 @@ def read_csv(
     return reader.csv(paths)
 
 
+def read_csv_text(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+    """CSV files with a header row, every column read as text under its header's name
+    (one pass, no inference); a blank header becomes ``_c0``."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(paths)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV files in the same dialect :func:`read_csv` reads."""
     df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)

@@ -150,3 +150,19 @@ def test_staging_nothing_leaves_nothing(spark, scratch):
     with staged_files(spark.createDataFrame([], "url string"), f"{scratch}/staging") as (folder, copied):
         assert copied == 0
     assert not os.path.exists(folder)
+
+
+def test_export_with_the_exporters_headers(spark, scratch):
+    from layerline.plans.exams import EXPORT_HEADERS, from_export_headers
+    from layerline.sources.files import read_csv_text
+
+    export = small_export(spark)
+    raw = export.select(*[F.col(c).cast("string").alias(h) for h, c in EXPORT_HEADERS.items()])
+    # A made-up bad value in a numeric column reads as NULL instead of failing.
+    raw = raw.withColumn("IDADE", F.when(F.col("") == "1", F.lit("sessenta")).otherwise(F.col("IDADE")))
+    write_csv(raw.coalesce(1), f"{scratch}/raw")
+    table = from_export_headers(read_csv_text(spark, f"{scratch}/raw"))
+    assert table.schema == exams.EXAM_SCHEMA
+    a, b = table.drop("idade"), export.drop("idade")
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert table.where("indice = 1").first().idade is None
