@@ -1,8 +1,9 @@
 """Command line: ``python -m layerline`` (or ``spark-submit -m``-style launchers).
 
-    python -m layerline run --export DIR --rules FILE --root DIR
+    python -m layerline run --export DIR --rules FILE --root DIR [--exporter-headers]
         CSV export -> bronze -> silver -> gold under ROOT, each layer validated against
-        the rules table; prints the quality report and the per-step report.
+        the rules table; prints the quality report and the per-step report. With
+        --exporter-headers the CSV carries the exporter's own column headers.
 
     python -m layerline job NAME DATA_DIR [--output DIR]
         Runs one job of the library over a folder of input tables and prints its result
@@ -45,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--export", required=True)
     run.add_argument("--rules", required=True)
     run.add_argument("--root", required=True)
+    run.add_argument("--exporter-headers", action="store_true",
+                     help="the CSV files carry the exporter's own headers")
     job = sub.add_parser("job", help="one job over a folder of input tables")
     job.add_argument("name", choices=sorted(_jobs()))
     job.add_argument("data_dir")
@@ -56,12 +59,16 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     if args.command == "run":
         from layerline.plans import pipeline
-        from layerline.plans.exams import EXAM_SCHEMA
-        from layerline.sources.files import read_csv
+        from layerline.plans.exams import EXAM_SCHEMA, from_export_headers
+        from layerline.sources.files import read_csv, read_csv_text
 
+        if args.exporter_headers:
+            source = from_export_headers(read_csv_text(spark, args.export))
+        else:
+            source = read_csv(spark, args.export, EXAM_SCHEMA)
         tables = pipeline.LayerTables.under(spark, args.root)
         rules = pipeline.rules_by_layer(spark.read.parquet(args.rules))
-        result = pipeline.run_layers(spark, read_csv(spark, args.export, EXAM_SCHEMA), tables, rules)
+        result = pipeline.run_layers(spark, source, tables, rules)
         result.quality.show(truncate=False)
         pipeline.run_report(spark, result.steps).show(truncate=False)
         for layer, checks in result.validations.items():
