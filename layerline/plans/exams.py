@@ -130,6 +130,7 @@ def to_silver(bronze: DataFrame) -> DataFrame:
 
 
 def gold_columns() -> dict[str, Column]:
+    """``ANO`` and ``MES`` of the exam date (NULL when it is not a real ISO date)."""
     date = iso_date(EXAM_DATE)
     return {YEAR: year_of(date), MONTH: month_of(date)}
 
