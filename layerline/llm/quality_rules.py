@@ -79,6 +79,9 @@ def _twins(values: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _lines(data: np.ndarray, bounds: np.ndarray, word_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lines with a word, and those of them that equal an earlier line, per text."""
+    size = len(bounds) - 1
+    if not len(data):
+        return np.zeros(size, np.int64), np.zeros(size, np.int64)
     breaks = np.flatnonzero(data == ord("\n"))
     starts = np.unique(np.concatenate([bounds[:-1], breaks + 1]))
     starts = starts[starts < len(data)]
@@ -88,7 +91,6 @@ def _lines(data: np.ndarray, bounds: np.ndarray, word_starts: np.ndarray) -> tup
     starts, ends = starts[filled], ends[filled]
     text = np.searchsorted(bounds, starts, "right") - 1
     order, same = _twins(span_hashes(data, starts, ends), text)
-    size = len(bounds) - 1
     return np.bincount(text, minlength=size), np.bincount(text[order[same]], minlength=size)
 
 

@@ -94,7 +94,7 @@ def set_members(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.concat_arrays(numbers), lists], ["number", "members"])
 
 
-def _buckets(sets: DataFrame) -> DataFrame:
+def _buckets(spark: SparkSession, sets: DataFrame) -> DataFrame:
     """Members of all buckets of two or more: number, repetition, bucket and its size."""
     steps = LAST_STEP - FIRST_STEP + 1
     rows = sets.select("number", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(REPETITIONS - 1)), lambda r: F.slice("paths", r * steps + 1, steps))).alias("repetition", "steps"))
@@ -179,7 +179,7 @@ def similar_sets(spark: SparkSession, docs: DataFrame, similarity: float = SIMIL
     """The set number of every document, and (number, root, n_links) of the sets with links."""
     numbered = stored(spark, docs.select("doc_id", set_paths("text").alias("set")).select("doc_id", "set.*"), "set-paths")
     sets = numbered.where("number IS NOT NULL").groupBy("number").agg(F.min("doc_id").alias("doc_id"), F.first("paths").alias("paths"))
-    buckets = stored(spark, _without_repeats(stored(spark, _buckets(sets), "buckets")), "buckets")
+    buckets = stored(spark, _without_repeats(stored(spark, _buckets(spark, sets), "buckets")), "buckets")
 
     places = buckets.groupBy("number").agg(F.map_from_entries(F.collect_list(F.struct("repetition", "bucket"))).alias("in"))
     places = places.select("number", F.transform(F.sequence(F.lit(0), F.lit(REPETITIONS - 1)), lambda r: F.coalesce(F.col("in")[r], F.lit(0))).alias("places"))
