@@ -18,12 +18,18 @@ from layerline.llm.words import stored
 MIX_SEED = 17
 
 
+def whole_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """Some columns, and the whole row as one more, so that columns added to them can't clash
+    with any that the documents have."""
+    return docs.select(F.struct("*").alias("_row"), *columns)
+
+
 def reject_poor_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules fitted to the labels."""
-    measured = quality_rules.measure(docs)
+    measured = quality_rules.measure(whole_rows(docs, "doc_id", "lang", "text"))
     narrow = stored(spark, measured.select("doc_id", "lang", "quality"), "text-quality")
     cutoffs = stored(spark, quality_rules.fit_cutoffs(narrow, spark.read.parquet(f"{data_dir}/labels.parquet")), "quality-cutoffs")
-    return quality_rules.judge(measured, cutoffs).where("kept").select(*docs.columns)
+    return quality_rules.judge(measured, cutoffs).where("kept").select("_row.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,8 +48,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated, once or not at all, as their source's target asks."""
     _, plan = mixing.mix_plan(spark, docs, seed=MIX_SEED)
-    taken = mixing.with_repeats(docs, plan, MIX_SEED).where("repeats > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("repeats")))).select(*docs.columns)
+    taken = mixing.with_repeats(whole_rows(docs, "doc_id", "source"), plan, MIX_SEED).where("repeats > 0")
+    return taken.select("_row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("repeats")))).select("_row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
