@@ -14,13 +14,3 @@ def condition(text: str | Column) -> Column:
 def is_true(text: str | Column) -> Column:
     """TRUE only where the condition is TRUE; FALSE for FALSE and for NULL (unknown)."""
     return F.coalesce(condition(text), F.lit(False))
-
-
-def truth_counts(text: str | Column, prefix: str) -> list[Column]:
-    """Counts of rows where a condition is TRUE, FALSE and NULL, as three aggregates."""
-    cond = condition(text)
-    return [
-        F.count_if(cond).alias(f"{prefix}_true"),
-        F.count_if(~cond).alias(f"{prefix}_false"),
-        F.count_if(cond.isNull()).alias(f"{prefix}_null"),
-    ]

@@ -20,11 +20,6 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    """One row, ``n_rows``: all rows, repeats and all-NULL rows included."""
-    return df.agg(F.count(F.lit(1)).alias("n_rows"))
-
-
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named table: ``table_name``, ``n_rows``."""
     parts = [
@@ -59,7 +54,7 @@ def approx_distinct(column: Column, rsd: float = 0.01) -> Column:
     """
     return (
         F.approx_count_distinct(column, rsd).cast("double")
-        + F.max(F.when(column.isNull(), 1).otherwise(0)).cast("double")
+        + F.coalesce(F.max(F.when(column.isNull(), 1).otherwise(0)), F.lit(0)).cast("double")
     )
 
 

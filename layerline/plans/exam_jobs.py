@@ -7,14 +7,14 @@ session's shared root (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerline.functions.dates import date_with_format, iso_date, month_of, year_of
 from layerline.operators import quality, transforms
 from layerline.plans import exams, pipeline
 from layerline.session import fresh_folder
-from layerline.sources.files import read_parquet
+from layerline.sources.files import files_state, read_parquet
 from layerline.tables import VersionedTable
 
 
@@ -127,7 +127,7 @@ def exam_layer_patients_estimate(spark: SparkSession, data_dir: str, rsd: float
         quality.approx_distinct(patient, rsd).alias("bronze"),
         (
             F.approx_count_distinct(F.when(kept, patient), rsd).cast("double")
-            + F.max(F.when(kept & patient.isNull(), 1).otherwise(0)).cast("double")
+            + F.coalesce(F.max(F.when(kept & patient.isNull(), 1).otherwise(0)), F.lit(0)).cast("double")
         ).alias("silver"),
     )
     rows = F.array(
@@ -244,10 +244,10 @@ def published_gold(spark: SparkSession, data_dir: str) -> VersionedTable:
     """Gold published straight from the export (the silver filter and the gold columns
     run in the same pass as the write, with no intermediate tables).
 
-    Published once per session and input folder; jobs that change gold work on their
-    own shallow clone of it.
+    Published once per session and state of the export's files; jobs that change gold
+    work on their own shallow clone of it.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, files_state(spark, f"{data_dir.rstrip('/')}/exam_raw.parquet"))
     path = _PUBLISHED_GOLD.get(key)
     if path is None:
         gold = VersionedTable(spark, fresh_folder(spark, "published") + "/gold/exams")
@@ -285,20 +285,45 @@ def gold_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.groupBy(exams.YEAR, exams.MONTH).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def gold_site_month_summary(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+def gold_site_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and exam month of gold: exams, distinct patients and the median stress
     activity.
 
-    The aggregate a gold layer publishes for reporting. Distinct patients are exact
-    (NULL ids are not counted); the median is ``percentile_approx`` with bounded memory
-    per group, exact when a group holds fewer values than ``accuracy``. Every measure is
-    combined map-side, so a site holding most exams does not overload one task.
+    The aggregate a gold layer publishes for reporting. Distinct patients and the median
+    are exact (of an even number of values, the mean of the middle two). Exams are first
+    counted per patient and per activity value, map-side, so a site holding most exams
+    does not overload one task and the median works on one entry per value.
     """
+    group = ["unidade", exams.YEAR, exams.MONTH]
     gold = exams.to_gold(exams.to_silver(exam_export(spark, data_dir)))
-    return gold.groupBy("unidade", exams.YEAR, exams.MONTH).agg(
-        F.count(F.lit(1)).alias("n_exams"),
-        F.count_distinct(exams.PATIENT).alias("n_patients"),
-        F.percentile_approx(exams.ACTIVITY, 0.5, accuracy).alias("median_stress_activity"),
+    patients = gold.groupBy(*group, exams.PATIENT).agg(F.count(F.lit(1)).alias("n"))
+    counts = patients.groupBy(*group).agg(F.sum("n").alias("n_exams"), F.count(exams.PATIENT).alias("n_patients"))
+    values = gold.groupBy(*group, exams.ACTIVITY).agg(F.count(F.lit(1)).alias("n"))
+    medians = values.groupBy(*[F.col(c).alias(f"_{c}") for c in group]).agg(
+        F.percentile(exams.ACTIVITY, 0.5, F.col("n")).alias("median_stress_activity")
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group]
+    return counts.join(medians, same).select(*group, "n_exams", "n_patients", "median_stress_activity")
+
+
+def patient_peak_activity(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
+    """Per patient the most activity injected within any ``days`` days, the exposure review.
+
+    Repeated rows count once and values typed in MBq are converted. Exams are summed per
+    patient and day before the moving sum, so a patient with very many exams takes no more
+    than one row per day into it. Of several days with the same peak, the first is given.
+    """
+    export = exam_export(spark, data_dir)
+    columns = [c for c in export.columns if c != "indice"]
+    day = iso_date(exams.EXAM_DATE)
+    stress, rest = F.col(exams.ACTIVITY), F.col("atividade_mci_repouso")
+    activity = F.when(stress > 100, stress / 37).otherwise(stress) + F.coalesce(F.nanvl(rest, F.lit(0.0)), F.lit(0.0))
+    kept = export.where(exams.silver_rule() & day.isNotNull())
+    once = kept.groupBy(quality.row_digest(columns).alias("row"), exams.PATIENT, day.alias("day")).agg(F.first(activity).alias("activity"))
+    daily = once.groupBy(exams.PATIENT, "day").agg(F.sum("activity").alias("activity"), F.count(F.lit(1)).alias("n"))
+    span = Window.partitionBy(exams.PATIENT).orderBy(F.unix_date("day")).rangeBetween(1 - days, Window.currentRow)
+    return daily.withColumn("total", F.sum("activity").over(span)).groupBy(exams.PATIENT).agg(
+        F.sum("n").alias("n_exams"), F.max("total").alias("peak_activity_mci"), F.max_by("day", F.struct(F.round("total", 6), -F.unix_date("day"))).alias("peak_end")
     )
 
 

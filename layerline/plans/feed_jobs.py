@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerline.functions.dates import iso_date, month_of, utc_month_start, year_of
@@ -30,6 +30,48 @@ def feed_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.latest_per_key(feeds.well_formed(exam_feed(spark, data_dir)), exams.ACCESSION)
 
 
+def feed_export_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields in which the latest message of an accession and its export rows differ.
+
+    One row per accession, field and distinct export value; an accession that the export
+    lacks gives one row for the field ``num_exame``. Accessions compare upper-cased without
+    outer spaces, texts exactly, NULL equals NULL and NaN counts as NULL.
+    """
+    def accession(column: str) -> Column:
+        return F.upper(F.trim(F.col(column)))
+
+    feed = feeds.read_feed_table(spark, f"{data_dir.rstrip('/')}/export_feed.parquet")
+    records = feeds.well_formed(feed).withColumn(exams.ACCESSION, accession(exams.ACCESSION))
+    latest = feeds.latest_per_key(records, exams.ACCESSION)
+    export = exams_with_accession(spark, data_dir, accession)
+
+    def field(column: str, kind: str) -> Column:
+        text = kind == "string"
+        values = []
+        for side in ("m", "e"):
+            value = F.col(f"{side}.{column}")
+            number = F.nanvl(value.cast("double"), F.lit(None).cast("double")) if not text else F.lit(None).cast("double")
+            values.append((value if text else F.lit(None).cast("string"), number))
+        (feed_text, feed_number), (export_text, export_number) = values
+        return F.struct(
+            F.lit(column).alias("field"), feed_text.alias("feed_text"), export_text.alias("export_text"),
+            feed_number.alias("feed_number"), export_number.alias("export_number"),
+        )
+
+    compared = [field(column, kind) for _, column, kind in feeds.FEED_FIELDS if column != exams.ACCESSION]
+    joined = latest.alias("m").join(export.alias("e"), F.col(f"m.{exams.ACCESSION}") == F.col("e._accession"), "left")
+    missing = F.array(field(exams.ACCESSION, "string").withField("feed_text", F.lit(None).cast("string")))
+    fields = F.when(F.col("e._accession").isNull(), missing).otherwise(F.array(*compared))
+    rows = joined.select(F.col(f"m.{exams.ACCESSION}").alias(exams.ACCESSION), F.inline(fields))
+    same = F.col("feed_text").eqNullSafe(F.col("export_text")) & F.col("feed_number").eqNullSafe(F.col("export_number"))
+    return rows.where(~same | (F.col("field") == exams.ACCESSION)).distinct()
+
+
+def exams_with_accession(spark: SparkSession, data_dir: str, accession) -> DataFrame:
+    export = spark.read.parquet(f"{data_dir.rstrip('/')}/exam_raw.parquet")
+    return export.withColumn("_accession", accession(exams.ACCESSION)).where("_accession IS NOT NULL")
+
+
 def feed_silver_records(records: DataFrame) -> DataFrame:
     """The latest message per accession among those passing the silver rule."""
     return feeds.latest_per_key(records.where(feeds.silver_rule()), exams.ACCESSION)

@@ -7,13 +7,13 @@ shared root.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerline.operators import changes
 from layerline.plans import registry
 from layerline.session import fresh_folder
-from layerline.sources.files import read_parquet
+from layerline.sources.files import files_state, read_parquet
 from layerline.tables import VersionedTable
 
 _HISTORIES: dict[tuple[str, str], str] = {}
@@ -32,9 +32,10 @@ def _fresh_registry(spark: SparkSession, data_dir: str, name: str) -> VersionedT
 def registry_history_table(spark: SparkSession, data_dir: str) -> VersionedTable:
     """The registry with the whole commit script replayed.
 
-    Built once per session and input folder; the read-only jobs below share it.
+    Built once per session and state of the input files; the read-only jobs below share it.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    inputs = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in ("patient_roster", "roster_ops", "roster_changes")]
+    key = (spark.sparkContext.applicationId, files_state(spark, *inputs))
     path = _HISTORIES.get(key)
     if path is None:
         table = registry.build_history(
@@ -48,6 +49,25 @@ def registry_history_table(spark: SparkSession, data_dir: str) -> VersionedTable
     return VersionedTable(spark, path)
 
 
+def patient_name_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which name each patient had from when to when, from the registry and its changes.
+
+    Of several names given at one instant the one of the latest batch holds, then the
+    greatest; the registry's own yields to any change. The same name again begins no period.
+    """
+    roster = _table(spark, data_dir, "patient_roster").select(
+        "id", F.col("updated_at").alias("at"), F.struct(F.lit(0).alias("change"), F.lit(None).cast("int").alias("batch_id"), "name").alias("given")
+    )
+    sent = _table(spark, data_dir, "roster_changes").where("id IS NOT NULL").select(
+        "id", F.col("sent_at").alias("at"), F.struct(F.lit(1).alias("change"), F.col("batch_id").cast("int").alias("batch_id"), "name").alias("given")
+    )
+    names = roster.union(sent).groupBy("id", "at").agg(F.max("given").alias("given")).select("id", "at", "given.name")
+    by_time = Window.partitionBy("id").orderBy("at")
+    begins = (F.row_number().over(by_time) == 1) | ~F.col("name").eqNullSafe(F.lag("name").over(by_time))
+    periods = names.withColumn("begins", begins).where("begins")
+    return periods.select("id", "name", F.col("at").alias("valid_from"), F.lead("at").over(by_time).alias("valid_to"))
+
+
 def registry_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upper-case lower-case 'f' sex codes, keeping the old code in the site column.
 

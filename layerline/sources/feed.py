@@ -80,7 +80,11 @@ def json_object(value: Column) -> Column:
     text = value.cast("string")
     shaped = F.is_valid_utf8(text) & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
     parsed = F.try_parse_json(text)
-    return F.when(shaped & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+    # The parser stops after the first value; within a list and within an object, anything
+    # that follows it is an error, or a second value.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_parse_json(F.concat(F.lit('{"m":'), text, F.lit("}"))).isNotNull() & listed.isNotNull()
+    return F.when(shaped & alone & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
 
 
 def _checked_fields(v: Column) -> Column:
@@ -89,7 +93,7 @@ def _checked_fields(v: Column) -> Column:
         ok = ok & _kind_ok(F.schema_of_variant(F.variant_get(v, _path(header), "variant")), kind)
     ok = F.coalesce(ok, F.lit(False))
     values = [
-        F.when(ok, F.try_variant_get(v, _path(header), _SPARK_TYPE[kind]).cast(_COLUMN_TYPE[column])).alias(column)
+        F.when(ok, F.try_variant_get(v, _path(header), _SPARK_TYPE[kind]).try_cast(_COLUMN_TYPE[column])).alias(column)
         for header, column, kind in FEED_FIELDS
     ]
     return F.struct(ok.alias("well_formed"), *values)
@@ -104,24 +108,12 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     generator over the parsed column: a filter on them cannot be pushed below it, so
     the optimizer never copies the parse into every field check of the filter.
     """
-    with_json = _spread(feed).withColumn("__json", json_object(F.col("value")))
+    with_json = feed.withColumn("__json", json_object(F.col("value")))
     return with_json.select(
         *[F.col(f"`{c}`") for c in feed.columns], F.inline(F.array(_checked_fields(F.col("__json"))))
     )
 
 
-def _spread(feed: DataFrame) -> DataFrame:
-    """Spread a log read as fewer partitions than task slots (for example one large
-    file) over all slots before parsing; a log already read in many partitions, as
-    from many files or log partitions, is left alone and not shuffled."""
-    if feed.isStreaming:
-        return feed
-    slots = feed.sparkSession.sparkContext.defaultParallelism
-    if feed.rdd.getNumPartitions() < slots:
-        return feed.repartition(slots)
-    return feed
-
-
 def well_formed(feed: DataFrame) -> DataFrame:
     """Position and fields of every well-formed message (redeliveries included)."""
     return (

@@ -65,15 +65,25 @@ def read_parquet(spark: SparkSession, path: str | Iterable[str]) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
+def files_state(spark: SparkSession, *paths: str) -> tuple:
+    """A short value that changes when the files under the paths do: how many there are, and
+    a sum over their names, sizes and times. File contents are not read."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return tuple(listed.agg(F.count(F.lit(1)), digest).first())
+
+
 def _copier(staging: str):
     """The per-partition copy function. It is self-contained (imports inside, no module
     globals) so that executors can run it without this package installed."""
 
     def copy(batches):
+        import hashlib
         import os
         import shutil
         import urllib.parse
         import urllib.request
+        import uuid
 
         import pandas as pd
         from pyarrow import fs
@@ -89,9 +99,12 @@ def _copier(staging: str):
             staged = []
             for position, url in zip(batch["position"], batch["url"]):
                 name = os.path.basename(urllib.parse.urlparse(url).path) or "download"
-                name = f"{int(position):012d}-{name}"
-                with urllib.request.urlopen(url) as src, filesystem.open_output_stream(f"{root}/{name}") as dst:
+                # Named by URL, so that a task run again replaces its copy and adds none.
+                name = f"{hashlib.sha256(url.encode()).hexdigest()[:24]}-{name}"
+                part = f"{root}/_{uuid.uuid4().hex}"
+                with urllib.request.urlopen(url) as src, filesystem.open_output_stream(part) as dst:
                     shutil.copyfileobj(src, dst, length=1 << 20)
+                filesystem.move(part, f"{root}/{name}")
                 staged.append(f"{base}/{name}")
             yield pd.DataFrame({"position": batch["position"], "url": batch["url"], "staged": staged})
 

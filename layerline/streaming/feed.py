@@ -254,8 +254,10 @@ def layer_counts_report(spark: SparkSession, counts: VersionedTable, layers=("br
 # --------------------------------------------------------------------- jobs
 
 
-def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed_stream(spark, data_dir.rstrip("/"), file_glob="exam_feed*.parquet")
+def _feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """The feed, be it one file or a folder of them. A stream can't be given a single file
+    by its plain name, but by a pattern that only this name fits."""
+    return read_feed_stream(spark, f"{data_dir.rstrip('/')}/exam_feed.parque[t]", max_files_per_trigger=max_files_per_trigger)
 
 
 def feed_stream_records(spark: SparkSession, data_dir: str) -> DataFrame:

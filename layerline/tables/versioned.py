@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from layerline.functions.sqltext import is_true
+from layerline.functions.sqltext import condition
 from layerline.operators import changes
 from layerline.session import arrow_filesystem
 
@@ -577,7 +577,7 @@ class VersionedTable:
         last = self._latest(log)
         if not last.files:
             return None
-        touched = self._files_of(self._scan(last).where(is_true(where)).select("_metadata.file_path"))
+        touched = self._files_of(self._scan(last).where(condition(where)).select("_metadata.file_path"))
         if not touched:
             return None
         files, rows = self._write_snapshot(rewrite(self.read_commit(last, touched)), list(last.partition_by))
@@ -601,11 +601,12 @@ class VersionedTable:
         snapshot = uuid.uuid4().hex
         target = f"{self.data_path}/{SNAPSHOT}={snapshot}"
         observation = Observation(f"rows_{snapshot}")
-        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         if partition_by:
             # Cluster rows by partition value so each task writes few directories;
             # adaptive execution splits a partition value holding many rows.
-            observed = observed.hint("rebalance", *partition_by)
+            df = df.hint("rebalance", *partition_by)
+        # Counted after that shuffle, whose stage may run again and count rows twice.
+        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         writer = observed.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -41,6 +41,10 @@ CASES = [
     ("html page", b"<html><body>502 Bad Gateway</body></html>", False),
     ("array", b"[1, 2]", False),
     ("trailing text", message(11) + b" x", False),
+    ("two objects", message(12) + message(13), False),
+    ("text and a brace after the object", message(14) + b" x }", False),
+    ("two objects with a comma", message(15) + b", " + message(16), False),
+    ("count beyond an integer", message(17, **{"Nº REPETIÇÃO": 3_000_000_000}), True),
     ("invalid utf-8", b'{"N\xba EXAME": "AC1"}', False),
 ]
 

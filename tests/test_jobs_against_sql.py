@@ -32,6 +32,8 @@ JOBS = [
     (exam_jobs.gold_site_month_summary, "exam_gold_site_month_summary"),
     (exam_jobs.silver_unregistered_patients, "exam_unregistered_patients"),
     (exam_jobs.silver_patient_summary, "exam_patient_summary"),
+    (exam_jobs.patient_peak_activity, "exam_patient_peak_activity"),
+    (registry_jobs.patient_name_periods, "registry_name_periods"),
     (exam_jobs.gold_one_month, "exam_gold_one_month"),
     (exam_jobs.gold_drop_month, "exam_gold_without_month"),
     (exam_jobs.gold_fix_activity_units, "exam_gold_activity_fixed"),
