@@ -33,9 +33,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 #: Splits a text into the pieces that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 250_000
+MAX_STATES = 180_000
 #: Runs, and pieces of them, whose ids are remembered, and their greatest length.
-MAX_KNOWN = 200_000
+MAX_KNOWN = 150_000
 LONGEST_KNOWN = 64
 DECODED_TOKENS = 1 << 16
 NEVER = 1 << 62
@@ -59,7 +59,8 @@ class BytePairTransducer:
     def __init__(self, ranks: dict[bytes, int], max_states: int = MAX_STATES):
         self.ranks = ranks
         self.max_states = max_states
-        self.beginnings = {token[:k] for token in ranks for k in range(1, len(token))}
+        beginnings = {token[:k] for token in ranks for k in range(1, len(token))}
+        self.beginnings = {beginning: beginning for beginning in beginnings}  # so that states share them
         self.left_edges: dict[bytes, list] = {}
         self.right_edges: dict[bytes, list] = {}
         self._restart()
@@ -124,8 +125,9 @@ class BytePairTransducer:
             if ended is None and token in ranks and self.may_follow(last, token):
                 ended = (*waiting, ranks[token])
                 ways.append((token, b"", ended))
-            if token in beginnings:
-                ways.append((last, token, waiting))
+            begun = beginnings.get(token)
+            if begun is not None:
+                ways.append((last, begun, waiting))
         if ended is None:
             raise ValueError(f"no token of the vocabulary ends in byte {byte} here")
         sure = len(ended)
