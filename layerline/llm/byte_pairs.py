@@ -22,6 +22,7 @@ import re
 import uuid
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 #: Splits a text into the pieces that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 180_000
+MAX_STATES = 150_000
 #: Runs, and pieces of them, whose ids are remembered, and their greatest length.
 MAX_KNOWN = 150_000
 LONGEST_KNOWN = 64
@@ -45,6 +46,8 @@ _BYTES = [bytes([k]) for k in range(256)]
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: No piece spans two of these runs, so that whole runs can be remembered.
 _RUNS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+#: The split pattern for a run of ASCII characters other than white space.
+_PLAIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ A-Za-z0-9]+")
 
 
 def read_ranks(lines: Iterable[str]) -> dict[bytes, int]:
@@ -165,14 +168,19 @@ class BytePairTransducer:
 class BytePairCodec:
     """Text to token ids and back for one vocabulary."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.known = _KnownRuns(BytePairTransducer(ranks), pattern)
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
         tokens = [b""] * (max(ranks.values(), default=0) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
         self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.token_bounds = np.cumsum([0, *map(len, tokens)])
 
+    @cached_property
+    def known(self) -> _KnownRuns:
+        """Built for the first text to encode; a worker that only decodes does without."""
+        return _KnownRuns(BytePairTransducer(self.ranks))
+
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.known.__getitem__, _RUNS.findall(text))), np.int32)
 
@@ -192,15 +200,15 @@ class BytePairCodec:
 class _KnownRuns(dict):
     """Token ids (as bytes) of the runs met so far; begun anew when it grows too large."""
 
-    def __init__(self, transducer: BytePairTransducer, pattern: str):
+    def __init__(self, transducer: BytePairTransducer):
         super().__init__()
         self.transducer = transducer
-        self.pieces = regex.compile(pattern)
+        self.pieces = regex.compile(SPLIT_PATTERN)
         self.known_pieces: dict[str, list[int]] = {}
 
     def __missing__(self, run: str) -> bytes:
         ids, known = [], self.known_pieces
-        for piece in self.pieces.findall(run):
+        for piece in (_PLAIN_PIECES if run.isascii() and not run.isspace() else self.pieces).findall(run):
             part = known.get(piece)
             if part is None:
                 part = self.transducer.encode(piece.encode())
@@ -225,10 +233,9 @@ class Vocabulary:
 
     _built: dict[str, BytePairCodec] = {}
 
-    def __init__(self, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN):
+    def __init__(self, spark: SparkSession, path: str):
         with open(path, encoding="ascii") as lines:
             self.ranks = spark.sparkContext.broadcast(read_ranks(lines))
-        self.pattern = pattern
         self.key = uuid.uuid4().hex
 
     def codec(self) -> BytePairCodec:
@@ -236,7 +243,7 @@ class Vocabulary:
             # The codec's tables hold no cycles, and searching them for some takes long.
             gc.set_threshold(500_000, 100, 1000)
             self._built.clear()
-            self._built[self.key] = BytePairCodec(self.ranks.value, self.pattern)
+            self._built[self.key] = BytePairCodec(self.ranks.value)
         return self._built[self.key]
 
 
@@ -248,7 +255,9 @@ def token_ids(vocabulary: Vocabulary, text: Column) -> Column:
         codec = vocabulary.codec()
         ids = [codec.encode(text.as_py() or "") for text in texts]
         bounds = np.cumsum([0, *map(len, ids)])
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+        together = np.concatenate([np.zeros(0, np.int32), *ids])
+        del ids  # as large again
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(together))
 
     return encode(text)
 
