@@ -6,7 +6,7 @@ together gives them back. So after any prefix there are a few ways to go on, eac
 token and the part of the next token read so far; this set is the transducer's state. Bytes
 move it on, and tokens are put out as soon as every way left agrees on them, at most some
 token lengths behind the byte being read. States and moves are kept, so each is worked out
-once; when too many gather they are dropped and built anew.
+once; when the table is full, further states last for the piece being read only.
 
 Decoding joins the tokens' bytes and reads them as UTF-8 across token borders.
 """
@@ -34,9 +34,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 #: Splits a text into the pieces that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 150_000
+MAX_STATES = 60_000
 #: Runs, and pieces of them, whose ids are remembered, and their greatest length.
-MAX_KNOWN = 150_000
+MAX_KNOWN = 300_000
 LONGEST_KNOWN = 64
 DECODED_TOKENS = 1 << 16
 NEVER = 1 << 62
@@ -66,15 +66,12 @@ class BytePairTransducer:
         self.beginnings = {beginning: beginning for beginning in beginnings}  # so that states share them
         self.left_edges: dict[bytes, list] = {}
         self.right_edges: dict[bytes, list] = {}
-        self._restart()
-
-    def _restart(self) -> None:
+        self.follows: dict[tuple[bytes, bytes], bool] = {}
         # A way to go on: (last token, bytes read of the next one, tokens not yet put out).
         start = ((b"", b"", ()),)
         self.states: list[tuple] = [start]
         self.numbers: dict[tuple, int] = {start: 0}
         self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self.follows: dict[tuple[bytes, bytes], bool] = {}
 
     def parts_of(self, token: bytes) -> list[bytes]:
         """The two parts whose merge gives the token; a single byte has none."""
@@ -103,6 +100,10 @@ class BytePairTransducer:
         known = self.follows.get((last, token))
         if known is not None:
             return known
+        if len(self.follows) >= 2 * self.max_states:
+            self.follows.clear()
+            self.left_edges.clear()
+            self.right_edges.clear()
         for text, side, edges in ((last, -1, self.right_edges), (token, 0, self.left_edges)):
             if text not in edges:
                 edges[text] = self.edge(text, side)
@@ -120,46 +121,53 @@ class BytePairTransducer:
         self.follows[last, token] = known
         return known
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        letter, ways, ended = _BYTES[byte], [], None
+    def _step(self, ways: tuple, byte: int) -> tuple[tuple, tuple[int, ...]]:
+        """The ways to go on after one more byte, and the tokens they now agree on."""
+        letter, further, ended = _BYTES[byte], [], None
         beginnings, ranks = self.beginnings, self.ranks
-        for last, begun, waiting in self.states[state]:
+        for last, begun, waiting in ways:
             token = begun + letter
             if ended is None and token in ranks and self.may_follow(last, token):
                 ended = (*waiting, ranks[token])
-                ways.append((token, b"", ended))
+                further.append((token, b"", ended))
             begun = beginnings.get(token)
             if begun is not None:
-                ways.append((last, begun, waiting))
+                further.append((last, begun, waiting))
         if ended is None:
             raise ValueError(f"no token of the vocabulary ends in byte {byte} here")
         sure = len(ended)
-        for _, _, waiting in ways:
+        for _, _, waiting in further:
             while waiting[:sure] != ended[:sure]:
                 sure -= 1
         if sure:
-            ways = [(last, begun, waiting[sure:]) for last, begun, waiting in ways]
-        key = tuple(ways)
-        number = self.numbers.get(key)
-        if number is None:
-            number = self.numbers[key] = len(self.states)
-            self.states.append(key)
-        move = self.moves[state << 8 | byte] = (number, ended[:sure])
-        return move
+            further = [(last, begun, waiting[sure:]) for last, begun, waiting in further]
+        return tuple(further), ended[:sure]
+
+    def _number(self, ways: tuple) -> int:
+        """The state's number, or -1 for a new one when there is no room."""
+        number = self.numbers.get(ways, -1)
+        if number < 0 and len(self.states) < self.max_states:
+            number = self.numbers[ways] = len(self.states)
+            self.states.append(ways)
+        return number
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece; a piece that is itself a token is that token."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.states) > self.max_states:
-            self._restart()
-        state, ids, moves = 0, [], self.moves
+        ids, state, ways = [], 0, self.states[0]
         for byte in piece:
-            move = moves.get(state << 8 | byte) or self._move(state, byte)
-            state = move[0]
-            if move[1]:
-                ids += move[1]
-        for _, begun, waiting in self.states[state]:
+            move = self.moves.get(state << 8 | byte) if state >= 0 else None
+            if move is None:
+                ways, out = self._step(self.states[state] if state >= 0 else ways, byte)
+                before, state = state, self._number(ways)
+                if before >= 0 and state >= 0 and len(self.moves) < 3 * self.max_states:
+                    self.moves[before << 8 | byte] = (state, out)
+            else:
+                state, out = move
+            if out:
+                ids += out
+        for _, begun, waiting in self.states[state] if state >= 0 else ways:
             if not begun:
                 ids += waiting
         return ids
@@ -253,11 +261,11 @@ def token_ids(vocabulary: Vocabulary, text: Column) -> Column:
     @arrow_udf(ArrayType(IntegerType(), False))
     def encode(texts: pa.Array) -> pa.Array:
         codec = vocabulary.codec()
-        ids = [codec.encode(text.as_py() or "") for text in texts]
-        bounds = np.cumsum([0, *map(len, ids)])
-        together = np.concatenate([np.zeros(0, np.int32), *ids])
-        del ids  # as large again
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(together))
+        ids, bounds = array("i"), [0]
+        for text in texts:
+            ids.frombytes(codec.encode(text.as_py() or "").tobytes())
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
     return encode(text)
 
