@@ -176,8 +176,8 @@ class BytePairTransducer:
 class BytePairCodec:
     """Text to token ids and back for one vocabulary."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+    def __init__(self, ranks: dict[bytes, int], max_states: int = MAX_STATES, max_known: int = MAX_KNOWN):
+        self.ranks, self.max_states, self.max_known = ranks, max_states, max_known
         tokens = [b""] * (max(ranks.values(), default=0) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
@@ -187,7 +187,7 @@ class BytePairCodec:
     @cached_property
     def known(self) -> _KnownRuns:
         """Built for the first text to encode; a worker that only decodes does without."""
-        return _KnownRuns(BytePairTransducer(self.ranks))
+        return _KnownRuns(BytePairTransducer(self.ranks, self.max_states), self.max_known)
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.known.__getitem__, _RUNS.findall(text))), np.int32)
@@ -208,8 +208,9 @@ class BytePairCodec:
 class _KnownRuns(dict):
     """Token ids (as bytes) of the runs met so far; begun anew when it grows too large."""
 
-    def __init__(self, transducer: BytePairTransducer):
+    def __init__(self, transducer: BytePairTransducer, max_known: int):
         super().__init__()
+        self.max_known = max_known
         self.transducer = transducer
         self.pieces = regex.compile(SPLIT_PATTERN)
         self.known_pieces: dict[str, list[int]] = {}
@@ -221,13 +222,13 @@ class _KnownRuns(dict):
             if part is None:
                 part = self.transducer.encode(piece.encode())
                 if len(piece) <= LONGEST_KNOWN:
-                    if len(known) >= MAX_KNOWN:
+                    if len(known) >= self.max_known:
                         known.clear()
                     known[piece] = part
             ids += part
         out = array("i", ids).tobytes()
         if len(run) <= LONGEST_KNOWN:
-            if len(self) >= MAX_KNOWN:
+            if len(self) >= self.max_known:
                 self.clear()
             self[run] = out
         return out
@@ -236,14 +237,17 @@ class _KnownRuns(dict):
 class Vocabulary:
     """A vocabulary sent to every executor once; its codec is built once per Python worker.
 
-    ``path`` names a file of base64 tokens and ranks, as the driver sees it.
+    ``path`` names a file of base64 tokens and ranks, as the driver sees it. Smaller tables
+    (``max_states``, ``max_known``) save memory in every Python worker and cost time; the ids
+    are the same.
     """
 
     _built: dict[str, BytePairCodec] = {}
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_states: int = MAX_STATES, max_known: int = MAX_KNOWN):
         with open(path, encoding="ascii") as lines:
             self.ranks = spark.sparkContext.broadcast(read_ranks(lines))
+        self.sizes = (max_states, max_known)
         self.key = uuid.uuid4().hex
 
     def codec(self) -> BytePairCodec:
@@ -251,7 +255,7 @@ class Vocabulary:
             # The codec's tables hold no cycles, and searching them for some takes long.
             gc.set_threshold(500_000, 100, 1000)
             self._built.clear()
-            self._built[self.key] = BytePairCodec(self.ranks.value)
+            self._built[self.key] = BytePairCodec(self.ranks.value, *self.sizes)
         return self._built[self.key]
 
 
