@@ -30,13 +30,13 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 #: Splits a text into the pieces that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 60_000
+MAX_STATES = 40_000
 #: Runs, and pieces of them, whose ids are remembered, and their greatest length.
-MAX_KNOWN = 300_000
+MAX_KNOWN = 200_000
 LONGEST_KNOWN = 64
 DECODED_TOKENS = 1 << 16
 NEVER = 1 << 62
@@ -206,32 +206,25 @@ class BytePairCodec:
 
 
 class _KnownRuns(dict):
-    """Token ids (as bytes) of the runs met so far; begun anew when it grows too large."""
+    """Token ids (as bytes) of the runs and pieces met so far; begun anew when it grows too large."""
 
     def __init__(self, transducer: BytePairTransducer, max_known: int):
         super().__init__()
         self.max_known = max_known
         self.transducer = transducer
         self.pieces = regex.compile(SPLIT_PATTERN)
-        self.known_pieces: dict[str, list[int]] = {}
 
     def __missing__(self, run: str) -> bytes:
-        ids, known = [], self.known_pieces
-        for piece in (_PLAIN_PIECES if run.isascii() and not run.isspace() else self.pieces).findall(run):
-            part = known.get(piece)
-            if part is None:
-                part = self.transducer.encode(piece.encode())
-                if len(piece) <= LONGEST_KNOWN:
-                    if len(known) >= self.max_known:
-                        known.clear()
-                    known[piece] = part
-            ids += part
-        out = array("i", ids).tobytes()
+        pieces = (_PLAIN_PIECES if run.isascii() and not run.isspace() else self.pieces).findall(run)
+        if len(pieces) == 1:
+            ids = array("i", self.transducer.encode(run.encode())).tobytes()
+        else:
+            ids = b"".join(map(self.__getitem__, pieces))
         if len(run) <= LONGEST_KNOWN:
             if len(self) >= self.max_known:
                 self.clear()
-            self[run] = out
-        return out
+            self[run] = ids
+        return ids
 
 
 class Vocabulary:
@@ -259,17 +252,24 @@ class Vocabulary:
         return self._built[self.key]
 
 
+def _id_lists(codec: BytePairCodec, texts: pa.Array) -> pa.ListArray:
+    ids, bounds = array("i"), [0]
+    for text in texts:
+        ids.frombytes(codec.encode(text.as_py() or "").tobytes())
+        bounds.append(len(ids))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+
+
+def _texts_of(codec: BytePairCodec, lists: pa.Array) -> pa.Array:
+    return pa.array(("".join(codec.decode(ids.values.to_numpy() if ids.is_valid else ())) for ids in lists), pa.string())
+
+
 def token_ids(vocabulary: Vocabulary, text: Column) -> Column:
     """Token ids of each whole text; a null or empty text has none."""
 
     @arrow_udf(ArrayType(IntegerType(), False))
     def encode(texts: pa.Array) -> pa.Array:
-        codec = vocabulary.codec()
-        ids, bounds = array("i"), [0]
-        for text in texts:
-            ids.frombytes(codec.encode(text.as_py() or "").tobytes())
-            bounds.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+        return _id_lists(vocabulary.codec(), texts)
 
     return encode(text)
 
@@ -279,18 +279,25 @@ def token_text(vocabulary: Vocabulary, ids: Column) -> Column:
 
     @arrow_udf(StringType())
     def decode(lists: pa.Array) -> pa.Array:
-        codec = vocabulary.codec()
-        return pa.array(("".join(codec.decode(ids.values.to_numpy() if ids.is_valid else ())) for ids in lists), pa.string())
+        return _texts_of(vocabulary.codec(), lists)
 
     return decode(ids)
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``docs`` with the columns ``token_ids`` and ``decoded``, the text read back from them."""
-    encoded = docs.withColumn("token_ids", token_ids(vocabulary, F.col("text")))
-    # coalesce() keeps the two functions apart; called one in the other, texts are encoded twice.
-    ids = F.coalesce("token_ids", F.array().cast("array<int>"))
-    return encoded.withColumn("decoded", token_text(vocabulary, ids))
+    """``docs`` with the columns ``token_ids`` and ``decoded``, the text read back from them.
+
+    One function does both, so that the ids don't travel to a second Python worker.
+    """
+
+    @arrow_udf(StructType([StructField("token_ids", ArrayType(IntegerType(), False)), StructField("decoded", StringType())]))
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        codec = vocabulary.codec()
+        ids = _id_lists(codec, texts)
+        return pa.StructArray.from_arrays([ids, _texts_of(codec, ids)], ["token_ids", "decoded"])
+
+    encoded = docs.withColumn("_encoded", encode_and_decode("text"))
+    return encoded.withColumns({name: F.col(f"_encoded.{name}") for name in ("token_ids", "decoded")}).drop("_encoded")
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
