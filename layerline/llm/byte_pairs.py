@@ -34,9 +34,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 #: Splits a text into the pieces that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 40_000
+MAX_STATES = 100_000
 #: Runs, and pieces of them, whose ids are remembered, and their greatest length.
-MAX_KNOWN = 200_000
+MAX_KNOWN = 500_000
 LONGEST_KNOWN = 64
 DECODED_TOKENS = 1 << 16
 NEVER = 1 << 62
