@@ -55,10 +55,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, in the vocabulary that ``TOKENIZER_DIR`` holds.
 
-    The encoder's tables are kept small, as the executors still hold memory of earlier stages.
+    The encoder's tables are kept smaller than usual, as the executors still hold memory of
+    earlier stages.
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    vocabulary = byte_pairs.Vocabulary(spark, path, max_states=20_000, max_known=50_000)
+    vocabulary = byte_pairs.Vocabulary(spark, path, max_states=40_000, max_known=200_000)
     return docs.select("doc_id", "source", byte_pairs.token_ids(vocabulary, F.col("text")).alias("token_ids"))
 
 
