@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from layerline.llm.components import connected_components
-from layerline.llm.repeated_passages import chain_matches, cut_passages, follow, repeated_passages
+from layerline.llm.repeated_passages import chain_matches, cut_passages, document_key, follow, repeated_passages
 from layerline.llm.similar_texts import similarity_classes
 from tests.llm.corpus import documents, odd_documents, prose
 
@@ -77,6 +77,19 @@ def test_shared_passages_are_found_and_cut_once(spark):
     assert all(cut[k].split() == (prose(20 + k, 40) + " " + prose(50 + k, 30)).split() for k in range(5) if k not in whole)
 
 
+def test_copies_are_cut_when_the_first_holder_has_only_a_part(spark):
+    passage = prose(9, 100)
+    part = f"{prose(300, 40)} {' '.join(passage.split()[:70])} {prose(301, 30)}"
+    texts = {k: f"{prose(20 + k, 40)} {passage} {prose(50 + k, 30)}" for k in range(10)}
+    lowest = documents(spark, texts).agg(F.min(document_key())).first()[0]
+    ids = documents(spark, {k: part for k in range(100, 300)}).where(document_key() < lowest).select("doc_id").collect()
+    first = min(row.doc_id for row in ids)
+    cut = {row.doc_id: row.text for row in cut_passages(spark, documents(spark, texts | {first: part})).collect()}
+    assert cut[first] == part
+    left = sorted(len(cut[k].split()) - 70 for k in range(10))
+    assert left == [0] * 9 + [30]
+
+
 def test_cutting_keeps_odd_rows_and_columns(spark):
     docs = odd_documents(spark)
     cut = cut_passages(spark, docs)
