@@ -58,6 +58,17 @@ def test_chain_takes_matches_in_order_and_leaves_others():
     assert chains[0] == (0, 38, 100, 139) and (25, 33, 5, 13) in chains
 
 
+def test_seeds_at_the_greatest_distance_are_chained():
+    # A passage of 50 words may have no other seeds than these two.
+    assert chain_matches(np.array([12, 28]), np.array([112, 128]), 20) == [(12, 36, 112, 136)]
+    assert chain_matches(np.array([12]), np.array([112]), 20) == []
+
+
+def test_chains_are_parted_where_texts_differ_for_long():
+    places = np.array([0, 10, 20, 60, 70, 80])
+    assert sorted(chain_matches(places, places + 5, 20)) == [(0, 28, 5, 33), (60, 88, 65, 93)]
+
+
 def test_following_passes_replaced_missing_and_added_words():
     a = np.arange(40)
     b = np.concatenate([a[:10], [900], a[11:20], a[22:30], [901, 902], a[30:35], [7, 7, 7, 7]])
