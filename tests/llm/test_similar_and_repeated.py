@@ -101,6 +101,18 @@ def test_copies_are_cut_when_the_first_holder_has_only_a_part(spark):
     assert left == [0] * 9 + [30]
 
 
+def test_every_exact_repeat_is_found(spark):
+    lines = [prose(400 + k, 30) for k in range(3)]
+    texts = {k: f"{prose(20 + k, 40)} {' '.join(lines)} {prose(50 + k, 30)}" for k in range(2)}
+    texts |= {10 + k: f"{prose(500 + k, 40)} {lines[k % 3]} {prose(600 + k, 40)}" for k in range(60)}
+    texts |= {100: "again " * 60, 101: "again " * 400, 102: "one two three " * 50, 103: "two three one " * 90}
+    docs = documents(spark, texts)
+    cut = {row.doc_id: row.text.split() for row in cut_passages(spark, docs).collect()}
+    runs = [run for words in cut.values() for run in {tuple(words[k : k + 50]) for k in range(len(words) - 49)}]
+    assert len(runs) == len(set(runs))
+    assert sorted(len(cut[k]) for k in (0, 1)) == [70, 160] and all(" ".join(cut[k]) == texts[k] for k in range(10, 70))
+
+
 def test_cutting_keeps_odd_rows_and_columns(spark):
     docs = odd_documents(spark)
     cut = cut_passages(spark, docs)
