@@ -7,8 +7,8 @@ has one partner. A message replies to the message with most of its least nested
 that one is missing, deeper quotes lead to the next message up the thread.
 
 Messages keep their own text, without quotes and the lines that introduce them. A message
-that quotes nothing known begins a thread. Null texts are messages without text; repeated
-message ids count once.
+that quotes nothing known begins a thread. Null texts are messages without text. Rows that are
+equal in everything count once; different messages may share an id, so each has a key too.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import hashlib
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
@@ -63,35 +63,50 @@ def parsed_messages(texts: pa.Array) -> pa.Array:
     return pa.array([parse_message(text.as_py() or "") for text in texts], pa.struct([("own_text", pa.string()), ("passages", passages)]))
 
 
+def message_key() -> Column:
+    """A number for a message's id, time and text, as ids may repeat or be missing."""
+    return F.xxhash64(*(part for name in ("message_id", "sent", "text") for part in (F.col(name).isNull(), F.col(name))))
+
+
 def reply_threads(spark: SparkSession, messages: DataFrame) -> DataFrame:
     """Messages in reply order: ``mailbox``, ``thread_id``, ``depth``, ``message_id``,
-    ``reply_to`` and ``text`` without quotes.
+    ``reply_to`` and ``text`` without quotes; ``thread_key``, ``message_key`` and ``reply_key``
+    tell messages of the same id apart.
 
     ``messages`` holds ``mailbox``, ``message_id``, ``sent`` (any order of sending) and
     ``text``; quotes are looked up within the mailbox. Every message comes after the one it
     replies to.
     """
-    once = messages.dropDuplicates(["mailbox", "message_id"]).select("mailbox", "message_id", "sent", parsed_messages("text").alias("m"))
-    parsed = stored(spark, once.select("mailbox", "message_id", "sent", "m.*"), "messages")
-    passages = parsed.select("mailbox", "message_id", "sent", F.explode("passages").alias("p")).select("mailbox", "message_id", "sent", "p.*")
-    writers = passages.where("level = 0").groupBy("mailbox", "hash").agg(F.min(F.struct("sent", "message_id")).alias("writer"))
+    once = messages.select("mailbox", "message_id", "sent", "text").distinct()
+    once = once.select("mailbox", "message_id", "sent", message_key().alias("message_key"), parsed_messages("text").alias("m"))
+    parsed = stored(spark, once.select("mailbox", "message_id", "sent", "message_key", "m.*"), "messages")
+    message = F.struct("sent", "message_id", "message_key")
+    passages = parsed.select("mailbox", message.alias("message"), F.explode("passages").alias("p")).select("mailbox", "message", "p.*")
+    writers = passages.where("level = 0").groupBy("mailbox", "hash").agg(F.min("message").alias("writer"))
     quotes = passages.where("level > 0").withColumnRenamed("mailbox", "_mailbox").withColumnRenamed("hash", "_hash")
-    found = quotes.join(writers, F.col("_mailbox").eqNullSafe(F.col("mailbox")) & (F.col("_hash") == F.col("hash"))).where(F.col("writer") < F.struct("sent", "message_id"))
-    votes = found.groupBy("mailbox", "message_id", "level", "writer").agg(F.sum("letters").alias("letters"))
+    found = quotes.join(writers, F.col("_mailbox").eqNullSafe(F.col("mailbox")) & (F.col("_hash") == F.col("hash"))).where("writer < message")
+    votes = found.groupBy("mailbox", "message.message_key", "level", "writer").agg(F.sum("letters").alias("letters"))
     best = F.min(F.struct("level", (-F.col("letters")).alias("fewer"), "writer")).alias("best")
-    replies = votes.groupBy(F.col("mailbox").alias("_mailbox"), F.col("message_id").alias("_id")).agg(best).select("_mailbox", "_id", F.col("best.writer.message_id").alias("reply_to"))
-    linked = parsed.join(replies, F.col("mailbox").eqNullSafe(F.col("_mailbox")) & F.col("message_id").eqNullSafe(F.col("_id")), "left")
-    links = linked.select("mailbox", "message_id", "reply_to", F.coalesce("reply_to", "message_id").alias("up"), F.col("reply_to").isNotNull().cast("int").alias("depth"))
+    replies = votes.groupBy(F.col("mailbox").alias("_mailbox"), F.col("message_key").alias("_key")).agg(best)
+    replies = replies.select("_mailbox", "_key", F.col("best.writer.message_id").alias("reply_to"), F.col("best.writer.message_key").alias("reply_key"))
+    same = F.col("mailbox").eqNullSafe(F.col("_mailbox")) & (F.col("message_key") == F.col("_key"))
+    links = parsed.join(replies, same, "left").select(
+        "mailbox", "message_key", "reply_to", "reply_key", F.coalesce("reply_key", "message_key").alias("up"),
+        F.when(F.col("reply_key").isNull(), F.col("message_id")).otherwise(F.col("reply_to")).alias("up_id"), F.col("reply_key").isNotNull().cast("int").alias("depth"),
+    )
     links = stored(spark, links, "replies")
     while True:  # each pass doubles the number of steps up the thread
-        above = links.select(F.col("mailbox").alias("_mailbox"), F.col("message_id").alias("_id"), F.col("up").alias("_up"), F.col("depth").alias("_depth"))
-        joined = links.join(above, F.col("mailbox").eqNullSafe(F.col("_mailbox")) & F.col("up").eqNullSafe(F.col("_id")))
-        further = joined.select("mailbox", "message_id", "reply_to", F.col("_up").alias("up"), (F.col("depth") + F.col("_depth")).alias("depth"), (F.col("_depth") > 0).alias("moved"))
+        above = links.select(F.col("mailbox").alias("_mailbox"), F.col("message_key").alias("_key"), F.col("up").alias("_up"), F.col("up_id").alias("_up_id"), F.col("depth").alias("_depth"))
+        joined = links.join(above, F.col("mailbox").eqNullSafe(F.col("_mailbox")) & (F.col("up") == F.col("_key")))
+        further = joined.select(
+            "mailbox", "message_key", "reply_to", "reply_key", F.col("_up").alias("up"), F.col("_up_id").alias("up_id"),
+            (F.col("depth") + F.col("_depth")).alias("depth"), (F.col("_depth") > 0).alias("moved"),
+        )
         further = stored(spark, further, "replies")
         links = further.drop("moved")
         if further.where("moved").isEmpty():
             break
-    own = parsed.select(F.col("mailbox").alias("_mailbox"), F.col("message_id").alias("_id"), "sent", F.col("own_text").alias("text"))
-    threads = links.join(own, F.col("mailbox").eqNullSafe(F.col("_mailbox")) & F.col("message_id").eqNullSafe(F.col("_id")))
-    order = ["mailbox", "thread_id", "depth", "sent", "message_id"]
-    return threads.withColumnRenamed("up", "thread_id").orderBy(*order).select("mailbox", "thread_id", "depth", "message_id", "reply_to", "text")
+    own = parsed.select(F.col("mailbox").alias("_mailbox"), F.col("message_key").alias("_key"), "message_id", "sent", F.col("own_text").alias("text"))
+    threads = links.join(own, same).withColumnRenamed("up", "thread_key").withColumnRenamed("up_id", "thread_id")
+    order = ["mailbox", "thread_id", "thread_key", "depth", "sent", "message_id", "message_key"]
+    return threads.orderBy(*order).select("mailbox", "thread_id", "depth", "message_id", "reply_to", "text", "thread_key", "message_key", "reply_key")

@@ -96,6 +96,16 @@ def test_threads_follow_the_quotes(spark):
     assert found["n", 1] == (None, 1, 0, "no such mail here") and found["n", 2] == (None, 2, 0, "") and len(rows) == 7
 
 
+def test_messages_that_share_an_id_are_all_kept(spark):
+    # Invented mails: two under one id, two without an id, and one sent twice.
+    mails = [("m", 1, 1, "Who has the key?"), ("m", 1, 1, "Where is the lamp?"), ("m", None, None, "One"), ("m", None, None, "Two")]
+    mails += [("m", 2, 2, "> Who has the key?\nI do."), ("m", 3, 3, "> Where is the lamp?\nUpstairs.")] * 2
+    rows = {row.text: row for row in reply_threads(spark, spark.createDataFrame(mails, "mailbox string, message_id long, sent long, text string")).collect()}
+    assert sorted(rows) == ["I do.", "One", "Two", "Upstairs.", "Where is the lamp?", "Who has the key?"]
+    assert rows["I do."].reply_key == rows["I do."].thread_key == rows["Who has the key?"].message_key
+    assert rows["Upstairs."].reply_key == rows["Where is the lamp?"].message_key and rows["Upstairs."].thread_id == 1
+
+
 def test_levels_of_nested_quotes():
     levels = {p["level"] for p in parse_message("> > a\n>b\nc\n>>> d")["passages"]}
     assert levels == {0, 1, 2, 3}
