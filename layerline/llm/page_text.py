@@ -2,7 +2,8 @@
 
 Paragraphs pass points for their length and commas to the elements around them, fewer the
 further up; an element's points shrink with the share of its text that is links. The best
-element is kept with those siblings that score well enough. Elements that never hold an
+element is kept with those siblings that score well enough; if it stands in an article or main
+element that is not mostly links, that whole element is kept. Elements that never hold an
 article's text (menus, forms, adverts, comments, ...), by tag or by class and id, are left
 out before scoring. Unclosed and wrongly nested tags are read as browsers do in common cases.
 """
@@ -44,6 +45,7 @@ _PARAGRAPHS = frozenset("p pre blockquote li td th dd dt h1 h2 h3 h4 h5 h6 figca
 _HEAD_START = {"article": 30.0, "main": 10.0}
 _LEVELS = 4
 _SIBLING_SHARE = 0.2
+_MOST_LINKED = 0.5
 
 
 class _Element:
@@ -122,6 +124,16 @@ def _blocks(page: str) -> list[tuple[_Element, str, int]]:
     return blocks
 
 
+def _whole_around(best: _Element) -> _Element | None:
+    """The outermost article around an element (or the element itself), or else the main part."""
+    found, element = None, best
+    while element:
+        if element.tag in _HEAD_START and element.linked < _MOST_LINKED * element.length and (element.tag == "article" or found is None):
+            found = element
+        element = element.parent
+    return found
+
+
 def main_text(page: str) -> str:
     """The article's blocks, each with single spaces, joined by empty lines; or nothing."""
     blocks = _blocks(page)
@@ -146,12 +158,14 @@ def main_text(page: str) -> str:
 
     best = max(touched.values(), key=score)
     least = max(score(best) * _SIBLING_SHARE, 3.0)
-    kept = {id(best)}
-    if best.tag != "article" or best.parent is None:
+    whole = _whole_around(best)
+    kept = {id(whole or best)}
+    alone = best.tag == "article" or whole not in (None, best)
+    if not alone:
         kept |= {key for key, element in touched.items() if element.parent is best.parent and score(element) >= least}
 
     def belongs(owner: _Element, text: str, linked: int) -> bool:
-        if owner.tag in _PARAGRAPHS and owner.parent is best.parent and best.tag != "article":
+        if owner.tag in _PARAGRAPHS and owner.parent is best.parent and not alone:
             return len(text) > 80 and linked < len(text) / 4
         element: _Element | None = owner
         while element:

@@ -86,6 +86,16 @@ def test_page_keeps_the_article_only():
     ]
 
 
+def test_whole_article_is_kept_around_its_largest_part():
+    long = "A sentence of this invented page, with commas, that is long enough to count for much. " * 4
+    parts = ["Title", *[f"{k} {long}".strip() for k in range(20)], "Short section", "A few words.", *(f"Item {k}" for k in range(30)), "The end."]
+    inner = "".join(f"<p>{text}</p>" for text in parts[1:21])
+    items = "".join(f"<li>{text}</li>" for text in parts[23:53])
+    for tag in ("article", "main"):
+        page = f"<body><nav>Menu</nav><{tag}><h1>Title</h1><div>{inner}</div><section><h2>{parts[21]}</h2><p>{parts[22]}</p></section><ul>{items}</ul><p>The end.</p></{tag}><div>Below</div></body>"
+        assert page_text.main_text(page).split("\n\n") == parts
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(None,), ("",), ("<" * 2000,), ("<div>" * 3000 + "text",), ("<p a='>'>x, y<p>z",)], "html string")
     texts = [row[0] for row in pages.select(page_text.page_main_text("html")).collect()]
