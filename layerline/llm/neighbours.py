@@ -4,7 +4,8 @@ A bounded sample of the vectors builds the tree by k-means within k-means; every
 goes to its nearest leaf. A query walks the tree best bin first: a priority queue holds the
 branches not yet taken, closest centre first, until the wanted number of leaves is reached.
 That number is calibrated: sampled queries are compared with an exact search of the sample,
-and leaves are added until their recall reaches the target.
+and leaves are added until their recall reaches the target. Where those leaves hold few
+vectors, the query goes on until it has met as many others as it wants neighbours.
 
 Leaves are searched in blocks of bounded size, so a leaf may hold any part of the vectors.
 """
@@ -77,10 +78,11 @@ class ClusterTree:
                 waiting += [(child, rows[nearest == k]) for k, child in enumerate(self.children[node])]
         return out
 
-    def best_leaves(self, query: np.ndarray, count: int) -> list[int]:
-        """The first leaves that a search of the closest branch first comes to."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < count:
+    def best_leaves(self, query: np.ndarray, count: int, held: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first leaves that a search of the closest branch first comes to: ``count``, or
+        more until they hold ``least`` vectors, where ``held`` has the number in each leaf."""
+        queue, found, met = [(0.0, 0)], [], 0
+        while queue and (len(found) < count or met < least):
             _, node = heapq.heappop(queue)
             while self.children[node]:
                 distances = ((self.centres[node] - query) ** 2).sum(1)
@@ -89,6 +91,7 @@ class ClusterTree:
                     heapq.heappush(queue, (float(distances[k]), self.children[node][k]))
                 node = self.children[node][order[0]]
             found.append(self.leaf[node])
+            met += 0 if held is None else int(held[self.leaf[node]])
         return found
 
 
@@ -144,12 +147,21 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, is_query: str, n
     def leaf_of(embeddings: pa.Array) -> pa.Array:
         return pa.array(shared.value.leaf_of(_matrix(embeddings)), pa.int32())
 
-    @arrow_udf(ArrayType(IntegerType()))
-    def leaves_for(embeddings: pa.Array) -> pa.Array:
-        return pa.array([shared.value.best_leaves(query, visits) for query in _matrix(embeddings)], pa.list_(pa.int32()))
-
     placed = stored(spark, usable.withColumn("leaf", leaf_of("embedding")), "leaves")
-    asked = stored(spark, usable.where(is_query).select("vec_id", "embedding", F.explode(leaves_for("embedding")).alias("leaf")), "visits")
+    held = np.zeros(tree.leaves, np.int64)
+    for row in placed.groupBy("leaf").agg(F.count("*").alias("vectors")).collect():
+        held[row.leaf] = row.vectors
+    shared_held = spark.sparkContext.broadcast(held)
+
+    @arrow_udf(ArrayType(IntegerType()))
+    def leaves_for(embeddings: pa.Array, own: pa.Array) -> pa.Array:
+        wanted = zip(_matrix(embeddings), own.to_pylist())
+        return pa.array([shared.value.best_leaves(query, visits, shared_held.value, neighbours + rows) for query, rows in wanted], pa.list_(pa.int32()))
+
+    # Rows with the query's own id are no neighbours, so they don't count as vectors met.
+    repeated = usable.groupBy("vec_id").agg(F.count("*").alias("_own")).where("_own > 1")
+    queries = usable.where(is_query).select("vec_id", "embedding").join(repeated, "vec_id", "left")
+    asked = stored(spark, queries.select("vec_id", "embedding", F.explode(leaves_for("embedding", F.coalesce("_own", F.lit(1)))).alias("leaf")), "visits")
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias(name))

@@ -75,6 +75,15 @@ def test_neighbours_reach_the_recall_and_break_ties_by_id(spark):
     assert neighbours.nearest_neighbours(spark, table.limit(0), "true").count() == 0
 
 
+def test_queries_in_small_remote_groups_get_all_their_neighbours(spark):
+    # Seven clusters that fill a leaf each, and five vectors in a leaf of their own.
+    vectors = np.repeat(np.eye(8), [140] * 7 + [5], axis=0)
+    vectors += np.random.default_rng(4).normal(size=vectors.shape) * 0.001
+    table = spark.createDataFrame([(k, vector.tolist()) for k, vector in enumerate(vectors)], "vec_id long, embedding array<double>").coalesce(1)
+    found = neighbours.nearest_neighbours(spark, table, "vec_id >= 980").groupBy("query_id").count().collect()
+    assert [row["count"] for row in found] == [20] * 5
+
+
 #: Invented mails that quote each other.
 MAILS = [
     ("m", 1, 1, "Shall we meet?\nOn Monday."),
