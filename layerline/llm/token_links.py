@@ -12,6 +12,7 @@ texts' links; the others are dealt by pair.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import os
@@ -19,6 +20,7 @@ import re
 import uuid
 from array import array
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -60,29 +62,24 @@ def _by_id(tokens: dict[int, bytes]) -> list[bytes]:
 
 
 class Windows(dict):
-    """Groups and links of each window met so far: the groups written out, and the linked pairs of
-    ids as numbers (id of the second side times 2**32, plus id of the first)."""
+    """Groups and links of each window met so far: the groups written out, and the bytes of the
+    linked pairs of ids as numbers (id of the second side times 2**32, plus id of the first)."""
 
     def __init__(self, a_tokens: Sequence[bytes], b_tokens: Sequence[bytes]):
         super().__init__()
         self.a_sizes, self.b_sizes = list(map(len, a_tokens)), list(map(len, b_tokens))
 
-    def __missing__(self, window: tuple[tuple[int, ...], tuple[int, ...]]) -> tuple[str, tuple[int, ...]]:
+    def __missing__(self, window: tuple[tuple[int, ...], tuple[int, ...]]) -> tuple[str, bytes]:
         a, b = window
-        groups, pairs, i, j, a_from, b_from = [], [], 0, 0, 0, 0
-        a_end = b_end = 0
-        while i < len(a) or j < len(b):
-            if a_end <= b_end and i < len(a):
-                a_end += self.a_sizes[a[i]]
-                i += 1
-            else:
-                b_end += self.b_sizes[b[j]]
-                j += 1
-            if a_end == b_end:
-                groups.append(",".join(map(str, a[a_from:i])) + "|" + ",".join(map(str, b[b_from:j])))
-                pairs.append(b[j - 1] << 32 | a[i - 1])
-                a_from, b_from = i, j
-        found = ";".join(groups), tuple(pairs)
+        b_ends = {end: count for count, end in enumerate(accumulate(map(self.b_sizes.__getitem__, b)), 1)}
+        groups, pairs, i, j = [], [], 0, 0
+        for k, end in enumerate(accumulate(map(self.a_sizes.__getitem__, a)), 1):
+            m = b_ends.get(end)
+            if m is not None:
+                groups.append(f"{a[i]}|{b[j]}" if k - i == m - j == 1 else f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
+                pairs.append(b[m - 1] << 32 | a[k - 1])
+                i, j = k, m
+        found = ";".join(groups), array("q", pairs).tobytes()
         if len(a) + len(b) <= LONGEST_WINDOW:
             if len(self) >= MAX_WINDOWS:
                 self.clear()
@@ -103,7 +100,7 @@ class TokenAligner:
         self.a_sizes, self.b_sizes = (np.array(list(map(len, tokens)), np.int64) for tokens in (a_tokens, self.b_tokens))
         self.a_spaced, self.b_spaced = (np.array([token[:1] == b" " for token in tokens]) for tokens in (a_tokens, self.b_tokens))
 
-    def align(self, text: str) -> tuple[int, int, list[tuple[str, tuple[int, ...]]]]:
+    def align(self, text: str) -> tuple[int, int, list[tuple[str, bytes]]]:
         """Number of tokens of each side, and the windows' groups and links; all are empty where
         the pieces don't give the text back."""
         b = self.b.encode(text, num_threads=1) if text else []
@@ -135,6 +132,8 @@ class SharedAligner:
 
     def get(self) -> TokenAligner:
         if self.key not in self._built:
+            # The remembered windows hold no cycles, and searching them for some takes long.
+            gc.set_threshold(500_000, 100, 1000)
             self._built.clear()
             self._built[self.key] = TokenAligner(*self.files.value)
         return self._built[self.key]
@@ -144,15 +143,13 @@ def _aligned_texts(aligner: TokenAligner, texts: pa.Array) -> pa.StructArray:
     counts, digests, pairs, times, bounds = [], [], array("q"), array("i"), [0]
     for text in texts:
         n_a, n_b, parts = aligner.align(text.as_py() or "")
-        links = array("q")
-        for _, found in parts:
-            links.extend(found)
-        different, often = np.unique(np.frombuffer(links, np.int64), return_counts=True)
+        links = np.frombuffer(b"".join([found for _, found in parts]), np.int64)
+        different, often = np.unique(links, return_counts=True)
         pairs.frombytes(different.tobytes())
         times.frombytes(often.astype(np.int32).tobytes())
         bounds.append(len(pairs))
         counts.append((n_a, n_b, len(links), len(links)))
-        digests.append(hashlib.sha256(";".join(groups for groups, _ in parts).encode()).hexdigest() if parts else "")
+        digests.append(hashlib.sha256(";".join([groups for groups, _ in parts]).encode()).hexdigest() if parts else "")
     columns = [pa.array(column, pa.int64()) for column in zip(*counts)] or [pa.array([], pa.int64())] * 4
     lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(v, kind))) for v, kind in ((pairs, np.int64), (times, np.int32))]
     return pa.StructArray.from_arrays([*columns, pa.array(digests, pa.string()), *lists], [field.split()[0] for field in ALIGNED.split(", ")])
