@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from layerline.functions.sqltext import is_true
 
 
+# Column that marks what a change does to each row, and its values; null where it does nothing.
+CHANGE = "__change"
+UPDATED, DELETED, INSERTED = "updated", "deleted", "inserted"
+
+
 class MergeConflict(ValueError):
     """Several source rows would change the same target row."""
 
@@ -86,53 +91,37 @@ def merge_conflicts(
     return matched.select(*[_q(c) for c in [*batch_columns, *keys]], "n_source_rows")
 
 
-def merge_upsert(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    update_columns: Sequence[str],
-    insert_columns: Sequence[str] | None = None,
+def merge_rows(
+    target: DataFrame, source: DataFrame, condition: str, update: Mapping[str, str], insert: Mapping[str, str]
 ) -> DataFrame:
-    """Upsert by key: matched target rows take the source's ``update_columns``, source rows
-    matching no target row are inserted (their other columns NULL), other rows stay.
-
-    The caller must have ruled out conflicts (see :func:`merge_conflicts`). Source rows are
-    reduced to one row per key before the join (map-side combined), so a hot key costs
-    one row in the shuffle; the inserts are a left anti join whose large side adaptive
-    execution may split when skewed. No side is broadcast unless adaptive execution
-    measures it small enough at run time.
+    """Target rows updated from the source rows they match, and new rows for the source's others.
+
+    ``condition`` and the values of ``update`` and ``insert`` are SQL text in which ``target`` and
+    ``source`` name the two sides. Updates read the old target row; columns without a value keep
+    theirs, or are null in new rows. Every value is cast to its column's type. The column
+    ``CHANGE`` says which rows were updated or inserted.
+
+    A target row comes out once for each source row it matches, so the caller has to rule out (or
+    count) repeats. Both sides are shuffled once by the condition's equal columns; either is
+    broadcast only if adaptive execution finds it small.
     """
-    keys = list(keys)
-    target_names = target.columns
-    if insert_columns is None:
-        insert_columns = [c for c in source.columns if c in target_names]
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & _q(k).isNotNull()
-    one_per_key = (
-        source.where(not_null)
-        .groupBy(*[_q(k) for k in keys])
-        .agg(*[F.any_value(_q(c)).alias(f"__new_{c}") for c in update_columns])
-        .withColumn("__matched", F.lit(True))
-    )
-    joined = target.join(one_per_key, keys, "left")
-    updated = joined.select(
-        *[
-            (
-                F.when(F.col("__matched"), F.col(f"`__new_{c}`")).otherwise(_q(c)).alias(c)
-                if c in update_columns
-                else _q(c)
-            )
-            for c in target_names
-        ]
-    )
-    inserts = source.join(target.select(*[_q(k) for k in keys]), keys, "left_anti").select(
-        *[
-            (_q(c) if c in insert_columns else F.lit(None)).cast(target.schema[c].dataType).alias(c)
-            for c in target_names
-        ]
-    )
-    return updated.unionByName(inserts)
+    unknown = ({*update} | {*insert}) - {*target.columns}
+    if unknown:
+        raise ValueError(f"cannot assign unknown columns {sorted(unknown)}")
+    here, there = F.col("target.__here"), F.col("source.__there")
+    old, new = target.withColumn("__here", F.lit(True)), source.withColumn("__there", F.lit(True))
+    joined = old.alias("target").join(new.alias("source"), F.expr(condition), "full_outer")
+    matched, added = here.isNotNull() & there.isNotNull(), here.isNull()
+
+    def value(field) -> Column:
+        name = field.name
+        kept = F.col(f"target.`{name}`")
+        updated = F.expr(update[name]).cast(field.dataType) if name in update else kept
+        inserted = F.expr(insert[name]).cast(field.dataType) if name in insert else F.lit(None).cast(field.dataType)
+        return F.when(added, inserted).when(matched, updated).otherwise(kept).alias(name)
+
+    change = F.when(added, F.lit(INSERTED)).when(matched, F.lit(UPDATED)).alias(CHANGE)
+    return joined.select(*map(value, target.schema.fields), change)
 
 
 def multiset_diff(before: DataFrame, after: DataFrame, label: str = "change") -> DataFrame:

@@ -244,8 +244,8 @@ def published_gold(spark: SparkSession, data_dir: str) -> VersionedTable:
     """Gold published straight from the export (the silver filter and the gold columns
     run in the same pass as the write, with no intermediate tables).
 
-    Published once per session and state of the export's files; jobs that change gold
-    work on their own shallow clone of it.
+    Published once per session and state of the export's files. Jobs that change gold start
+    from this version (see ``unchanged_gold``) and commit versions of their own.
     """
     key = (spark.sparkContext.applicationId, files_state(spark, f"{data_dir.rstrip('/')}/exam_raw.parquet"))
     path = _PUBLISHED_GOLD.get(key)
@@ -256,10 +256,12 @@ def published_gold(spark: SparkSession, data_dir: str) -> VersionedTable:
     return VersionedTable(spark, path)
 
 
-def stored_gold(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
-    """A gold table of this job's own: a shallow clone of the published gold (history
-    copied, data files shared), so its changes leave the published table as it is."""
-    return published_gold(spark, data_dir).shallow_clone(fresh_folder(spark, name) + "/gold/exams")
+def unchanged_gold(spark: SparkSession, data_dir: str) -> VersionedTable:
+    """The published gold, restored to its first version if another job has changed it since."""
+    gold = published_gold(spark, data_dir)
+    if gold.commit_at().folders != gold.commit_at(0).folders:
+        gold.restore(0)
+    return gold
 
 
 def stored_layers(spark: SparkSession, data_dir: str, name: str) -> pipeline.LayerTables:
@@ -329,24 +331,20 @@ def patient_peak_activity(spark: SparkSession, data_dir: str, days: int = 365) -
 
 def gold_one_month(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 2) -> DataFrame:
     """One month of the stored gold table; only that partition's files are listed and read."""
-    gold = stored_gold(spark, data_dir, "gold_slice")
-    return gold.read_partitions({exams.YEAR: year, exams.MONTH: month})
+    return published_gold(spark, data_dir).read_partitions({exams.YEAR: year, exams.MONTH: month}, version=0)
 
 
 def gold_fix_activity_units(spark: SparkSession, data_dir: str, limit: float = 100.0, factor: float = 37.0) -> DataFrame:
     """Correct stress activity recorded in MBq instead of mCi (values above ``limit`` are
-    divided by ``factor``); only the files holding such rows are rewritten."""
-    gold = stored_gold(spark, data_dir, "gold_update")
-    gold.update(
-        F.col(exams.ACTIVITY) > F.lit(limit),
-        {exams.ACTIVITY: F.col(exams.ACTIVITY) / F.lit(factor)},
-    )
+    divided by ``factor``); only the months holding such rows are rewritten."""
+    gold = unchanged_gold(spark, data_dir)
+    gold.update(F.col(exams.ACTIVITY) > F.lit(limit), {exams.ACTIVITY: F.col(exams.ACTIVITY) / F.lit(factor)})
     return gold.read()
 
 
 def gold_drop_month(spark: SparkSession, data_dir: str, year: int = 2019, month: int = 1) -> DataFrame:
     """Delete one month from gold; only that partition changes, undated rows stay."""
-    gold = stored_gold(spark, data_dir, "gold_delete")
+    gold = unchanged_gold(spark, data_dir)
     gold.delete((F.col(exams.YEAR) == F.lit(year)) & (F.col(exams.MONTH) == F.lit(month)))
     return gold.read()
 
@@ -354,7 +352,7 @@ def gold_drop_month(spark: SparkSession, data_dir: str, year: int = 2019, month:
 def gold_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the latest gold version to a backup table, keeping its partitioning, and
     fail unless the copy has as many rows as the source version."""
-    gold = stored_gold(spark, data_dir, "gold_backup")
+    gold = unchanged_gold(spark, data_dir)
     backup = VersionedTable(spark, fresh_folder(spark, "backup") + "/exams")
     source_rows = gold.read().count()
     commit, copied = gold.copy_to(backup)

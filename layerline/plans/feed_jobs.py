@@ -131,7 +131,7 @@ def gold_refresh_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     keep their files. One new gold version."""
     from layerline.plans import exam_jobs
 
-    gold = exam_jobs.stored_gold(spark, data_dir, "gold_refresh")
+    gold = exam_jobs.unchanged_gold(spark, data_dir)
     fresh = feed_silver_records(feeds.well_formed(exam_feed(spark, data_dir)))
     gold.replace_partitions(feed_as_gold_rows(fresh))
     return gold.read()

@@ -4,17 +4,20 @@ The script (``roster_ops``) is a short list of commits in ``op_id`` order: ``UPD
 a SQL condition and a JSON object of SQL assignments, ``DELETE`` with a condition, and
 ``MERGE`` of a batch of ``roster_changes`` by patient id. Each commit that changes rows
 becomes the next version at its ``committed_at`` time; a commit that matches no row adds
-no version.
+no version, nor does a merge in which several changes match one patient: it is refused.
 """
 
 from __future__ import annotations
 
 import json
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerline.tables import Commit, VersionedTable
+from layerline.operators.changes import MergeConflict
+from layerline.tables import VersionedTable
 
 KEY = "id"
 MERGED_COLUMNS = ["name"]
@@ -22,52 +25,57 @@ MERGED_COLUMNS = ["name"]
 FIRST_COMMIT = "2025-03-01T08:00:00+00:00"
 
 
-def replay(
-    table: VersionedTable, ops: DataFrame, change_batches: DataFrame
-) -> list[Commit]:
-    """Apply the commit script to ``table`` in ``op_id`` order; returns the new commits."""
-    script = (
-        ops.select(
-            "op_id",
-            F.unix_micros("committed_at").alias("at"),
-            "operation",
-            "condition",
-            "assignments",
-            "batch_id",
-        )
-        .orderBy("op_id")
-        .collect()
-    )
-    commits: list[Commit] = []
+class Outcome(NamedTuple):
+    """What became of one step of the script; ``version`` is None unless it was committed."""
+
+    op_id: int
+    status: str
+    version: int | None
+
+
+def replay(table: VersionedTable, ops: DataFrame, change_batches: DataFrame) -> list[Outcome]:
+    """Apply the commit script to ``table`` in ``op_id`` order; it goes on after a refused merge."""
+    at = F.unix_micros("committed_at").alias("at")
+    script = ops.select("op_id", at, "operation", "condition", "assignments", "batch_id").orderBy("op_id").collect()
+    outcomes = []
     for op in script:
-        kind = op.operation.upper()
-        if kind == "UPDATE":
-            commit = table.update(op.condition, json.loads(op.assignments), timestamp=op.at)
-        elif kind == "DELETE":
-            commit = table.delete(op.condition, timestamp=op.at)
-        elif kind == "MERGE":
-            batch = change_batches.where(F.col("batch_id") == F.lit(op.batch_id)).select(KEY, *MERGED_COLUMNS)
-            commit = table.merge(batch, [KEY], MERGED_COLUMNS, timestamp=op.at)
-        else:
-            raise ValueError(f"unknown operation {op.operation!r} in commit {op.op_id}")
-        if commit is not None:
-            commits.append(commit)
-    return commits
-
-
-def build_history(
-    spark: SparkSession,
-    path: str,
-    registry: DataFrame,
-    ops: DataFrame,
-    change_batches: DataFrame,
-    first_commit: str = FIRST_COMMIT,
-) -> VersionedTable:
-    """Write the registry as version 0 and replay the script on it."""
-    table = VersionedTable(spark, path)
-    table.write(registry, timestamp=first_commit)
-    replay(table, ops, change_batches)
-    return table
+        kind, status = op.operation.upper(), "NO_MATCH"
+        try:
+            if kind == "UPDATE":
+                commit = table.update(op.condition, json.loads(op.assignments), timestamp=op.at)
+            elif kind == "DELETE":
+                commit = table.delete(op.condition, timestamp=op.at)
+            elif kind == "MERGE":
+                batch = change_batches.where(F.col("batch_id") == F.lit(op.batch_id)).select(KEY, *MERGED_COLUMNS)
+                commit = table.merge(batch, [KEY], MERGED_COLUMNS, timestamp=op.at)
+            else:
+                raise ValueError(f"unknown operation {op.operation!r} in commit {op.op_id}")
+        except MergeConflict:
+            commit, status = None, "REFUSED"
+        outcomes.append(Outcome(op.op_id, "COMMITTED" if commit else status, commit.version if commit else None))
+    return outcomes
+
+
+def commit_report(table: VersionedTable, ops: DataFrame, outcomes: list[Outcome]) -> DataFrame:
+    """What the first write and every step of the script did, from the table's history.
+
+    Counts and row numbers come from the history's details; a step that committed nothing has
+    no counts, and the rows of the last version before it.
+    """
+    spark, rows, n_rows = table.spark, [], 0
+    n_rows_at = {c.version: c.n_rows for c in table.log()}
+    for outcome in [Outcome(0, "COMMITTED", 0), *outcomes]:
+        n_rows = n_rows_at.get(outcome.version, n_rows)
+        rows.append((*outcome, n_rows))
+    steps = spark.createDataFrame(rows, "op_id int, status string, version bigint, n_rows bigint")
+    details = table.history(details=True).drop("n_rows", "condition").withColumnRenamed("operation", "done")
+    script = ops.select("op_id", "committed_at", "operation", "condition", "batch_id")
+    found = steps.join(details, "version", "left").join(script, "op_id", "left")
+    counts = [F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("n_updated", "n_deleted", "n_inserted")]
+    return found.select(
+        "op_id", "version", F.coalesce("committed_at", "timestamp").alias("committed_at"), F.coalesce("operation", "done").alias("operation"),
+        "condition", F.col("batch_id").cast("int"), "status", *counts, "n_rows",
+    )
 
 
 def condition_truth_counts(registry: DataFrame, ops: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from layerline.session import fresh_folder
 from layerline.sources.files import files_state, read_parquet
 from layerline.tables import VersionedTable
 
-_HISTORIES: dict[tuple[str, str], str] = {}
+_HISTORIES: dict[tuple[str, str], tuple[str, list[registry.Outcome]]] = {}
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,24 +29,54 @@ def _fresh_registry(spark: SparkSession, data_dir: str, name: str) -> VersionedT
     return table
 
 
-def registry_history_table(spark: SparkSession, data_dir: str) -> VersionedTable:
-    """The registry with the whole commit script replayed.
+def _replayed(spark: SparkSession, data_dir: str) -> tuple[VersionedTable, list[registry.Outcome]]:
+    """The registry with the whole commit script replayed, and what became of each step.
 
-    Built once per session and state of the input files; the read-only jobs below share it.
+    Replayed once per session and state of the input files; the jobs below that only read the
+    history share it.
     """
     inputs = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in ("patient_roster", "roster_ops", "roster_changes")]
     key = (spark.sparkContext.applicationId, files_state(spark, *inputs))
-    path = _HISTORIES.get(key)
-    if path is None:
-        table = registry.build_history(
-            spark,
-            fresh_folder(spark, "registry") + "/patients",
-            _table(spark, data_dir, "patient_roster"),
-            _table(spark, data_dir, "roster_ops"),
-            _table(spark, data_dir, "roster_changes"),
-        )
-        _HISTORIES[key] = path = table.path
-    return VersionedTable(spark, path)
+    if key not in _HISTORIES:
+        table = _fresh_registry(spark, data_dir, "registry")
+        _HISTORIES[key] = table.path, registry.replay(table, _table(spark, data_dir, "roster_ops"), _table(spark, data_dir, "roster_changes"))
+    path, outcomes = _HISTORIES[key]
+    return VersionedTable(spark, path), outcomes
+
+
+def registry_history_table(spark: SparkSession, data_dir: str) -> VersionedTable:
+    """The registry with its whole history; fails if a step of the script was refused."""
+    table, outcomes = _replayed(spark, data_dir)
+    refused = [o.op_id for o in outcomes if o.status == "REFUSED"]
+    if refused:
+        raise changes.MergeConflict(f"several changes match one patient in the merges {refused}")
+    return table
+
+
+def registry_commit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every commit of the script did to the registry, refused ones included."""
+    table, outcomes = _replayed(spark, data_dir)
+    return registry.commit_report(table, _table(spark, data_dir, "roster_ops"), outcomes)
+
+
+def registry_latest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry brought up to date from all its change batches in one merge.
+
+    Each patient's latest change counts: the last one sent, then of the latest batch, then the
+    greatest name. The registry is stored by the hash of its ids, so that a merge reads and
+    rewrites only the folders that its ids fall into.
+    """
+    table = VersionedTable(spark, fresh_folder(spark, "latest") + "/patients")
+    table.write(_table(spark, data_dir, "patient_roster"), partition_by=[registry.KEY], buckets=16, timestamp=registry.FIRST_COMMIT)
+    latest = F.max(F.struct("sent_at", "batch_id", "name")).alias("last")
+    sent = _table(spark, data_dir, "roster_changes").where("id IS NOT NULL").groupBy("id").agg(latest).select("id", "last.*")
+    table.merge(
+        sent,
+        "target.id = source.id",
+        update={"name": "source.name", "updated_at": "greatest(target.updated_at, source.sent_at)"},
+        insert={"id": "source.id", "name": "source.name", "updated_at": "source.sent_at"},
+    )
+    return table.read()
 
 
 def patient_name_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,11 +186,9 @@ def registry_changes_since_start(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def registry_restore_first(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
-    """Restore an earlier version of the replayed registry as its newest version.
-
-    The restore is committed on a shallow clone of the shared replay (history copied,
-    data files shared), so the other history jobs keep seeing the replay as it was.
-    """
-    table = registry_history_table(spark, data_dir).shallow_clone(fresh_folder(spark, "restore") + "/patients")
+    """Replay the commit script on a registry of this job's own, then restore an earlier version
+    as its newest."""
+    table = _fresh_registry(spark, data_dir, "restore")
+    registry.replay(table, _table(spark, data_dir, "roster_ops"), _table(spark, data_dir, "roster_changes"))
     table.restore(version)
     return table.read()

@@ -90,22 +90,18 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def arrow_filesystem(path: str):
-    """Arrow file system and path for a Spark-style path or URI (``file:``, ``s3a://``,
-    ``hdfs://`` or a plain absolute path), for small metadata files the driver reads and
-    writes itself."""
-    from pyarrow import fs
+def _file_system(spark: SparkSession, path: str):
+    """The session's own file system for a path, with the same store settings as its tables."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
 
-    if path.startswith("file:"):
-        path = "/" + path[len("file:"):].lstrip("/")
-    elif path.startswith("s3a://"):
-        path = "s3://" + path[len("s3a://"):]
-    filesystem, root = fs.FileSystem.from_uri(path)
-    return filesystem, root.rstrip("/")
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, found = _file_system(spark, path)
+    return files.exists(found)
 
-def path_exists(path: str) -> bool:
-    from pyarrow import fs
 
-    filesystem, root = arrow_filesystem(path)
-    return filesystem.get_file_info(root).type != fs.FileType.NotFound
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has made."""
+    files, found = _file_system(spark, path)
+    files.delete(found, True)

@@ -61,42 +61,50 @@ RECENCY = ["timestamp", "partition", "offset"]
 
 
 def _path(header: str) -> str:
-    return '$["' + header.replace("\\", "\\\\").replace('"', '\\"') + '"]'
+    return '$[0]["' + header.replace("\\", "\\\\").replace('"', '\\"') + '"]'
 
 
-def _kind_ok(kind_name: Column, kind: str) -> Column:
-    absent = kind_name.isNull() | (kind_name == F.lit("VOID"))
-    if kind == "string":
-        return absent | (kind_name == F.lit("STRING"))
-    integral = kind_name.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
-    if kind == "integer":
-        return absent | integral
-    return absent | integral | kind_name.isin("FLOAT", "DOUBLE") | kind_name.startswith("DECIMAL")
+# Names of the VARIANT types that a field of each kind may have; VOID is a JSON null.
+_VARIANT_TYPES = {
+    "string": "VOID|STRING",
+    "integer": "VOID|TINYINT|SMALLINT|INT|BIGINT",
+    "number": r"VOID|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*",
+}
+
+
+def _kind_ok(field: Column, kind: str) -> Column:
+    """Whether a field is missing, null or of its kind; its type is looked up only once."""
+    return F.coalesce(F.schema_of_variant(field), F.lit("VOID")).rlike(f"^({_VARIANT_TYPES[kind]})$")
 
 
-def json_object(value: Column) -> Column:
-    """VARIANT of a message value that is UTF-8 text holding exactly one JSON object;
-    NULL for anything else (NULL, invalid UTF-8, broken JSON, arrays, trailing text)."""
+def _parsed_with_hash(value: Column) -> Column:
+    """A message's text parsed once, as the first of two list elements; the other is its hash.
+
+    The parser stops after the first value it reads. Only a text that is exactly one JSON value
+    leaves its hash in the second place; anything more, or a bracket too many, shifts it.
+    """
     text = value.cast("string")
-    shaped = F.is_valid_utf8(text) & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
-    parsed = F.try_parse_json(text)
-    # The parser stops after the first value; within a list and within an object, anything
-    # that follows it is an error, or a second value.
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = F.try_parse_json(F.concat(F.lit('{"m":'), text, F.lit("}"))).isNotNull() & listed.isNotNull()
-    return F.when(shaped & alone & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.xxhash64(text).cast("string"), F.lit('"]')))
 
 
-def _checked_fields(v: Column) -> Column:
-    ok = v.isNotNull()
+def _is_object(parsed: Column, value: Column) -> Column:
+    """Whether the value is UTF-8 text holding exactly one JSON object."""
+    text = value.cast("string")
+    whole = F.try_variant_get(parsed, "$[1]", "string") == F.xxhash64(text).cast("string")
+    kind = F.schema_of_variant(F.variant_get(parsed, "$[0]", "variant"))
+    return F.coalesce(F.is_valid_utf8(text) & whole & kind.startswith("OBJECT"), F.lit(False))
+
+
+def _checked_fields(parsed: Column, value: Column) -> Column:
+    ok = _is_object(parsed, value)
     for header, _, kind in FEED_FIELDS:
-        ok = ok & _kind_ok(F.schema_of_variant(F.variant_get(v, _path(header), "variant")), kind)
-    ok = F.coalesce(ok, F.lit(False))
+        ok = ok & _kind_ok(F.variant_get(parsed, _path(header), "variant"), kind)
     values = [
-        F.when(ok, F.try_variant_get(v, _path(header), _SPARK_TYPE[kind]).try_cast(_COLUMN_TYPE[column])).alias(column)
+        F.try_variant_get(parsed, _path(header), _SPARK_TYPE[kind]).try_cast(_COLUMN_TYPE[column]).alias(column)
         for header, column, kind in FEED_FIELDS
     ]
-    return F.struct(ok.alias("well_formed"), *values)
+    nothing = [F.lit(None).cast(_COLUMN_TYPE[column]).alias(column) for column in RECORD_COLUMNS]
+    return F.when(ok, F.struct(F.lit(True).alias("well_formed"), *values)).otherwise(F.struct(F.lit(False).alias("well_formed"), *nothing))
 
 
 def parse_messages(feed: DataFrame) -> DataFrame:
@@ -108,9 +116,9 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     generator over the parsed column: a filter on them cannot be pushed below it, so
     the optimizer never copies the parse into every field check of the filter.
     """
-    with_json = feed.withColumn("__json", json_object(F.col("value")))
-    return with_json.select(
-        *[F.col(f"`{c}`") for c in feed.columns], F.inline(F.array(_checked_fields(F.col("__json"))))
+    parsed = feed.withColumn("__parsed", _parsed_with_hash(F.col("value")))
+    return parsed.select(
+        *[F.col(f"`{c}`") for c in feed.columns], F.inline(F.array(_checked_fields(F.col("__parsed"), F.col("value"))))
     )
 
 
@@ -196,10 +204,9 @@ def duplicate_payloads(feed: DataFrame) -> DataFrame:
 
 def field_names(feed: DataFrame) -> DataFrame:
     """Distinct top-level field names among values that are UTF-8 JSON objects."""
-    keys = F.when(
-        json_object(F.col("value")).isNotNull(), F.json_object_keys(F.col("value").cast("string"))
-    )
-    return feed.select(F.explode(keys).alias("raw_name")).distinct()
+    parsed = feed.select("value", _parsed_with_hash(F.col("value")).alias("parsed"))
+    keys = F.when(_is_object(F.col("parsed"), F.col("value")), F.json_object_keys(F.col("value").cast("string")))
+    return parsed.select(F.explode(keys).alias("raw_name")).distinct()
 
 
 def read_feed_table(spark: SparkSession, path: str) -> DataFrame:

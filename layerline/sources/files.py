@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from layerline.session import remove_folder
+
 # CSV dialect of the exports: a header row, fields quoted with '"' and quotes doubled
 # inside them, so that fields may hold commas, quotes and line breaks. NULL is an empty
 # unquoted field and the empty string a quoted empty field (""). Surrounding spaces are
@@ -131,15 +133,9 @@ def staged_files(urls: DataFrame, staging_root: str, copies_in_parallel: int = 6
     """Copy the files named in ``urls.url`` into a new folder of this run under
     ``staging_root`` (see :func:`stage_urls`) and yield ``(folder, number of files)``.
     The folder, which this call created, is removed when the block ends."""
-    from layerline.session import arrow_filesystem
-
     folder = f"{staging_root.rstrip('/')}/run-{uuid.uuid4().hex}"
     copied = stage_urls(urls, folder, copies_in_parallel).agg(F.count(F.lit(1)).alias("n")).collect()[0].n
     try:
         yield folder, copied
     finally:
-        from pyarrow import fs
-
-        filesystem, root = arrow_filesystem(folder)
-        if filesystem.get_file_info(root).type != fs.FileType.NotFound:
-            filesystem.delete_dir(root)
+        remove_folder(urls.sparkSession, folder)

@@ -19,7 +19,6 @@ from layerline.plans.feed_jobs import feed_silver_records
 from layerline.session import fresh_folder, path_exists
 from layerline.sources import feed as feeds
 from layerline.tables import VersionedTable
-from layerline.tables.versioned import partition_keys
 
 
 def read_feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -58,7 +57,7 @@ def read_kafka_feed(
 
 def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Everything a file sink has committed so far; empty when it has written nothing."""
-    if not path_exists(path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -140,11 +139,8 @@ def upsert_silver(stream: DataFrame, silver: VersionedTable, checkpoint: str, bl
             if not silver.exists():
                 silver.write(incoming, partition_by=[BLOCK], operation="MERGE")
                 return
-            touched = partition_keys(incoming, [BLOCK])
-            merged = feeds.latest_per_key(
-                silver.read_partition_set(touched).unionByName(incoming), exams.ACCESSION
-            )
-            silver.replace_partitions(merged, operation="MERGE")
+            stored = silver.read_parts(silver.parts_of(incoming))
+            silver.replace_partitions(feeds.latest_per_key(stored.unionByName(incoming), exams.ACCESSION), operation="MERGE")
         finally:
             incoming.unpersist()
 
@@ -163,8 +159,8 @@ def maintain_feed_gold(stream: DataFrame, gold: VersionedTable, checkpoint: str)
 
     Each micro-batch rewrites only the months it touches: the months of its records and
     the months that currently hold one of its accessions (a correction may move an exam
-    to another month). Those months are found by a pass over the accession column and
-    the file paths only; every other month keeps its files.
+    to another month). Those months are found by a pass over the accession and date columns
+    only; every other month keeps its folder.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -175,15 +171,9 @@ def maintain_feed_gold(stream: DataFrame, gold: VersionedTable, checkpoint: str)
             if not gold.exists():
                 gold.write(incoming, partition_by=exams.GOLD_PARTITIONS, operation="MERGE")
                 return
-            last = gold.commit_at()
-            holding = gold.files_with_keys(last, incoming.select(exams.ACCESSION), [exams.ACCESSION])
-            touched = partition_keys(incoming, exams.GOLD_PARTITIONS) | {
-                last.partition_values(f) for f in holding
-            }
-            merged = feeds.latest_per_key(
-                gold.read_partition_set(touched).unionByName(incoming), exams.ACCESSION
-            )
-            gold.replace_partitions(merged, operation="MERGE", partitions=touched)
+            touched = gold.parts_of(incoming) | gold.parts_with(incoming.select(exams.ACCESSION))
+            merged = feeds.latest_per_key(gold.read_parts(touched).unionByName(incoming), exams.ACCESSION)
+            gold.replace_partitions(merged, operation="MERGE", parts=touched)
         finally:
             incoming.unpersist()
 
@@ -204,12 +194,12 @@ def read_silver(silver: VersionedTable) -> DataFrame:
 COUNT_SCHEMA = "layer string, id_paciente bigint, n_rows bigint"
 
 
-def maintain_layer_counts(stream: DataFrame, counts: VersionedTable, checkpoint: str) -> None:
+def maintain_layer_counts(stream: DataFrame, counts: VersionedTable, checkpoint: str, buckets: int = 32) -> None:
     """Running row counts per layer and patient, kept in the stream's state store.
 
     Bronze is every well-formed message, silver those passing the silver rule. Each
     micro-batch emits the (layer, patient) counts it changed, and they replace the
-    stored counts of those keys (one commit per batch; replaying a batch stores the
+    stored counts of those keys, which lie in ``buckets`` folders by their hash (one commit per batch; replaying a batch stores the
     same totals again).
     """
     records = feeds.well_formed(stream)
@@ -222,8 +212,17 @@ def maintain_layer_counts(stream: DataFrame, counts: VersionedTable, checkpoint:
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
 
+    keys = ["layer", exams.PATIENT]
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        counts.upsert(batch, ["layer", exams.PATIENT])
+        batch = batch.persist()
+        try:
+            if counts.exists():
+                counts.upsert(batch, keys)
+            else:
+                counts.write(batch, partition_by=keys, buckets=buckets, operation="MERGE")
+        finally:
+            batch.unpersist()
 
     query = (
         running.writeStream.outputMode("update")

@@ -1,50 +1,46 @@
-"""Versioned tables kept as immutable Parquet files plus a small commit history.
-
-Layout under the table path::
-
-    data/snapshot=<id>/[<partition>=<value>/...]/part-*.parquet   immutable data files
-    _history/<n>.json                                             one small file per commit
-    _history/<n>.summary.json                                     all commits up to n
-    _quality/version=<n>/part-*.parquet                           optional check results
-
-A version is the list of data files that make it up; its commit file records the files
-it added and removed (and every few versions the complete list). Every write goes to a fresh
-snapshot folder and no file is ever overwritten, so a job may read the version it is
-replacing, and old versions stay readable. The commit file is written only after the
-data write succeeded; readers go through the history, so a failed write is never seen.
-Commit files are small metadata written and listed by the driver through Arrow's file
-systems (local, mounted, S3 or HDFS); committing a version whose file already exists
-fails, which turns a second writer into an error rather than a lost update.
-
-Updates, deletes and merges rewrite only the files that hold affected rows: a first
-pass over the condition (or the merge keys) finds those files through the scan's
-``_metadata.file_path``, and the new version keeps every other file. Partition
-replacement drops the files of the partitions it replaces.
+"""Versioned tables: every version is a list of Parquet folders, kept in a small history table.
+
+Layout under the table's path::
+
+    data/<id>/[__part=<values>/]part-*.parquet     rows, written once and never changed
+    _history/version=<n>/part-*.parquet            one row per version, with its folders
+    _quality/version=<n>/run=<id>/part-*.parquet   optional check results
+
+A change writes ordinary Parquet to a new folder and then adds one row to the history. Readers go
+through the history, so they never see a failed write, and old versions stay as they were. The
+history is itself written and read by Spark, on whatever store the session is set up for.
+
+A partitioned table has a folder for every combination of values (or, with ``buckets``, for every
+hash of them). Changes rewrite only the folders that hold affected rows; without partitions they
+rewrite the whole table. The partition columns stay in the rows; the folder's name repeats them only
+to tell null from empty text. One writer at a time changes a table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-import os
-import re
 import urllib.parse
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from layerline.functions.sqltext import condition
+from layerline.functions.sqltext import is_true
 from layerline.operators import changes
-from layerline.session import arrow_filesystem
-
-SNAPSHOT = "snapshot"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from layerline.session import path_exists, remove_folder
+
+PART = "__part"
+HISTORY = (
+    "version bigint, ts_micros bigint, operation string, schema string, partition_by array<string>, buckets int, "
+    "condition string, n_updated bigint, n_deleted bigint, n_inserted bigint, n_rows bigint, "
+    "folders array<struct<path: string, part: string, n_rows: bigint>>"
+)
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -75,52 +71,50 @@ def to_micros(when: dt.datetime | str | int) -> int:
     return (when - _EPOCH) // dt.timedelta(microseconds=1)
 
 
-def _unescape(value: str) -> str:
-    return re.sub(r"%([0-9A-Fa-f]{2})", lambda m: chr(int(m.group(1), 16)), value)
+class Folder(NamedTuple):
+    path: str
+    part: str | None
+    n_rows: int
+
 
+class Layout(NamedTuple):
+    """How a table is divided: by the values of columns, or by their hash into ``buckets``."""
 
-def relative_file(uri: str) -> str:
-    """A data file's path below ``data/``, as stored in commits, from the URI Spark reports
-    (``inputFiles()`` or ``_metadata.file_path``, both URL-encoded)."""
-    raw = urllib.parse.unquote(uri)
-    return raw[raw.rindex(f"/{SNAPSHOT}=") + 1:]
+    partition_by: tuple[str, ...] = ()
+    buckets: int | None = None
 
+    def part(self) -> Column:
+        """The part that a row belongs to, as text; null differs from every value."""
+        values = [F.col(f"`{name}`") for name in self.partition_by]
+        if self.buckets:
+            return F.pmod(F.xxhash64(*values), F.lit(self.buckets)).cast("string")
+        return F.concat_ws(",", *(F.coalesce(F.concat(F.lit("."), F.url_encode(v.cast("string"))), F.lit("null")) for v in values))
 
-# Every this many versions a commit file holds its version's complete file list; the
-# others hold only the files added and removed, so commit files stay small.
-FULL_LIST_EVERY = 20
-_SUMMARY = ".summary.json"
+    def holds(self, part: str, wanted: Mapping[str, object]) -> bool:
+        """Whether a part's partition columns have the wanted values."""
+        found = dict(zip(self.partition_by, part.split(",")))
+        for name, value in wanted.items():
+            text = "null" if value is None else "." + urllib.parse.quote_plus(str(value), safe="*").replace("~", "%7E")
+            if found[name] != text:
+                return False
+        return True
 
 
-@dataclass(eq=False)
+@dataclass(frozen=True)
 class Commit:
+    """One version: its folders, and what the change that made it did."""
+
     version: int
     ts_micros: int
     operation: str
     schema: T.StructType
-    partition_by: tuple[str, ...]
-    added: tuple[str, ...]
-    removed: tuple[str, ...]
-    full: bool
-    rows_written: int | None
-    parameters: str | None
-    _resolve: Callable[[int], tuple[str, ...]] | None = field(default=None, repr=False)
-    _files: tuple[str, ...] | None = field(default=None, repr=False)
-
-    @property
-    def files(self) -> tuple[str, ...]:
-        """All data files of this version."""
-        if self._files is None:
-            self._files = self.added if self.full else self._resolve(self.version)
-        return self._files
-
-    def partition_values(self, file: str) -> tuple[str | None, ...]:
-        """Partition values of one data file, as text (NULL as None)."""
-        found: dict[str, str | None] = {}
-        for segment in file.split("/")[1:-1]:
-            name, _, raw = segment.partition("=")
-            found[_unescape(name)] = None if raw == NULL_PARTITION else _unescape(raw)
-        return tuple(found.get(p) for p in self.partition_by)
+    layout: Layout
+    folders: tuple[Folder, ...]
+    condition: str | None = None
+    n_updated: int = 0
+    n_deleted: int = 0
+    n_inserted: int = 0
+    n_rows: int = field(default=0)
 
 
 class VersionedTable:
@@ -129,111 +123,40 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.history_path = f"{self.path}/_history"
-        self.quality_path = f"{self.path}/_quality"
-        self.data_path = self._settings().get("data_path", f"{self.path}/data")
-        self._parsed: dict[str, Commit] = {}
-        self._by_version: dict[int, Commit] = {}
-
-    def _settings(self) -> dict:
-        """Table settings kept in ``_table.json`` (a clone names the data folder it shares)."""
-        filesystem, root = arrow_filesystem(self.path)
-        target = f"{root}/_table.json"
-        if filesystem.get_file_info(target).type == fs.FileType.NotFound:
-            return {}
-        with filesystem.open_input_stream(target) as src:
-            return json.loads(src.read().decode("utf-8"))
-
-    def shallow_clone(self, path: str) -> "VersionedTable":
-        """A new table at ``path`` with this table's whole history and no copied data.
-
-        The clone reads this table's data files and writes its own new files next to
-        them (fresh snapshot folders), so neither table sees the other's later commits.
-        """
-        filesystem, root = arrow_filesystem(path.rstrip("/"))
-        filesystem.create_dir(f"{root}/_history", recursive=True)
-        if filesystem.get_file_info(f"{root}/_table.json").type != fs.FileType.NotFound:
-            raise ValueError(f"a table already exists at {path}")
-        with filesystem.open_output_stream(f"{root}/_table.json") as out:
-            out.write(json.dumps({"data_path": self.data_path}).encode("utf-8"))
-        for commit in self.log():
-            with filesystem.open_output_stream(f"{root}/_history/{commit.version:020d}.json") as out:
-                out.write(json.dumps(_commit_to_json(commit)).encode("utf-8"))
-        return VersionedTable(self.spark, path)
+        self._commits: list[Commit] = []
 
     # ----------------------------------------------------------------- history
     def log(self) -> list[Commit]:
-        """All commits, oldest first: the latest summary file and the commit files after it."""
-        filesystem, root = arrow_filesystem(self.history_path)
-        infos = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
-        every = sorted(i.base_name for i in infos if i.base_name.endswith(".json"))
-        summaries = [n for n in every if n.endswith(_SUMMARY)]
-        names = [n for n in every if not n.endswith(_SUMMARY)]
-        unread = [n for n in names if n not in self._parsed]
-        if summaries and len(unread) > 1:
-            # One summary file holds every commit up to its version: read it instead of
-            # one file per commit.
-            with filesystem.open_input_stream(f"{root}/{summaries[-1]}") as src:
-                for record in json.loads(src.read().decode("utf-8")):
-                    name = f"{int(record['version']):020d}.json"
-                    if name not in self._parsed:
-                        commit = _commit_from_json(record)
-                        commit._resolve = self._files_at
-                        self._parsed[name] = commit
-        commits = []
-        for name in names:
-            if name not in self._parsed:
-                with filesystem.open_input_stream(f"{root}/{name}") as src:
-                    commit = _commit_from_json(json.loads(src.read().decode("utf-8")))
-                commit._resolve = self._files_at
-                self._parsed[name] = commit
-            commits.append(self._parsed[name])
-        commits.sort(key=lambda c: c.version)
-        self._by_version = {c.version: c for c in commits}
-        return commits
-
-    def _files_at(self, version: int) -> tuple[str, ...]:
-        """The file list of a version: the nearest complete list at or before it, then
-        the files each later commit added and removed."""
-        start = version
-        while not self._by_version[start].full:
-            start -= 1
-        files = dict.fromkeys(self._by_version[start].added)
-        for v in range(start + 1, version + 1):
-            step = self._by_version[v]
-            for f in step.removed:
-                files.pop(f, None)
-            files.update(dict.fromkeys(step.added))
-        return tuple(files)
+        """All commits, oldest first. Commits already read are not read again."""
+        known = len(self._commits)
+        if path_exists(self.spark, f"{self.path}/_history/version={known}"):
+            newer = self.spark.read.schema(HISTORY).parquet(f"{self.path}/_history").where(F.col("version") >= known)
+            for row in newer.orderBy("version").collect():
+                values = row.asDict()
+                layout = Layout(tuple(values.pop("partition_by")), values.pop("buckets"))
+                folders = tuple(Folder(*f) for f in values.pop("folders"))
+                schema = T._parse_datatype_json_string(values.pop("schema"))
+                self._commits.append(Commit(schema=schema, layout=layout, folders=folders, **values))
+        return list(self._commits)
 
     def exists(self) -> bool:
         return bool(self.log())
 
-    def history(self) -> DataFrame:
-        """``version``, ``timestamp``, ``operation`` of every commit, newest first."""
-        rows = [(c.version, c.ts_micros, c.operation) for c in self.log()]
-        return (
-            self.spark.createDataFrame(rows, "version bigint, ts_micros bigint, operation string")
-            .select("version", F.timestamp_micros("ts_micros").alias("timestamp"), "operation")
-            .orderBy(F.desc("version"))
-        )
+    def history(self, details: bool = False) -> DataFrame:
+        """``version``, ``timestamp`` and ``operation`` of every commit, newest first; with
+        ``details`` also its condition, the rows it updated, deleted and inserted, and the rows
+        that the table then had."""
+        rows = [(c.version, c.ts_micros, c.operation, c.condition, c.n_updated, c.n_deleted, c.n_inserted, c.n_rows) for c in self.log()]
+        schema = "version bigint, ts_micros bigint, operation string, condition string, n_updated bigint, n_deleted bigint, n_inserted bigint, n_rows bigint"
+        found = self.spark.createDataFrame(rows, schema).withColumn("timestamp", F.timestamp_micros("ts_micros")).orderBy(F.desc("version"))
+        more = ["condition", "n_updated", "n_deleted", "n_inserted", "n_rows"] if details else []
+        return found.select("version", "timestamp", "operation", *more)
 
-    def details(self) -> DataFrame:
-        """One row describing the latest version: path, data folder, version, commit time,
-        partition columns, number of data files, schema."""
-        c = self.commit_at()
-        row = (self.path, self.data_path, c.version, c.ts_micros, list(c.partition_by), len(c.files),
-               c.schema.simpleString())
-        schema = ("path string, data_path string, version bigint, ts_micros bigint, "
-                  "partition_by array<string>, n_files bigint, schema string")
-        return self.spark.createDataFrame([row], schema).select(
-            "path", "data_path", "version", F.timestamp_micros("ts_micros").alias("timestamp"),
-            "partition_by", "n_files", "schema",
-        )
+    def version_row_counts(self) -> DataFrame:
+        """``version``, ``timestamp``, ``operation`` and ``n_rows`` of every version."""
+        return self.history(details=True).select("version", "timestamp", "operation", "n_rows")
 
-    def commit_at(
-        self, version: int | None = None, as_of: dt.datetime | str | int | None = None
-    ) -> Commit:
+    def commit_at(self, version: int | None = None, as_of: dt.datetime | str | int | None = None) -> Commit:
         """The commit for a version number, for the version current at a time, or the latest.
 
         A time before the first version and an unknown version raise; a time after the
@@ -243,497 +166,273 @@ class VersionedTable:
         if not log:
             raise TableNotFound(f"no committed version at {self.path}")
         if version is not None:
-            for c in log:
-                if c.version == version:
-                    return c
-            raise VersionNotFound(f"version {version} does not exist at {self.path}")
+            if not 0 <= version < len(log):
+                raise VersionNotFound(f"version {version} does not exist at {self.path}")
+            return log[version]
         if as_of is not None:
-            t = to_micros(as_of)
-            earlier = [c for c in log if c.ts_micros <= t]
+            earlier = [c for c in log if c.ts_micros <= to_micros(as_of)]
             if not earlier:
                 raise VersionNotFound(f"{as_of} is before the first version of {self.path}")
             return earlier[-1]
         return log[-1]
 
     # -------------------------------------------------------------------- read
-    def read(
-        self, version: int | None = None, as_of: dt.datetime | str | int | None = None
-    ) -> DataFrame:
+    def read(self, version: int | None = None, as_of: dt.datetime | str | int | None = None) -> DataFrame:
         """Rows of a version (default: latest), with the stored schema and column order."""
-        return self.read_commit(self.commit_at(version, as_of))
+        commit = self.commit_at(version, as_of)
+        return self._rows(commit, commit.folders)
 
-    def read_partitions(
-        self, values: Mapping[str, object], version: int | None = None
-    ) -> DataFrame:
-        """Rows of the partitions whose partition columns equal ``values`` (``None`` for
-        the NULL partition). Only those partitions' files are listed and read."""
-        commit = self.commit_at(version)
-        wanted = {k: (None if v is None else str(v)) for k, v in values.items()}
-        unknown = set(wanted) - set(commit.partition_by)
-        if unknown:
-            raise ValueError(f"not partition columns of {self.path}: {sorted(unknown)}")
-        keep = []
-        for f in commit.files:
-            found = dict(zip(commit.partition_by, commit.partition_values(f)))
-            if all(found[k] == v for k, v in wanted.items()):
-                keep.append(f)
-        df = self.read_commit(commit, keep)
-        for k, v in values.items():
-            df = df.where(F.col(f"`{k}`").isNull() if v is None else F.col(f"`{k}`") == F.lit(v))
-        return df
-
-    def read_partition_set(
-        self, keys: Iterable[tuple[str | None, ...]], version: int | None = None
-    ) -> DataFrame:
-        """Rows of the partitions whose values (as text, in partition-column order, NULL as
-        None) are in ``keys``; only their files are read."""
+    def read_partitions(self, values: Mapping[str, object], version: int | None = None) -> DataFrame:
+        """Rows whose partition columns equal ``values`` (``None``: null). No other folders are
+        listed or read."""
         commit = self.commit_at(version)
-        wanted = set(keys)
-        return self.read_commit(commit, [f for f in commit.files if commit.partition_values(f) in wanted])
-
-    def read_commit(self, commit: Commit, files: Iterable[str] | None = None) -> DataFrame:
-        return self._scan(commit, files).select(*[F.col(f"`{n}`") for n in commit.schema.names])
-
-    def _scan(self, commit: Commit, files: Iterable[str] | None = None) -> DataFrame:
-        """The files of a version as one Parquet relation (``_metadata`` available)."""
-        files = list(commit.files if files is None else files)
-        read_schema = T.StructType(commit.schema.fields + [T.StructField(SNAPSHOT, T.StringType())])
-        if not files:
-            return self.spark.createDataFrame([], read_schema)
-        return (
-            self.spark.read.schema(read_schema)
-            .option("basePath", self.data_path)
-            .parquet(*[f"{self.data_path}/{f}" for f in files])
-        )
+        unknown = set(values) - set(commit.layout.partition_by)
+        if unknown or commit.layout.buckets:
+            raise ValueError(f"{self.path} has no folder for each value of {sorted(unknown or values)}")
+        return self._rows(commit, [f for f in commit.folders if commit.layout.holds(f.part, values)])
+
+    def read_parts(self, parts: Collection[str]) -> DataFrame:
+        """The latest rows of some parts (see ``parts_of``)."""
+        commit = self.commit_at()
+        return self._rows(commit, [f for f in commit.folders if f.part in parts])
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts of this table that rows with its partition columns belong to."""
+        return {r[0] for r in rows.select(self.commit_at().layout.part()).distinct().collect()}
+
+    def parts_with(self, keys: DataFrame) -> set[str]:
+        """The parts that now hold a row with one of ``keys``; reads no other columns."""
+        return self.parts_of(self.read().join(keys, keys.columns, "left_semi"))
+
+    def _rows(self, commit: Commit, folders: Collection[Folder]) -> DataFrame:
+        paths = [f.path if f.path.startswith("/") or ":" in f.path else f"{self.path}/{f.path}" for f in folders]
+        if not paths:
+            return self.spark.createDataFrame([], commit.schema)
+        return self.spark.read.schema(commit.schema).parquet(*paths)
 
     # ------------------------------------------------------------------- write
     def write(
         self,
         df: DataFrame,
         partition_by: Sequence[str] | None = None,
+        buckets: int | None = None,
         timestamp: dt.datetime | str | int | None = None,
         operation: str = "WRITE",
         allow_schema_change: bool = False,
     ) -> Commit:
         """Replace all rows with ``df`` as a new version (the table is created if needed).
 
-        A schema different from the latest version's fails unless
+        The table is divided by ``partition_by``, into ``buckets`` if given; without either it
+        stays divided as it was. A schema different from the latest version's fails unless
         ``allow_schema_change``; the failed attempt adds no version.
         """
         log = self.log()
-        last = log[-1] if log else None
-        if last is not None and not allow_schema_change and not _same_schema(last.schema, df.schema):
+        if log and not allow_schema_change and not _same_schema(log[-1].schema, df.schema):
             raise SchemaChangeError(
-                f"schema of {self.path} would change from {last.schema.simpleString()} "
-                f"to {df.schema.simpleString()}"
+                f"schema of {self.path} would change from {log[-1].schema.simpleString()} to {df.schema.simpleString()}"
             )
-        if partition_by is None:
-            partition_by = list(last.partition_by) if last is not None else []
-            partition_by = [p for p in partition_by if p in df.columns]
-        files, rows = self._write_snapshot(df, list(partition_by))
-        return self._commit(log, operation, df.schema, partition_by, files, rows, timestamp)
+        if partition_by is not None:
+            layout = Layout(tuple(partition_by), buckets)
+        else:
+            layout = log[-1].layout if log and set(log[-1].layout.partition_by) <= set(df.columns) else Layout()
+        folders, counts = self._store(df.withColumn(changes.CHANGE, F.lit(changes.INSERTED)), layout)
+        return self._commit(operation, df.schema, layout, folders, counts, timestamp)
 
     def update(
-        self,
-        where: str | Column,
-        assignments: Mapping[str, str | Column],
-        timestamp: dt.datetime | str | int | None = None,
+        self, where: str | Column, assignments: Mapping[str, str | Column], timestamp: dt.datetime | str | int | None = None
     ) -> Commit | None:
         """Assign columns where the condition is TRUE; no version when no row matches."""
-        return self._change(
-            where,
-            lambda df: changes.update_rows(df, where, assignments),
-            "UPDATE",
-            timestamp,
-            {"condition": str(where), "assignments": {k: str(v) for k, v in assignments.items()}},
-        )
+        return self._change_where("UPDATE", where, lambda df: changes.update_rows(df, where, assignments), changes.UPDATED, timestamp)
 
-    def delete(
-        self, where: str | Column, timestamp: dt.datetime | str | int | None = None
-    ) -> Commit | None:
+    def delete(self, where: str | Column, timestamp: dt.datetime | str | int | None = None) -> Commit | None:
         """Remove rows where the condition is TRUE; no version when no row matches."""
-        return self._change(
-            where,
-            lambda df: changes.delete_rows(df, where),
-            "DELETE",
-            timestamp,
-            {"condition": str(where)},
-        )
+        return self._change_where("DELETE", where, lambda df: df, changes.DELETED, timestamp)
 
     def merge(
         self,
         source: DataFrame,
-        keys: Sequence[str],
-        update_columns: Sequence[str],
-        insert_columns: Sequence[str] | None = None,
+        on: str | Sequence[str],
+        update: Mapping[str, str] | Sequence[str],
+        insert: Mapping[str, str] | Sequence[str] | None = None,
         timestamp: dt.datetime | str | int | None = None,
     ) -> Commit | None:
-        """Upsert ``source`` by key as one new version (see ``changes.merge_upsert``).
+        """Update the rows that a source row matches, insert the source rows that match none.
+
+        ``on`` is a condition, ``update`` and ``insert`` give columns their values; all are SQL text
+        in which ``target`` and ``source`` name the two sides. Names instead of a condition are
+        columns that must be equal; names instead of values take the source's column of that name
+        (``insert``: by default all that both sides have).
 
-        Fails, writing nothing, when several source rows match one target row. An empty
-        source commits nothing. Only the files holding a key of the source are rewritten;
-        source rows matching no target row are added as new files.
+        Fails, committing nothing, if several source rows match one target row. A source that
+        changes nothing commits nothing. Only parts that can hold a match are read and rewritten.
         """
-        log = self.log()
-        last = self._latest(log)
-        touched = self._files_matched_once(last, source, list(keys)) if last.files else []
-        merged = changes.merge_upsert(
-            self.read_commit(last, touched), source, keys, update_columns, insert_columns
-        )
-        files, rows = self._write_snapshot(merged, list(last.partition_by))
-        if rows == 0 and not touched:
-            # The source was empty: nothing to commit.
-            self._discard(files)
+        last = self.commit_at()
+        keys = [] if isinstance(on, str) else list(on)
+        condition = on if isinstance(on, str) else " AND ".join(f"target.`{k}` = source.`{k}`" for k in on)
+        if insert is None:
+            insert = [c for c in source.columns if c in last.schema.names]
+        update, insert = (v if isinstance(v, Mapping) else {c: f"source.`{c}`" for c in v} for v in (update, insert))
+        touched = last.folders
+        if last.layout.partition_by:
+            if set(last.layout.partition_by) <= set(keys):
+                parts = self.parts_of(source)
+            else:
+                parts = self.parts_of(self.read().alias("target").join(source.alias("source"), F.expr(condition), "left_semi"))
+            touched = tuple(f for f in last.folders if f.part in parts)
+        merged = changes.merge_rows(self._rows(last, touched), source, condition, update, insert)
+        folders, counts = self._store(merged, last.layout)
+        # Every target row comes out of the join once, unless several source rows match it.
+        repeated = counts["n_target"] - sum(f.n_rows for f in touched)
+        if repeated or not counts["n_updated"] + counts["n_inserted"]:
+            self._discard(folders)
+            if repeated:
+                raise changes.MergeConflict(f"several source rows match one row of {self.path} ({repeated} matches too many)")
             return None
-        rewritten = set(touched)
-        kept = [f for f in last.files if f not in rewritten]
-        return self._commit(
-            log, "MERGE", last.schema, last.partition_by, kept + files, rows, timestamp,
-            {"keys": list(keys), "files_rewritten": len(touched)},
-        )
+        kept = tuple(f for f in last.folders if f not in touched)
+        return self._commit("MERGE", last.schema, last.layout, kept + folders, counts, timestamp, condition)
 
-    def upsert(
-        self,
-        df: DataFrame,
-        keys: Sequence[str],
-        timestamp: dt.datetime | str | int | None = None,
-        operation: str = "MERGE",
-    ) -> Commit | None:
-        """Rows of ``df`` replace the rows with equal keys (NULL equal to NULL); other rows
-        stay. ``df`` must hold one row per key. Only files holding one of the keys are
-        rewritten. The table is created when it does not exist; an empty ``df`` commits
-        nothing."""
-        log = self.log()
-        if not log:
-            return self.write(df, timestamp=timestamp, operation=operation)
-        last = log[-1]
+    def upsert(self, df: DataFrame, keys: Sequence[str], timestamp: dt.datetime | str | int | None = None) -> Commit | None:
+        """Rows of ``df`` (one per key) replace the rows with equal keys, null being equal to null.
+
+        The parts that ``df`` belongs to are rewritten, so partition columns must be among the
+        keys. An empty ``df`` commits nothing.
+        """
+        last = self.commit_at()
+        if not set(last.layout.partition_by) <= set(keys):
+            raise ValueError(f"{self.path} is partitioned by {last.layout.partition_by}, which are not all keys")
         df = df.select(*[F.col(f"`{n}`") for n in last.schema.names])
-        incoming_keys = df.select(*[F.col(f"`{k}`") for k in keys]).distinct()
-        touched = []
-        if last.files:
-            touched = self._files_of(
-                _null_safe_join(
-                    self._scan(last).select(*[F.col(f"`{k}`") for k in keys], "_metadata.file_path"),
-                    incoming_keys, keys, "left_semi",
-                )
-            )
-        unchanged = _null_safe_join(self.read_commit(last, touched), incoming_keys, keys, "left_anti")
-        files, rows = self._write_snapshot(unchanged.unionByName(df), list(last.partition_by))
-        if rows == 0 and not touched:
-            self._discard(files)
+        parts = self.parts_of(df) if last.layout.partition_by else {None}
+        touched = tuple(f for f in last.folders if f.part in parts)
+        same = [F.col(f"old.`{k}`").eqNullSafe(F.col(f"new.`{k}`")) for k in keys]
+        others = self._rows(last, touched).alias("old").join(df.alias("new"), same, "left_anti")
+        rows = others.withColumn(changes.CHANGE, F.lit(None).cast("string")).unionByName(df.withColumn(changes.CHANGE, F.lit(changes.INSERTED)))
+        folders, counts = self._store(rows, last.layout)
+        if not counts["n_inserted"]:
+            self._discard(folders)
             return None
-        rewritten = set(touched)
-        kept = [f for f in last.files if f not in rewritten]
-        return self._commit(
-            log, operation, last.schema, last.partition_by, kept + files, rows, timestamp,
-            {"keys": list(keys), "files_rewritten": len(touched)},
-        )
+        kept = tuple(f for f in last.folders if f not in touched)
+        return self._commit("MERGE", last.schema, last.layout, kept + folders, counts, timestamp)
 
     def replace_partitions(
-        self,
-        df: DataFrame,
-        timestamp: dt.datetime | str | int | None = None,
-        operation: str = "WRITE",
-        partitions: Iterable[tuple[str | None, ...]] | None = None,
-    ) -> Commit | None:
-        """Make each partition present in ``df`` (or listed in ``partitions``, as text
-        values in partition-column order) hold exactly ``df``'s rows for it; every other
-        partition keeps its files untouched. One new version."""
-        log = self.log()
-        last = self._latest(log)
-        if not last.partition_by:
-            raise ValueError(f"{self.path} is not partitioned")
-        df = df.select(*[F.col(f"`{n}`") for n in last.schema.names])
-        touched = partition_keys(df, last.partition_by) if partitions is None else set(partitions)
-        keep = [f for f in last.files if last.partition_values(f) not in touched]
-        files, rows = self._write_snapshot(df, list(last.partition_by))
-        return self._commit(
-            log, operation, last.schema, last.partition_by, keep + files, rows, timestamp,
-            {"mode": "replace_partitions"},
-        )
-
-    def restore(
-        self, version: int, timestamp: dt.datetime | str | int | None = None
+        self, df: DataFrame, timestamp: dt.datetime | str | int | None = None, operation: str = "WRITE", parts: Collection[str] = ()
     ) -> Commit:
+        """Make each part that ``df`` has rows for, and those named by ``parts``, hold exactly these
+        rows; the others keep their folders. ``df`` is computed once."""
+        last = self.commit_at()
+        if not last.layout.partition_by:
+            raise ValueError(f"{self.path} is not partitioned")
+        df = df.select(*[F.col(f"`{n}`") for n in last.schema.names]).withColumn(changes.CHANGE, F.lit(changes.INSERTED))
+        folders, counts = self._store(df, last.layout)
+        replaced = {f.part for f in folders} | set(parts)
+        kept = tuple(f for f in last.folders if f.part not in replaced)
+        counts["n_deleted"] = last.n_rows - sum(f.n_rows for f in kept)
+        return self._commit(operation, last.schema, last.layout, kept + folders, counts, timestamp)
+
+    def restore(self, version: int, timestamp: dt.datetime | str | int | None = None) -> Commit:
         """Commit an earlier version's rows as the newest version (no data is copied)."""
-        log = self.log()
-        old = self.commit_at(version=version)
-        return self._commit(
-            log, "RESTORE", old.schema, old.partition_by, list(old.files), None, timestamp,
-            {"version": version},
-        )
+        old = self.commit_at(version)
+        return self._commit("RESTORE", old.schema, old.layout, old.folders, {}, timestamp, f"version = {version}")
 
     def copy_to(self, dest: "VersionedTable", version: int | None = None) -> tuple[Commit, int]:
-        """Write one version of this table as a new version of ``dest``, keeping its
-        partitioning; returns the commit and the rows read back from ``dest``."""
-        commit = self.commit_at(version)
-        new = dest.write(self.read_commit(commit), partition_by=list(commit.partition_by))
+        """Write one version of this table as a new version of ``dest``, divided alike; returns the
+        commit and the rows read back from ``dest``."""
+        old = self.commit_at(version)
+        new = dest.write(self._rows(old, old.folders), partition_by=old.layout.partition_by, buckets=old.layout.buckets)
         return new, dest.read(new.version).count()
 
     # -------------------------------------------------------------- validation
     def record_quality(self, version: int, results: DataFrame) -> DataFrame:
         """Store check results with the version they describe and return them as stored."""
-        target = f"{self.quality_path}/version={version}/run={uuid.uuid4().hex}"
-        results.coalesce(1).write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(target)
-
-    # ---------------------------------------------------------------- counting
-    def version_row_counts(self) -> DataFrame:
-        """``version``, ``timestamp``, ``operation``, ``n_rows`` for every version.
-
-        Rows are counted once per data file with a scan that reads no column data
-        (Parquet footers only); each version's total follows from the files its commit
-        added and removed.
-        """
-        log = self.log()
-        per_file: dict[str, int] = {}
-        groups: dict[tuple[str, ...], set[str]] = {}
-        for c in log:
-            groups.setdefault(c.partition_by, set()).update(c.added)
-        for pcols, files in groups.items():
-            if not files:
-                continue
-            schema = T.StructType(
-                [T.StructField(SNAPSHOT, T.StringType())]
-                + [T.StructField(p, T.StringType()) for p in pcols]
-            )
-            counted = (
-                self.spark.read.schema(schema)
-                .option("basePath", self.data_path)
-                .parquet(*[f"{self.data_path}/{f}" for f in sorted(files)])
-                .groupBy("_metadata.file_path")
-                .count()
-                .collect()
-            )
-            for r in counted:
-                per_file[relative_file(r[0])] = r[1]
-        rows, n = [], 0
-        for c in log:
-            n = (0 if c.full else n) + sum(per_file.get(f, 0) for f in c.added)
-            n -= sum(per_file.get(f, 0) for f in c.removed)
-            rows.append((c.version, c.ts_micros, c.operation, n))
-        schema = "version bigint, ts_micros bigint, operation string, n_rows bigint"
-        return self.spark.createDataFrame(rows, schema).select(
-            "version", F.timestamp_micros("ts_micros").alias("timestamp"), "operation", "n_rows"
-        )
+        target = f"{self.path}/_quality/version={version}/run={uuid.uuid4().hex}"
+        results.coalesce(1).write.parquet(target)
+        return self.spark.read.schema(results.schema).parquet(target)
 
     # ---------------------------------------------------------------- internals
-    def _latest(self, log: list[Commit]) -> Commit:
-        if not log:
-            raise TableNotFound(f"no committed version at {self.path}")
-        return log[-1]
-
-    def _files_of(self, rows: DataFrame) -> list[str]:
-        """The distinct data files (as stored in commits) holding ``rows``."""
-        found = rows.select(F.col("file_path")).distinct().collect()
-        return sorted({relative_file(r[0]) for r in found})
-
-    def files_with_keys(self, commit: Commit, keys_df: DataFrame, keys: Sequence[str]) -> list[str]:
-        """Files of a version holding a row whose ``keys`` appear in ``keys_df`` (a pass
-        over the key columns and file paths only)."""
-        if not commit.files:
-            return []
-        wanted = keys_df.select(*[F.col(f"`{k}`") for k in keys]).distinct()
-        return self._files_of(
-            self._scan(commit).select(*[F.col(f"`{k}`") for k in keys], "_metadata.file_path")
-            .join(wanted, list(keys), "left_semi")
-        )
-
-    def _files_matched_once(self, commit: Commit, source: DataFrame, keys: list[str]) -> list[str]:
-        """Files holding a target row that a source row matches, in one pass over the
-        target's key column; raises ``MergeConflict`` when a target key is matched by
-        several source rows."""
-        not_null = F.lit(True)
-        for k in keys:
-            not_null = not_null & F.col(f"`{k}`").isNotNull()
-        per_key = source.where(not_null).groupBy(*[F.col(f"`{k}`") for k in keys]).agg(
-            F.count(F.lit(1)).alias("__n")
-        )
-        hits = (
-            self._scan(commit)
-            .select(*[F.col(f"`{k}`") for k in keys], "_metadata.file_path")
-            .join(per_key, keys)
-            .groupBy("file_path")
-            .agg(F.max("__n").alias("__n"), F.max_by(F.struct(*keys), "__n").alias("__key"))
-            .collect()
-        )
-        clash = [h for h in hits if h["__n"] > 1]
-        if clash:
-            raise changes.MergeConflict(
-                f"several source rows match one target row of {self.path}: "
-                f"{clash[0]['__key'].asDict()} ({clash[0]['__n']} rows)"
-            )
-        return sorted({relative_file(h["file_path"]) for h in hits})
-
-    def _change(
-        self,
-        where: str | Column,
-        rewrite: Callable[[DataFrame], DataFrame],
-        operation: str,
-        timestamp: dt.datetime | str | int | None,
-        parameters: dict,
-    ) -> Commit | None:
-        log = self.log()
-        last = self._latest(log)
-        if not last.files:
-            return None
-        touched = self._files_of(self._scan(last).where(condition(where)).select("_metadata.file_path"))
+    def _change_where(self, operation, where, rewrite, change, timestamp) -> Commit | None:
+        last = self.commit_at()
+        hit = is_true(where)
+        affected = self._rows(last, last.folders).where(hit)
+        if last.layout.partition_by:
+            parts = self.parts_of(affected)
+            touched = tuple(f for f in last.folders if f.part in parts)
+        else:
+            touched = () if affected.isEmpty() else last.folders
         if not touched:
             return None
-        files, rows = self._write_snapshot(rewrite(self.read_commit(last, touched)), list(last.partition_by))
-        rewritten = set(touched)
-        kept = [f for f in last.files if f not in rewritten]
-        parameters = {**parameters, "files_rewritten": len(touched)}
-        return self._commit(
-            log, operation, last.schema, last.partition_by, kept + files, rows, timestamp, parameters
-        )
+        marked = self._rows(last, touched).withColumn(changes.CHANGE, F.when(hit, F.lit(change)))
+        folders, counts = self._store(rewrite(marked), last.layout)
+        kept = tuple(f for f in last.folders if f not in touched)
+        text = where if isinstance(where, str) else str(where)
+        return self._commit(operation, last.schema, last.layout, kept + folders, counts, timestamp, text)
 
-    def _discard(self, files: Sequence[str]) -> None:
-        """Remove the snapshot folders of files this process has just written and will not
-        commit."""
-        filesystem, root = arrow_filesystem(self.data_path)
-        for snapshot in sorted({f.split("/", 1)[0] for f in files}):
-            filesystem.delete_dir(f"{root}/{snapshot}")
-
-    def _write_snapshot(self, df: DataFrame, partition_by: list[str]) -> tuple[list[str], int]:
-        if any(c.lower() == SNAPSHOT for c in df.columns):
-            raise ValueError(f"column name {SNAPSHOT!r} is reserved by versioned tables")
-        snapshot = uuid.uuid4().hex
-        target = f"{self.data_path}/{SNAPSHOT}={snapshot}"
-        observation = Observation(f"rows_{snapshot}")
-        if partition_by:
-            # Cluster rows by partition value so each task writes few directories;
-            # adaptive execution splits a partition value holding many rows.
-            df = df.hint("rebalance", *partition_by)
-        # Counted after that shuffle, whose stage may run again and count rows twice.
-        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-        try:
-            uris = self.spark.read.schema(df.schema).parquet(target).inputFiles()
-        except AnalysisException:
-            # A partitioned write of no rows creates no directory at all.
-            uris = []
-        try:
-            rows = int(observation.get.get("rows", 0))
-        except Exception:
-            # No metrics arrive when the plan produced no partitions at all.
-            rows = 0 if not uris else self.spark.read.schema(df.schema).parquet(target).count()
-        return sorted(relative_file(u) for u in uris), rows
+    def _store(self, rows: DataFrame, layout: Layout) -> tuple[tuple[Folder, ...], dict[str, int]]:
+        """Write rows marked with what changed them to a new folder, and count the marks.
 
-    def _commit(
-        self,
-        log: list[Commit],
-        operation: str,
-        schema: T.StructType,
-        partition_by: Sequence[str],
-        files: Sequence[str],
-        rows: int | None,
-        timestamp: dt.datetime | str | int | None,
-        parameters: dict | None = None,
-    ) -> Commit:
-        version = log[-1].version + 1 if log else 0
+        Marks are counted in the tasks that write, after any shuffle: an earlier stage may run
+        again, and would count its rows twice.
+        """
+        folder = f"data/{uuid.uuid4().hex}"
+        if layout.partition_by:
+            # Each task then writes few folders; adaptive execution splits a part with many rows.
+            rows = rows.withColumn(PART, layout.part()).hint("rebalance", PART)
+        mark, observation = F.col(changes.CHANGE), Observation(folder)
+        counted = rows.observe(
+            observation,
+            F.count_if(~mark.eqNullSafe(F.lit(changes.DELETED))).alias("n_rows"),
+            F.count_if(mark == changes.UPDATED).alias("n_updated"),
+            F.count_if(mark == changes.DELETED).alias("n_deleted"),
+            F.count_if(mark == changes.INSERTED).alias("n_inserted"),
+            F.count_if(~mark.eqNullSafe(F.lit(changes.INSERTED))).alias("n_target"),
+        )
+        writer = counted.where(~mark.eqNullSafe(F.lit(changes.DELETED))).drop(changes.CHANGE).write
+        (writer.partitionBy(PART) if layout.partition_by else writer).parquet(f"{self.path}/{folder}")
+        names = ("n_rows", "n_updated", "n_deleted", "n_inserted", "n_target")
+        found = observation.get
+        counts = {name: int(found.get(name) or 0) for name in names}
+        if not layout.partition_by:
+            return (Folder(folder, None, counts["n_rows"]),), counts
+        if not counts["n_rows"]:
+            return (), counts
+        per_part = self.spark.read.schema(f"{PART} string").parquet(f"{self.path}/{folder}").groupBy(PART).count().collect()
+        parts = [(row[0], row[1]) for row in per_part]
+        return tuple(Folder(f"{folder}/{PART}={_escaped(part)}", part, n) for part, n in sorted(parts)), counts
+
+    def _discard(self, folders: Sequence[Folder]) -> None:
+        """Remove what this call has just written and will not commit."""
+        for folder in {"/".join(f.path.split("/")[:2]) for f in folders}:
+            remove_folder(self.spark, f"{self.path}/{folder}")
+
+    def _commit(self, operation, schema, layout, folders, counts, timestamp, condition=None) -> Commit:
+        log = self._commits
         if timestamp is None:
             ts = to_micros(dt.datetime.now(dt.timezone.utc))
-            if log and ts <= log[-1].ts_micros:
-                ts = log[-1].ts_micros + 1
+            ts = max(ts, log[-1].ts_micros + 1) if log else ts
         else:
             ts = to_micros(timestamp)
             if log and ts < log[-1].ts_micros:
                 raise ValueError("a commit cannot be earlier than the previous one")
-        files = tuple(files)
-        full = not log or version % FULL_LIST_EVERY == 0
-        if full:
-            added, removed = files, ()
-        else:
-            before = log[-1].files
-            now, then = set(files), set(before)
-            added = tuple(f for f in files if f not in then)
-            removed = tuple(f for f in before if f not in now)
-        commit = Commit(
-            version, ts, operation, schema, tuple(partition_by), added, removed, full, rows,
-            json.dumps(parameters or {}, default=str), self._files_at, files,
-        )
-        filesystem, root = arrow_filesystem(self.history_path)
-        target = f"{root}/{version:020d}.json"
-        filesystem.create_dir(root, recursive=True)
-        payload = json.dumps(_commit_to_json(commit)).encode("utf-8")
-        clash = ConcurrentCommit(f"version {version} of {self.path} was committed by another writer")
-        if isinstance(filesystem, fs.LocalFileSystem):
-            # Exclusive create: of two writers racing for one version, exactly one wins.
-            try:
-                handle = os.open(target, os.O_WRONLY | os.O_CREAT | os.O_EXCL, 0o644)
-            except FileExistsError:
-                raise clash from None
-            with os.fdopen(handle, "wb") as out:
-                out.write(payload)
-            self._summarize(log, commit)
-            return commit
-        if filesystem.get_file_info(target).type != fs.FileType.NotFound:
-            raise clash
-        with filesystem.open_output_stream(target) as out:
-            out.write(payload)
-        self._summarize(log, commit)
+        changed = {name: counts.get(name, 0) for name in ("n_updated", "n_deleted", "n_inserted")}
+        commit = Commit(len(log), ts, operation, schema, layout, tuple(folders), condition, **changed, n_rows=sum(f.n_rows for f in folders))
+        row = {
+            "ts_micros": ts, "operation": operation, "schema": schema.json(), "partition_by": layout.partition_by, "buckets": layout.buckets,
+            "condition": condition, **changed, "n_rows": commit.n_rows, "folders": [f._asdict() for f in commit.folders],
+        }
+        # One row, made where it is written: no Python worker has to start for it.
+        history = self.spark.range(1, numPartitions=1).select(F.inline(F.array(F.from_json(F.lit(json.dumps(row)), HISTORY)))).drop("version")
+        try:
+            history.write.parquet(f"{self.path}/_history/version={commit.version}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            raise ConcurrentCommit(f"version {commit.version} of {self.path} was committed by another writer") from None
+        self._commits.append(commit)
         return commit
 
-    def _summarize(self, log: list[Commit], commit: Commit) -> None:
-        """With each complete file list, also write one summary file of all commits so
-        far, so that opening a long history reads a few files, not one per version."""
-        if not commit.full or commit.version == 0:
-            return
-        filesystem, root = arrow_filesystem(self.history_path)
-        records = [_commit_to_json(c) for c in log] + [_commit_to_json(commit)]
-        with filesystem.open_output_stream(f"{root}/{commit.version:020d}{_SUMMARY}") as out:
-            out.write(json.dumps(records).encode("utf-8"))
-
-
-def _commit_to_json(c: Commit) -> dict:
-    return {
-        "version": c.version,
-        "ts_micros": c.ts_micros,
-        "operation": c.operation,
-        "schema": json.loads(c.schema.json()),
-        "partition_by": list(c.partition_by),
-        "full": c.full,
-        "added": list(c.added),
-        "removed": list(c.removed),
-        "rows_written": c.rows_written,
-        "parameters": c.parameters,
-    }
-
-
-def _commit_from_json(d: dict) -> Commit:
-    return Commit(
-        version=int(d["version"]),
-        ts_micros=int(d["ts_micros"]),
-        operation=d["operation"],
-        schema=T.StructType.fromJson(d["schema"]),
-        partition_by=tuple(d["partition_by"]),
-        added=tuple(d["added"]),
-        removed=tuple(d["removed"]),
-        full=bool(d["full"]),
-        rows_written=d.get("rows_written"),
-        parameters=d.get("parameters"),
-    )
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Semi or anti join on ``keys`` where NULL equals NULL."""
-    r = right.select(*[F.col(f"`{k}`").alias(f"__k{i}") for i, k in enumerate(keys)])
-    cond = None
-    for i, k in enumerate(keys):
-        c = F.col(f"`{k}`").eqNullSafe(F.col(f"__k{i}"))
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, how)
+
+def _escaped(part: str) -> str:
+    """A part's text as Spark writes it in a folder's name."""
+    return part.replace("%", "%25").replace("*", "%2A")
 
 
 def _same_schema(a: T.StructType, b: T.StructType) -> bool:
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
-
-
-def partition_keys(df: DataFrame, partition_by: Sequence[str]) -> set[tuple[str | None, ...]]:
-    """Distinct partition values of ``df`` as text (one small row per partition)."""
-    rows = df.select(*[F.col(f"`{p}`").cast("string") for p in partition_by]).distinct().collect()
-    return {tuple(r) for r in rows}

@@ -199,8 +199,8 @@ def test_streaming_upsert_rewrites_only_touched_accession_blocks(spark, scratch)
     write_feed_file(feed_df(spark, [message(251, UNIDADE="U09")], start=10), incoming, "part-1")
     streams.upsert_silver(streams.read_feed_stream(spark, incoming), silver, f"{scratch}/cp", block_size=100)
     first, second = silver.log()
-    untouched = [f for f in first.files if "accession_block=0/" in f]
-    assert untouched and set(untouched) <= set(second.files)
+    untouched = [f for f in first.folders if f.part == ".0"]
+    assert untouched and set(untouched) <= set(second.folders)
     got = sorted((r.num_exame, r.unidade) for r in streams.read_silver(silver).collect())
     assert got == [("AC00000000001", "U01"), ("AC00000000250", "U01"), ("AC00000000251", "U09")]
 
@@ -221,9 +221,9 @@ def test_feed_gold_moves_corrected_exams_between_months(spark, scratch):
     streams.maintain_feed_gold(streams.read_feed_stream(spark, incoming), gold, f"{scratch}/cp")
     got = sorted((r.num_exame, r.ANO, r.MES) for r in gold.read().collect())
     assert got == [("AC00000000001", 2024, 2), ("AC00000000002", 2024, 3), ("AC00000000003", 2024, 5)]
-    first_files, second_files = gold.log()[0].files, gold.log()[1].files
-    may = [f for f in first_files if "MES=5/" in f]
-    assert may and may == [f for f in second_files if "MES=5/" in f]
+    first_version, second_version = gold.log()
+    may = [f for f in first_version.folders if f.part == ".2024,.5"]
+    assert may and may == [f for f in second_version.folders if f.part == ".2024,.5"]
 
 
 def test_kafka_reader_needs_the_connector(spark):

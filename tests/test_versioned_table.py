@@ -1,7 +1,6 @@
 """Versions, history, time travel and row changes on a small people table."""
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,118 +110,139 @@ def test_version_row_counts(spark, people):
     assert counts == [(0, "WRITE", 3), (1, "UPDATE", 3), (2, "DELETE", 2)]
 
 
-def test_partitioned_changes_rewrite_only_touched_files(spark, scratch):
+def test_partitioned_changes_rewrite_only_touched_folders(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/months")
     df = spark.createDataFrame(
         [(1, 2024, 1, 10.0), (2, 2024, 1, 500.0), (3, 2024, 2, 20.0), (4, None, None, 30.0)],
         "k int, y int, m int, v double",
     )
     first = table.write(df, partition_by=["y", "m"])
-    assert len(first.files) == 3
+    assert len(first.folders) == 3
     updated = table.update("v > 100", {"v": "v / 37"})
-    kept = set(first.files) & set(updated.files)
-    assert len(kept) == 2 and all("y=2024/m=1" not in d for d in kept)
+    assert {f.part for f in set(first.folders) & set(updated.folders)} == {".2024,.2", "null,null"}
     deleted = table.delete("y = 2024 AND m = 2")
-    assert len(deleted.files) == 2
+    assert len(deleted.folders) == 2
     assert rows(table.read()) == rows_of([(1, 2024, 1, 10.0), (2, 2024, 1, 500.0 / 37), (4, None, None, 30.0)])
-    # Column order is restored even though partition columns are stored in paths.
     assert table.read().columns == ["k", "y", "m", "v"]
     assert rows(table.read_partitions({"y": None, "m": None})) == rows_of([(4, None, None, 30.0)])
+    assert rows(table.read_partitions({"m": 1})) == rows_of([(1, 2024, 1, 10.0), (2, 2024, 1, 500.0 / 37)])
 
 
-def test_replace_partitions_keeps_other_directories(spark, scratch):
+def test_rows_may_move_to_another_partition(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/moves")
+    table.write(spark.createDataFrame([(1, "a"), (2, "b"), (3, "b")], "k int, p string"), partition_by=["p"])
+    table.update("k = 1", {"p": "'b'"})
+    assert rows(table.read_partitions({"p": "b"})) == rows_of([(1, "b"), (2, "b"), (3, "b")])
+    table.delete("p = 'b' AND k < 3")
+    assert rows(table.read()) == [(3, "b")] and table.read_partitions({"p": "a"}).count() == 0
+
+
+def test_replace_partitions_keeps_other_folders(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/refresh")
     first = table.write(
         spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "k int, p string"), partition_by=["p"]
     )
     second = table.replace_partitions(spark.createDataFrame([(9, "b"), (8, None)], "k int, p string"))
-    assert len(set(first.files) & set(second.files)) == 1
+    assert len(set(first.folders) & set(second.folders)) == 1
     assert rows(table.read()) == rows_of([(1, "a"), (9, "b"), (8, None)])
 
 
 def test_empty_partitioned_version_is_readable(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/empty")
     commit = table.write(spark.createDataFrame([], "k int, p int"), partition_by=["p"])
-    assert commit.files == () and table.read().count() == 0
+    assert commit.folders == () and table.read().count() == 0
     assert table.read().columns == ["k", "p"]
 
 
-def test_merge_rewrites_only_files_holding_source_keys(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/files")
-    first = table.write(spark.range(0, 100, numPartitions=4).selectExpr("id", "'x' AS name"))
-    assert len(first.files) == 4
-    source = spark.createDataFrame([(5, "five"), (1000, "new")], "id bigint, name string")
+def test_merge_reads_and_rewrites_only_folders_of_its_keys(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/hashed")
+    first = table.write(spark.range(100).selectExpr("id", "'x' AS name"), partition_by=["id"], buckets=8)
+    assert len(first.folders) == 8
+    source = spark.createDataFrame([(5, "five")], "id bigint, name string")
+    read = []
+    table._rows = lambda commit, folders, rows=table._rows: read.append(len(folders)) or rows(commit, folders)
     merged = table.merge(source, ["id"], ["name"])
-    kept = set(first.files) & set(merged.files)
-    assert len(kept) == 3
-    got = {r.id: r.name for r in table.read().where("id IN (4, 5, 1000)").collect()}
-    assert got == {4: "x", 5: "five", 1000: "new"}
-    assert table.read().count() == 101
-    deleted = table.delete("id >= 75 AND id < 1000")
-    assert len(set(merged.files) & set(deleted.files)) == len(merged.files) - 1
+    assert read == [1] and len(set(first.folders) & set(merged.folders)) == 7
+    assert rows(table.read().where("name <> 'x'")) == [(5, "five")] and table.read().count() == 100
+
+
+def test_merge_with_expressions_over_both_sides(spark, scratch):
+    for partition_by in ([], ["site"]):
+        table = VersionedTable(spark, f"{scratch}/merge-{len(partition_by)}")
+        old = [(1, "a", 5, "x"), (2, "b", 5, "y"), (None, "n", 5, "y")]
+        table.write(spark.createDataFrame(old, "id bigint, name string, seen int, site string"), partition_by=partition_by)
+        source = spark.createDataFrame([(1, None, 9), (2, "B", 1), (3, "C", 2), (None, "N", 3)], "patient bigint, name string, sent int")
+        commit = table.merge(
+            source,
+            "target.id = source.patient",
+            update={"name": "source.name", "seen": "greatest(target.seen, source.sent)"},
+            insert={"id": "source.patient", "name": "upper(source.name)", "seen": "source.sent"},
+        )
+        assert (commit.operation, commit.n_updated, commit.n_inserted, commit.n_rows) == ("MERGE", 2, 2, 5)
+        assert rows(table.read()) == rows_of(
+            [(1, None, 9, "x"), (2, "B", 5, "y"), (None, "n", 5, "y"), (3, "C", 2, None), (None, "N", 3, None)]
+        )
+        with pytest.raises(ValueError):
+            table.merge(source, "target.id = source.patient", update={"nmae": "source.name"}, insert={})
+        with pytest.raises(MergeConflict):
+            table.merge(source.union(source), "target.id = source.patient", update={"name": "source.name"}, insert={})
+        assert len(table.log()) == 2
+
+
+def test_history_keeps_what_each_commit_did(spark, people):
+    people.merge(spark.createDataFrame([("Al", 1), ("New", 9)], PEOPLE), ["id"], ["name"])
+    people.delete("id > 50 AND name IS NOT NULL")
+    details = VersionedTable(spark, people.path).history(details=True).orderBy("version").drop("version", "timestamp")
+    assert [tuple(r) for r in details.collect()] == [
+        ("WRITE", None, 0, 0, 3, 3),
+        ("UPDATE", "name = 'Bob'", 1, 0, 0, 3),
+        ("MERGE", "target.`id` = source.`id`", 1, 0, 1, 4),
+        ("DELETE", "id > 50 AND name IS NOT NULL", 0, 1, 0, 3),
+    ]
+
+
+def test_history_size_does_not_follow_the_number_of_files(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/many")
+    assert len(table.write(spark.range(0, 1000, numPartitions=40)).folders) == 1
 
 
 def test_partition_values_with_special_characters(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/odd names")
-    values = [(1, "a/b c%"), (2, "x=y"), (3, None), (4, "plain")]
+    values = [(1, "a/b c%"), (2, "x=y"), (3, None), (4, "plain"), (5, ""), (6, "null"), (7, "é,*~'")]
     table.write(spark.createDataFrame(values, "k int, p string"), partition_by=["p"])
     assert rows(table.read()) == rows_of(values)
     assert [r.k for r in table.read_partitions({"p": "a/b c%"}).collect()] == [1]
+    for k, p in values:
+        assert [tuple(r) for r in table.read_partitions({"p": p}).collect()] == [(k, p)]
     table.update("k = 2", {"k": "20"})
-    assert rows(table.read()) == rows_of([(1, "a/b c%"), (20, "x=y"), (3, None), (4, "plain")])
-    assert {r.version: r.n_rows for r in table.version_row_counts().collect()} == {0: 4, 1: 4}
-
+    assert rows(table.read()) == rows_of([(20, "x=y"), *[v for v in values if v[0] != 2]])
+    assert {r.version: r.n_rows for r in table.version_row_counts().collect()} == {0: 7, 1: 7}
 
-def test_shallow_clone_shares_data_but_not_later_commits(spark, people, scratch):
-    clone = people.shallow_clone(f"{scratch}/clone")
-    assert [c.version for c in clone.log()] == [0, 1]
-    clone.delete("id = 1")
-    clone.restore(0)
-    assert [c.operation for c in clone.log()] == ["WRITE", "UPDATE", "DELETE", "RESTORE"]
-    assert len(people.log()) == 2
-    assert rows(people.read()) == rows_of([("Alice", 1), ("Robert", 100), ("Charlie", 3)])
-    assert rows(clone.read()) == rows(people.read(version=0))
-    assert rows(VersionedTable(spark, f"{scratch}/clone").read(version=2)) == rows_of([("Robert", 100), ("Charlie", 3)])
 
-
-def test_two_writers_cannot_commit_the_same_version(spark, people):
+def test_two_writers_cannot_commit_the_same_version(spark, people, monkeypatch):
     from layerline.tables import ConcurrentCommit
 
-    stale = people.log()
-    people.delete("id = 1")
+    # A second writer that read the history before the first one committed.
     other = VersionedTable(spark, people.path)
+    stale = other.log()
+    people.delete("id = 1")
+    monkeypatch.setattr(other, "log", lambda: stale)
     with pytest.raises(ConcurrentCommit):
-        # A second writer that read the history before the first one committed.
-        other._commit(stale, "WRITE", stale[-1].schema, (), stale[-1].files, None, None)
+        other.write(people.read())
     assert [c.operation for c in people.log()] == ["WRITE", "UPDATE", "DELETE"]
 
 
-def test_versions_rebuild_from_added_and_removed_files(spark, scratch, monkeypatch):
-    from layerline.tables import versioned
-
-    monkeypatch.setattr(versioned, "FULL_LIST_EVERY", 3)
-    table = VersionedTable(spark, f"{scratch}/deltas")
-    table.write(spark.range(0, 40, numPartitions=4).selectExpr("id", "id % 3 AS p"), partition_by=["p"])
+def test_every_version_stays_readable_by_another_session_of_the_table(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/versions")
+    table.write(spark.range(40).selectExpr("id", "id % 3 AS p"), partition_by=["p"])
     expected = [set(range(40))]
     for low in [35, 30, 25, 20, 15]:
         table.delete(f"id >= {low}")
         expected.append(set(range(low)))
     table.restore(2)
     expected.append(expected[2])
-    assert sorted(n for n in os.listdir(f"{scratch}/deltas/_history") if "summary" in n) == [
-        "00000000000000000003.summary.json", "00000000000000000006.summary.json"
-    ]
     fresh = VersionedTable(spark, table.path)
-    assert [c.full for c in fresh.log()] == [True, False, False, True, False, False, True]
     for v, ids in enumerate(expected):
         assert {r.id for r in fresh.read(version=v).collect()} == ids
     counts = {r.version: r.n_rows for r in fresh.version_row_counts().collect()}
     assert counts == {v: len(ids) for v, ids in enumerate(expected)}
-
-
-def test_details_of_the_latest_version(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/detail")
-    table.write(spark.range(0, 10, numPartitions=2).selectExpr("id", "id % 2 AS p"), partition_by=["p"])
-    d = table.details().first()
-    assert (d.version, d.partition_by, d.schema) == (0, ["p"], "struct<id:bigint,p:bigint>")
-    assert d.n_files == len(table.log()[0].files) >= 2 and d.data_path.endswith("/data")
