@@ -8,6 +8,8 @@ shuffle and nothing but the small result reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -207,3 +209,40 @@ def validate(df: DataFrame, layer: str, rules: Iterable[tuple[str, str]]) -> Dat
     return totals.select(F.inline(F.array(*entries))).withColumn(
         "passed", F.col("n_failed") == 0
     )
+
+
+@dataclass(frozen=True)
+class NoValueTwice:
+    """Rule: no two rows have the same value (an expression over the row); null breaks nothing."""
+
+    rule_id: str
+    value: str
+
+    def n_failed(self, df: DataFrame) -> DataFrame:
+        """Rows whose value another row has too, the first one included."""
+        counts = df.groupBy(F.expr(self.value).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        return counts.agg(F.sum(F.when(F.col("value").isNotNull() & (F.col("n") > 1), F.col("n"))).alias("n_failed"))
+
+
+@dataclass(frozen=True)
+class OccursIn:
+    """Rule: every value of ``column`` occurs in a column of another table; null breaks nothing."""
+
+    rule_id: str
+    column: str
+    table: DataFrame
+    table_column: str
+
+    def n_failed(self, df: DataFrame) -> DataFrame:
+        """Rows whose value is missing there. They are counted per value before the join, so a
+        value that most rows have is one row in it."""
+        counts = df.where(_q(self.column).isNotNull()).groupBy(_q(self.column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        known = self.table.select(_q(self.table_column).alias("value"))
+        return counts.join(known, "value", "left_anti").agg(F.sum("n").alias("n_failed"))
+
+
+def validate_across_rows(df: DataFrame, layer: str, rules: Iterable[NoValueTwice | OccursIn]) -> DataFrame:
+    """Check a layer against rules that span rows or tables; the result is shaped like that of
+    ``validate``: ``layer``, ``rule_id``, ``n_failed``, ``passed``. An empty layer passes."""
+    checked = [rule.n_failed(df).select(F.lit(layer).alias("layer"), F.lit(rule.rule_id).alias("rule_id"), F.coalesce("n_failed", F.lit(0)).cast("bigint").alias("n_failed")) for rule in rules]
+    return reduce(DataFrame.unionByName, checked).withColumn("passed", F.col("n_failed") == 0)

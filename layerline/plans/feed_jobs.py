@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from layerline.functions.dates import iso_date, month_of, utc_month_start, year_of
 from layerline.functions.names import ColumnNameCollision, clean_name_column
 from layerline.plans import exams
+from layerline.session import fresh_folder
 from layerline.sources import feed as feeds
+from layerline.tables import VersionedTable
 
 
 def exam_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +39,8 @@ def feed_export_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     lacks gives one row for the field ``num_exame``. Accessions compare upper-cased without
     outer spaces, texts exactly, NULL equals NULL and NaN counts as NULL.
     """
-    def accession(column: str) -> Column:
-        return F.upper(F.trim(F.col(column)))
-
-    feed = feeds.read_feed_table(spark, f"{data_dir.rstrip('/')}/export_feed.parquet")
-    records = feeds.well_formed(feed).withColumn(exams.ACCESSION, accession(exams.ACCESSION))
-    latest = feeds.latest_per_key(records, exams.ACCESSION)
-    export = exams_with_accession(spark, data_dir, accession)
+    latest = latest_export_messages(spark, data_dir)
+    export = export_with_accession(spark, data_dir).where("_accession IS NOT NULL")
 
     def field(column: str, kind: str) -> Column:
         text = kind == "string"
@@ -67,9 +64,48 @@ def feed_export_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.where(~same | (F.col("field") == exams.ACCESSION)).distinct()
 
 
-def exams_with_accession(spark: SparkSession, data_dir: str, accession) -> DataFrame:
-    export = spark.read.parquet(f"{data_dir.rstrip('/')}/exam_raw.parquet")
-    return export.withColumn("_accession", accession(exams.ACCESSION)).where("_accession IS NOT NULL")
+def accession() -> Column:
+    """The accession number as it is compared: upper case, without outer spaces."""
+    return F.upper(F.trim(exams.ACCESSION))
+
+
+def latest_export_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest well-formed message about each exam of the export, by its accession number."""
+    feed = feeds.read_feed_table(spark, f"{data_dir.rstrip('/')}/export_feed.parquet")
+    return feeds.latest_per_key(feeds.well_formed(feed).withColumn(exams.ACCESSION, accession()), exams.ACCESSION)
+
+
+def export_with_accession(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/exam_raw.parquet").withColumn("_accession", accession())
+
+
+def corrected_exams(export: DataFrame, latest: DataFrame) -> DataFrame:
+    """The export with each exam's latest message applied.
+
+    A message's values replace those of every row with its accession number; what it leaves out
+    or sends as null stays, as does the number itself. A message about an exam that the export
+    lacks becomes a row. Rows without a number, which may be many, take no part in the join.
+    """
+    columns = [c for c in export.columns if c != "_accession"]
+    sent = [c for c in feeds.RECORD_COLUMNS if c != exams.ACCESSION]
+    messages = latest.select(F.col(exams.ACCESSION).alias("_sent"), F.struct(*sent).alias("_new"))
+    numbered = export.where("_accession IS NOT NULL")
+    joined = numbered.join(messages, F.col("_accession") == F.col("_sent"), "left")
+    corrected = joined.select(*(F.coalesce(F.col(f"_new.{c}"), F.col(c)).alias(c) if c in sent else F.col(c) for c in columns))
+    missing = latest.join(numbered.select("_accession"), F.col(exams.ACCESSION) == F.col("_accession"), "left_anti")
+    added = missing.select(*(F.col(c) if c in feeds.RECORD_COLUMNS else F.lit(None).cast(export.schema[c].dataType).alias(c) for c in columns))
+    return corrected.unionByName(export.where("_accession IS NULL").select(*columns)).unionByName(added)
+
+
+def silver_with_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver cleaned from the export after its feed's corrections and new exams are applied.
+
+    The plain silver is the table's first version, the corrected one its next."""
+    silver = VersionedTable(spark, fresh_folder(spark, "corrected") + "/silver/exams")
+    export = export_with_accession(spark, data_dir)
+    silver.write(exams.to_silver(export.drop("_accession")))
+    silver.write(exams.to_silver(corrected_exams(export, latest_export_messages(spark, data_dir))))
+    return silver.read()
 
 
 def feed_silver_records(records: DataFrame) -> DataFrame:

@@ -79,11 +79,11 @@ def registry_latest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def patient_name_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which name each patient had from when to when, from the registry and its changes.
+def names_given(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name that the registry or a change gave a patient: ``id``, ``at``, ``name``.
 
     Of several names given at one instant the one of the latest batch holds, then the
-    greatest; the registry's own yields to any change. The same name again begins no period.
+    greatest; the registry's own yields to any change.
     """
     roster = _table(spark, data_dir, "patient_roster").select(
         "id", F.col("updated_at").alias("at"), F.struct(F.lit(0).alias("change"), F.lit(None).cast("int").alias("batch_id"), "name").alias("given")
@@ -91,7 +91,15 @@ def patient_name_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     sent = _table(spark, data_dir, "roster_changes").where("id IS NOT NULL").select(
         "id", F.col("sent_at").alias("at"), F.struct(F.lit(1).alias("change"), F.col("batch_id").cast("int").alias("batch_id"), "name").alias("given")
     )
-    names = roster.union(sent).groupBy("id", "at").agg(F.max("given").alias("given")).select("id", "at", "given.name")
+    return roster.union(sent).groupBy("id", "at").agg(F.max("given").alias("given")).select("id", "at", "given.name")
+
+
+def patient_name_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which name each patient had from when to when, from the registry and its changes.
+
+    The same name again begins no period.
+    """
+    names = names_given(spark, data_dir)
     by_time = Window.partitionBy("id").orderBy("at")
     begins = (F.row_number().over(by_time) == 1) | ~F.col("name").eqNullSafe(F.lag("name").over(by_time))
     periods = names.withColumn("begins", begins).where("begins")

@@ -11,7 +11,7 @@ import decimal
 import pandas as pd
 
 TABLES = [
-    "exam_raw", "exam_feed", "patient_roster", "roster_changes", "roster_ops", "quality_rules",
+    "exam_raw", "exam_feed", "export_feed", "patient_roster", "roster_changes", "roster_ops", "quality_rules",
 ]
 
 

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from layerline.plans import exam_jobs, feed_jobs, registry_jobs
+from layerline.plans import exam_jobs, feed_jobs, registry_jobs, review_jobs
 from layerline.plans.sql import load
 from layerline.streaming import feed as feed_streams
 
@@ -58,6 +58,12 @@ JOBS = [
     (feed_jobs.feed_redeliveries, "feed_redeliveries"),
     (feed_jobs.feed_clean_field_names, "feed_field_names"),
     (feed_jobs.feed_late_arrivals, "feed_late_arrivals"),
+    (feed_jobs.silver_with_corrections, "exam_silver_corrected"),
+    (review_jobs.layer_integrity, "exam_layer_integrity"),
+    (review_jobs.exam_dose_outliers, "exam_dose_outliers"),
+    (review_jobs.exam_open_release, "exam_open_release"),
+    (review_jobs.exam_names_as_of, "exam_names_as_of"),
+    (registry_jobs.registry_latest_changes, "registry_latest_changes"),
     (feed_streams.feed_stream_records, "feed_records"),
     (feed_streams.feed_silver_upserts, "feed_silver_latest"),
     (feed_streams.feed_gold_upserts, "feed_gold_latest"),

@@ -10,8 +10,10 @@ import json
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from layerline.plans import registry_jobs
+from layerline.plans import registry, registry_jobs
+from layerline.tables import VersionedTable
 
 from .rows import same_rows
 
@@ -132,3 +134,28 @@ def test_condition_truth_counts(spark, small_dir):
     }
     got = {r.op_id: (r.n_true, r.n_false, r.n_null) for r in registry_jobs.registry_condition_truth(spark, small_dir).collect()}
     assert got == want
+
+
+def test_commit_report_of_refused_and_unmatched_steps(spark, scratch):
+    ids = "id bigint, name string, birth_date date, sex string, site string, updated_at timestamp"
+    patients = spark.createDataFrame([(1, "a", None, "f", "U1", None), (2, None, None, "m", "U1", None)], ids)
+    batches = spark.createDataFrame([(0, 1, "x"), (0, 1, "x"), (1, 1, "y"), (1, None, "n"), (1, 5, "n")], "batch_id int, id bigint, name string")
+    steps = [
+        (1, "MERGE", None, None, 0), (2, "DELETE", "id > 9", None, None), (3, "MERGE", None, None, 7),
+        (4, "MERGE", None, None, 1), (5, "UPDATE", "name = 'n'", '{"site": "name", "name": "site"}', None), (6, "DELETE", "name IS NULL", None, None),
+    ]
+    script = spark.createDataFrame(steps, "op_id int, operation string, condition string, assignments string, batch_id int")
+    script = script.withColumn("committed_at", F.timestamp_seconds(F.lit(1_800_000_000) + F.col("op_id")))
+    table = VersionedTable(spark, f"{scratch}/patients")
+    table.write(patients, timestamp=registry.FIRST_COMMIT)
+    outcomes = registry.replay(table, script, batches)
+    report = registry.commit_report(table, script, outcomes).orderBy("op_id").drop("committed_at")
+    assert [tuple(r) for r in report.collect()] == [
+        (0, 0, "WRITE", None, None, "COMMITTED", 0, 0, 2, 2),
+        (1, None, "MERGE", None, 0, "REFUSED", 0, 0, 0, 2),
+        (2, None, "DELETE", "id > 9", None, "NO_MATCH", 0, 0, 0, 2),
+        (3, None, "MERGE", None, 7, "NO_MATCH", 0, 0, 0, 2),
+        (4, 1, "MERGE", None, 1, "COMMITTED", 1, 0, 2, 4),
+        (5, 2, "UPDATE", "name = 'n'", None, "COMMITTED", 2, 0, 0, 4),
+        (6, 3, "DELETE", "name IS NULL", None, "COMMITTED", 0, 3, 0, 1),
+    ]
