@@ -28,8 +28,11 @@ _WORD = re.compile(r"[a-z]+")
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Their content is no markup.
-_RAW = frozenset("script style textarea title noscript iframe template svg math object".split())
-_INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img".split())
+_RAW = frozenset("script style textarea title noscript iframe template svg object annotation".split())
+_INLINE = frozenset(
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img "
+    "math semantics mrow mi mn mo ms mtext mfrac msqrt mroot msub msup msubsup munder mover munderover mstyle".split()
+)
 #: Elements without article text, by tag and by a word in their class, id or role.
 _OTHER_TAGS = frozenset("nav aside footer form button select dialog menu head".split())
 _OTHER_NAMES = frozenset(
@@ -46,28 +49,52 @@ _HEAD_START = {"article": 30.0, "main": 10.0}
 _LEVELS = 4
 _SIBLING_SHARE = 0.2
 _MOST_LINKED = 0.5
+_FEW_LINKS = 0.25
+#: An element named like something else is the article's own if it holds most of the text and the
+#: title, or nearly all of the text: its name then says what the page has or lacks beside it.
+_MOST_TEXT, _NEARLY_ALL = 0.5, 0.8
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "other", "points", "length", "linked")
+    __slots__ = ("tag", "parent", "other", "named", "titled", "points", "length", "linked")
 
-    def __init__(self, tag: str, parent: _Element | None, other: bool):
+    def __init__(self, tag: str, parent: _Element | None, other: bool, named: bool):
         self.tag, self.parent, self.other = tag, parent, other
+        # The innermost element from here up whose name says that it is no article text.
+        self.named = self if named else parent.named if parent else None
+        self.titled = False
         self.points = self.length = self.linked = 0.0
 
 
-def _is_other(tag: str, attributes: str, inside_article: bool) -> bool:
+def _named_other(tag: str, attributes: str, inside_article: bool) -> bool:
     names = {word for values in _NAMES.findall(attributes) for word in _WORD.findall("".join(values).lower())} if "=" in attributes else set()
     if tag in ("article", "main", "body", "html"):
         return bool(names & {"comment", "comments", "reply", "replies"})
-    if tag in _OTHER_TAGS or names & _OTHER_NAMES:
-        return True
-    return not inside_article and (tag in _PAGE_HEADS or bool(names & _PAGE_HEADS))
+    return bool(names & _OTHER_NAMES) or not inside_article and (tag in _PAGE_HEADS or bool(names & _PAGE_HEADS))
+
+
+def _own_blocks(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """The blocks outside elements that are named like something else, and are."""
+    held: dict[_Element, int] = {}
+    for owner, text, _ in blocks:
+        element = owner.named
+        while element:
+            held[element] = held.get(element, 0) + len(text)
+            element = element.parent.named if element.parent else None
+    total = sum(len(text) for _, text, _ in blocks)
+    left_out = {e for e, length in held.items() if length <= total * (_MOST_TEXT if e.titled else _NEARLY_ALL)}
+
+    def is_own(element: _Element | None) -> bool:
+        while element and element not in left_out:
+            element = element.parent.named if element.parent else None
+        return element is None
+
+    return [block for block in blocks if is_own(block[0].named)] if left_out else blocks
 
 
 def _blocks(page: str) -> list[tuple[_Element, str, int]]:
     """Blocks of text in page order: the element, the text, and characters in links."""
-    root = _Element("html", None, False)
+    root = _Element("html", None, False, False)
     path, blocks, parts, linked, at = [root], [], [], 0, 0
 
     def end_block() -> None:
@@ -118,7 +145,10 @@ def _blocks(page: str) -> list[tuple[_Element, str, int]]:
                     break
             parent = path[-1]
             inside = any(e.tag == "article" for e in path)
-            path.append(_Element(tag, parent, parent.other or _is_other(tag, attributes, inside)))
+            path.append(_Element(tag, parent, parent.other or tag in _OTHER_TAGS, _named_other(tag, attributes, inside)))
+            if tag in ("h1", "article", "main") and not path[-1].other:
+                for element in path:
+                    element.titled = True
     add(page[at:])
     end_block()
     return blocks
@@ -136,7 +166,7 @@ def _whole_around(best: _Element) -> _Element | None:
 
 def main_text(page: str) -> str:
     """The article's blocks, each with single spaces, joined by empty lines; or nothing."""
-    blocks = _blocks(page)
+    blocks = _own_blocks(_blocks(page))
     touched: dict[int, _Element] = {}
     for owner, text, linked in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3.0)
@@ -161,12 +191,17 @@ def main_text(page: str) -> str:
     whole = _whole_around(best)
     kept = {id(whole or best)}
     alone = best.tag == "article" or whole not in (None, best)
+    around = best.parent
+    if not alone and around and around.tag not in ("body", "html") and around.linked < _FEW_LINKS * around.length:
+        # A title or paragraphs beside the best part: both belong to what holds them.
+        alone = any(owner.tag in _PARAGRAPHS and owner.parent is around for owner, _, _ in blocks)
+        kept = {id(around)} if alone else kept
     if not alone:
         kept |= {key for key, element in touched.items() if element.parent is best.parent and score(element) >= least}
 
     def belongs(owner: _Element, text: str, linked: int) -> bool:
         if owner.tag in _PARAGRAPHS and owner.parent is best.parent and not alone:
-            return len(text) > 80 and linked < len(text) / 4
+            return linked < _FEW_LINKS * len(text)
         element: _Element | None = owner
         while element:
             if id(element) in kept:

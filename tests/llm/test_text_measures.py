@@ -96,6 +96,32 @@ def test_whole_article_is_kept_around_its_largest_part():
         assert page_text.main_text(page).split("\n\n") == parts
 
 
+def test_names_of_outer_elements_lose_no_article():
+    sentence = "A sentence of this invented page, with commas, that is long enough. "
+    parts = ["Title", sentence * 3 + "One.", "Short.", sentence * 4 + "Two."]
+    article = f"<h1>{parts[0]}</h1><p>{parts[1]}</p><p>{parts[2]}</p><p>{parts[3]}</p>"
+    beside = f"<div class='sidebar'><p>{sentence}</p></div><section id='comments'><p>{sentence * 2}</p></section>"
+    for name in ("has-sidebar", "has-banner", "no-comments", "comments-open", "menu-closed"):
+        for page in (
+            f"<body class='{name}'><div>{article}</div>{beside}</body>",
+            f"<body><div class='{name}'><article class='{name}'>{article}</article>{beside}</div></body>",
+            f"<body><div class='{name}'><main>{article}</main></div>{beside}</body>",
+        ):
+            assert page_text.main_text(page).split("\n\n") == [" ".join(part.split()) for part in parts], page
+
+
+def test_title_and_short_blocks_beside_the_inner_part_are_kept():
+    sentence = "A sentence of this invented page, with commas, that is long enough to count."
+    inner = "".join(f"<p>{sentence} {k}</p>" for k in range(8))
+    page = f"<body><ul><li><a href='/'>Home</a></ul><div><h1>Title</h1><p>By a writer</p><div>{inner}</div><h2>End</h2></div></body>"
+    assert page_text.main_text(page).split("\n\n") == ["Title", "By a writer", *(f"{sentence} {k}" for k in range(8)), "End"]
+
+
+def test_formulas_are_text():
+    page = "<article><p>Here, <math><mi>x</mi><mo>=</mo><msup><mi>y</mi><mn>2</mn></msup></math> holds.</p></article>"
+    assert page_text.main_text(page) == "Here, x=y2 holds."
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(None,), ("",), ("<" * 2000,), ("<div>" * 3000 + "text",), ("<p a='>'>x, y<p>z",)], "html string")
     texts = [row[0] for row in pages.select(page_text.page_main_text("html")).collect()]
