@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from layerline.llm.words import give_back_memory
+
 #: Splits a text into the pieces that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_STATES = 100_000
@@ -257,6 +259,7 @@ def _id_lists(codec: BytePairCodec, texts: pa.Array) -> pa.ListArray:
     for text in texts:
         ids.frombytes(codec.encode(text.as_py() or "").tobytes())
         bounds.append(len(ids))
+    give_back_memory()
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
 

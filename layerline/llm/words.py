@@ -7,6 +7,7 @@ where it is longer, the single text.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -58,6 +59,16 @@ def text_groups(texts: pa.Array, group_bytes: int = GROUP_BYTES) -> Iterator[Tex
         end = min(max(end, row + 1), len(texts))
         yield TextGroup(row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
         row = end
+    give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system. Python workers live on from stage to stage, and what
+    they keep for later is missing in the next one."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
