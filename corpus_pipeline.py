@@ -59,7 +59,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     earlier stages.
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    vocabulary = byte_pairs.Vocabulary(spark, path, max_states=40_000, max_known=200_000)
+    vocabulary = byte_pairs.Vocabulary(spark, path, max_states=40_000, max_known=100_000)
     return docs.select("doc_id", "source", byte_pairs.token_ids(vocabulary, F.col("text")).alias("token_ids"))
 
 
