@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from layerline.functions.names import normalize_columns
 from layerline.session import remove_folder
 
 # CSV dialect of the exports: a header row, fields quoted with '"' and quotes doubled
@@ -56,6 +57,33 @@ def read_csv_text(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(paths)
 
 
+# Text that a type can hold and give back unchanged: no leading zeros, spaces or plus signs.
+_FITS = {
+    "bigint": r"^(0|-?[1-9][0-9]*)$",
+    "double": r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?|NaN)$",
+    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+}
+
+
+def fitting_types(texts: DataFrame) -> dict[str, str]:
+    """For every text column the first of bigint, double and date that all its values fit, else
+    string. All columns are checked in one pass; nothing depends on the day or the time zone, and
+    a time such as ``08:30`` stays text."""
+    checks = []
+    for name in texts.columns:
+        value = F.col(f"`{name}`")
+        misfits = [F.count_if(value.isNotNull() & ~F.coalesce(value.rlike(p) & value.try_cast(t).isNotNull(), F.lit(False))).alias(t) for t, p in _FITS.items()]
+        checks.append(F.struct(F.count(value).alias("values"), *misfits).alias(name))
+    counts = texts.agg(*checks).first()
+    return {name: next((t for t in _FITS if found["values"] and not found[t]), "string") for name, found in zip(texts.columns, counts)}
+
+
+def read_untidy_csv(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+    """CSV files with any header row: names made safe for storage, types taken from the values."""
+    texts = normalize_columns(read_csv_text(spark, paths))
+    return texts.select(*(F.col(f"`{name}`").cast(kind).alias(name) for name, kind in fitting_types(texts).items()))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV files in the same dialect :func:`read_csv` reads."""
     df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
