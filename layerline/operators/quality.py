@@ -11,7 +11,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -246,3 +247,12 @@ def validate_across_rows(df: DataFrame, layer: str, rules: Iterable[NoValueTwice
     ``validate``: ``layer``, ``rule_id``, ``n_failed``, ``passed``. An empty layer passes."""
     checked = [rule.n_failed(df).select(F.lit(layer).alias("layer"), F.lit(rule.rule_id).alias("rule_id"), F.coalesce("n_failed", F.lit(0)).cast("bigint").alias("n_failed")) for rule in rules]
     return reduce(DataFrame.unionByName, checked).withColumn("passed", F.col("n_failed") == 0)
+
+
+def observed(observation: Observation) -> dict[str, int] | None:
+    """The counts that an observation took, or None if Spark found the plan empty beforehand and
+    ran no task that could count."""
+    try:
+        return {name: int(n) for name, n in observation.get.items()}
+    except Py4JJavaError:
+        return None

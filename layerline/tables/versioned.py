@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerline.functions.sqltext import is_true
-from layerline.operators import changes
+from layerline.operators import changes, quality
 from layerline.session import path_exists, remove_folder
 
 PART = "__part"
@@ -387,8 +387,11 @@ class VersionedTable:
         writer = counted.where(~mark.eqNullSafe(F.lit(changes.DELETED))).drop(changes.CHANGE).write
         (writer.partitionBy(PART) if layout.partition_by else writer).parquet(f"{self.path}/{folder}")
         names = ("n_rows", "n_updated", "n_deleted", "n_inserted", "n_target")
-        found = observation.get
-        counts = {name: int(found.get(name) or 0) for name in names}
+        counts = quality.observed(observation)
+        if not counts:
+            if not self.spark.read.schema("none string").parquet(f"{self.path}/{folder}").isEmpty():
+                raise RuntimeError(f"rows written to {self.path}/{folder} were not counted")
+            counts = dict.fromkeys(names, 0)
         if not layout.partition_by:
             return (Folder(folder, None, counts["n_rows"]),), counts
         if not counts["n_rows"]:

@@ -129,7 +129,7 @@ def test_gold_month_read_lists_only_its_directory(spark, scratch):
     pipeline.run_layers(spark, small_export(spark), tables)
     month = tables.gold.read_partitions({"ANO": 2024, "MES": 2})
     files = month.inputFiles()
-    assert files and all("ANO=2024/MES=2/" in f for f in files)
+    assert files and all("/__part=.2024,.2/" in f for f in files)
     assert month.count() == 3
 
 
