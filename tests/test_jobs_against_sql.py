@@ -8,6 +8,7 @@ import pytest
 from layerline.plans import exam_jobs, feed_jobs, registry_jobs, review_jobs
 from layerline.plans.sql import load
 from layerline.streaming import feed as feed_streams
+from layerline.streaming import redeliveries
 
 from .rows import duck, same_rows
 
@@ -68,6 +69,7 @@ JOBS = [
     (feed_streams.feed_silver_upserts, "feed_silver_latest"),
     (feed_streams.feed_gold_upserts, "feed_gold_latest"),
     (feed_streams.feed_layer_quality_stream, "feed_layer_counts"),
+    (redeliveries.feed_records_once, "feed_first_deliveries"),
 ]
 
 
