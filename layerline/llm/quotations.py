@@ -1,10 +1,12 @@
 """Reply threads from messages that quote each other.
 
 Lines that begin with ``>`` are quoted, once per mark. A message's own lines and its quoted
-passages are normalised (letters and digits only) and hashed, whole and line by line. Each
-quoted hash is joined to the message that wrote the passage first, so a much-quoted passage
-has one partner. A message replies to the message with most of its least nested quotes; if
-that one is missing, deeper quotes lead to the next message up the thread.
+passages are normalised (letters and digits only) and hashed, whole and line by line. Each hash
+is also taken together with the quotes below the passage, 1, 2, 4, 8... levels of them. Quoted
+hashes are looked up among the own passages of all earlier messages. A message replies to the
+latest one that wrote its least nested quotes and that agrees with most of the quotes below
+them, so a short answer that many have given leads to the right one. If that message is
+missing, deeper quotes lead to the next one up the thread.
 
 Messages keep their own text, without quotes and the lines that introduce them. A message
 that quotes nothing known begins a thread. Null texts are messages without text. Rows that are
@@ -17,26 +19,44 @@ import hashlib
 import re
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
 
+from layerline.llm.hot_keys import join_by_key
 from layerline.llm.words import stored
 
 _MARKS = re.compile(r"\s{0,3}((?:>[ \t]?)+)")
 _INTRODUCTION = re.compile(r"(On|Am|Le|El)\b.*(wrote|schrieb|a écrit|escribió)\s*:\s*")
 _OTHER_SIGNS = re.compile(r"[\W_]+")
 
-_PASSAGE = StructType([StructField("level", IntegerType()), StructField("hash", LongType()), StructField("letters", IntegerType())])
+_NUMBERS = ("level", "below", "letters")
+_PASSAGE = StructType([StructField("hash", BinaryType()), *(StructField(name, IntegerType()) for name in _NUMBERS)])
 _PARSED = StructType([StructField("own_text", StringType()), StructField("passages", ArrayType(_PASSAGE))])
 
 
-def _hashed(level: int, lines: list[str]) -> list[dict]:
-    """The passage as a whole and each of its lines."""
-    units = dict.fromkeys(_OTHER_SIGNS.sub(" ", text.lower()).strip() for text in [" ".join(lines), *lines])
-    digest = lambda unit: int.from_bytes(hashlib.blake2b(unit.encode(), digest_size=8).digest(), "big", signed=True)
-    return [{"level": level, "hash": digest(unit), "letters": len(unit)} for unit in units if unit]
+def _normalised(lines: list[str]) -> str:
+    return _OTHER_SIGNS.sub(" ", " ".join(lines).lower()).strip()
+
+
+def _digest(*parts: bytes) -> bytes:
+    return hashlib.blake2b(b"\n".join(parts), digest_size=16).digest()
+
+
+def _passages(runs: list[tuple[int, list[str]]]) -> list[dict]:
+    """Every run of lines and each of its lines, alone and with 1, 2, 4... levels below it."""
+    deepest = max(level for level, _ in runs)
+    whole = [_normalised([line for at, lines in runs if at == level for line in lines]).encode() for level in range(deepest + 1)]
+    found = []
+    for level in {level for level, _ in runs}:
+        units = dict.fromkeys(_normalised(unit) for at, lines in runs if at == level for unit in (lines, *([line] for line in lines)))
+        below = 0
+        while level + below <= deepest:
+            quotes = _digest(*whole[level + 1 : level + 1 + below])
+            found += [{"hash": _digest(unit.encode(), quotes), "level": level, "below": below, "letters": len(unit)} for unit in units if unit]
+            below = 2 * below or 1
+    return found
 
 
 def parse_message(text: str) -> dict:
@@ -54,59 +74,84 @@ def parse_message(text: str) -> dict:
             runs.append((level, []))
         runs[-1][1].append(body)
     own = "\n".join("\n".join(lines) for level, lines in runs if level == 0).strip()
-    return {"own_text": own, "passages": [unit for level, lines in runs for unit in _hashed(level, lines)]}
+    return {"own_text": own, "passages": _passages(runs) if runs else []}
 
 
 @arrow_udf(_PARSED)
 def parsed_messages(texts: pa.Array) -> pa.Array:
-    passages = pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("letters", pa.int32())]))
+    passages = pa.list_(pa.struct([("hash", pa.binary()), *((name, pa.int32()) for name in _NUMBERS)]))
     return pa.array([parse_message(text.as_py() or "") for text in texts], pa.struct([("own_text", pa.string()), ("passages", passages)]))
 
 
 def message_key() -> Column:
-    """A number for a message's id, time and text, as ids may repeat or be missing."""
-    return F.xxhash64(*(part for name in ("message_id", "sent", "text") for part in (F.col(name).isNull(), F.col(name))))
+    """A digest of a message's id, time and text, as ids may repeat or be missing."""
+    return F.md5(F.to_json(F.struct("message_id", "sent", "text")))
+
+
+def latest_writers(spark: SparkSession, passages: DataFrame) -> DataFrame:
+    """Quoted passages with ``writer``, the latest earlier message that has them as its own.
+
+    All passages are sorted by hash and message and cut into slices of like size, so that one
+    that fills a large part of the table is spread over many tasks. Where a hash goes on in
+    the next slice, that slice is told the last writer before it.
+    """
+    order = ["hash", "message", "own"]  # quotes come before the passages of the same message
+    dealt = stored(spark, passages.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()), "passages")
+    writer = F.when(F.col("own"), F.col("message"))
+    # No more hashes than slices can go on from one slice to the next.
+    long = dealt.groupBy("hash").agg(F.min("slice").alias("low"), F.max("slice").alias("high")).where("low < high").select("hash")
+    ends = dealt.join(F.broadcast(long), "hash").groupBy("hash", "slice").agg(F.max(writer).alias("latest"))
+    earlier = Window.partitionBy("hash").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select("hash", "slice", F.max("latest").over(earlier).alias("before"))
+    within = Window.partitionBy("hash", "slice").orderBy("message", "own").rowsBetween(Window.unboundedPreceding, -1)
+    found = dealt.withColumn("latest", F.last(writer, ignorenulls=True).over(within)).where("NOT own")
+    found = found.join(F.broadcast(ends), ["hash", "slice"], "left").withColumn("writer", F.coalesce("latest", "before"))
+    return found.where("writer IS NOT NULL").select("message", "level", "below", "letters", "writer")
+
+
+def thread_starts(spark: SparkSession, links: DataFrame) -> DataFrame:
+    """For every message its thread's first one (``up``, ``up_id``) and the ``depth`` below it.
+
+    ``links`` holds ``message_key``, the message above (itself, if none) and the depth, 0 or 1.
+    Each pass doubles the steps; messages that have reached the top take no further part.
+    """
+    links = stored(spark, links.withColumn("at_top", F.col("depth") == 0), "replies")
+    while not links.where("NOT at_top").isEmpty():
+        open_links = links.where("NOT at_top").select("message_key", "up", "depth")
+        above = links.select(F.col("message_key").alias("up"), F.col("up").alias("next"), F.col("up_id"), F.col("depth").alias("steps"), "at_top")
+        above = open_links.groupBy("up").agg(F.count("*").alias("replies")).join(above, "up")
+        further = join_by_key(open_links, above, "up", "replies").select(
+            "message_key", F.col("next").alias("up"), "up_id", (F.col("depth") + F.col("steps")).alias("depth"), "at_top"
+        )
+        links = stored(spark, links.where("at_top").unionByName(further), "replies")
+    return links.drop("at_top")
 
 
 def reply_threads(spark: SparkSession, messages: DataFrame) -> DataFrame:
-    """Messages in reply order: ``mailbox``, ``thread_id``, ``depth``, ``message_id``,
-    ``reply_to`` and ``text`` without quotes; ``thread_key``, ``message_key`` and ``reply_key``
-    tell messages of the same id apart.
+    """Messages in reply order: ``thread_id``, ``depth``, ``message_id``, ``reply_to`` and
+    ``text`` without quotes; ``thread_key``, ``message_key`` and ``reply_key`` tell messages of
+    the same id apart.
 
-    ``messages`` holds ``mailbox``, ``message_id``, ``sent`` (any order of sending) and
-    ``text``; quotes are looked up within the mailbox. Every message comes after the one it
+    ``messages`` holds ``message_id``, ``sent`` (anything that sorts by time of sending) and
+    ``text``. Quotes are looked up in the whole table. Every message comes after the one it
     replies to.
     """
-    once = messages.select("mailbox", "message_id", "sent", "text").distinct()
-    once = once.select("mailbox", "message_id", "sent", message_key().alias("message_key"), parsed_messages("text").alias("m"))
-    parsed = stored(spark, once.select("mailbox", "message_id", "sent", "message_key", "m.*"), "messages")
-    message = F.struct("sent", "message_id", "message_key")
-    passages = parsed.select("mailbox", message.alias("message"), F.explode("passages").alias("p")).select("mailbox", "message", "p.*")
-    writers = passages.where("level = 0").groupBy("mailbox", "hash").agg(F.min("message").alias("writer"))
-    quotes = passages.where("level > 0").withColumnRenamed("mailbox", "_mailbox").withColumnRenamed("hash", "_hash")
-    found = quotes.join(writers, F.col("_mailbox").eqNullSafe(F.col("mailbox")) & (F.col("_hash") == F.col("hash"))).where("writer < message")
-    votes = found.groupBy("mailbox", "message.message_key", "level", "writer").agg(F.sum("letters").alias("letters"))
-    best = F.min(F.struct("level", (-F.col("letters")).alias("fewer"), "writer")).alias("best")
-    replies = votes.groupBy(F.col("mailbox").alias("_mailbox"), F.col("message_key").alias("_key")).agg(best)
-    replies = replies.select("_mailbox", "_key", F.col("best.writer.message_id").alias("reply_to"), F.col("best.writer.message_key").alias("reply_key"))
-    same = F.col("mailbox").eqNullSafe(F.col("_mailbox")) & (F.col("message_key") == F.col("_key"))
-    links = parsed.join(replies, same, "left").select(
-        "mailbox", "message_key", "reply_to", "reply_key", F.coalesce("reply_key", "message_key").alias("up"),
-        F.when(F.col("reply_key").isNull(), F.col("message_id")).otherwise(F.col("reply_to")).alias("up_id"), F.col("reply_key").isNotNull().cast("int").alias("depth"),
+    once = messages.select("message_id", "sent", "text").distinct()
+    once = once.select("message_id", "sent", message_key().alias("message_key"), parsed_messages("text").alias("m"))
+    parsed = stored(spark, once.select("message_id", "sent", "message_key", "m.*"), "messages")
+    message = F.struct("sent", "message_id", "message_key").alias("message")
+    passages = parsed.select(message, F.explode("passages").alias("p")).select("message", "p.*", (F.col("p.level") == 0).alias("own"))
+    votes = latest_writers(spark, passages).groupBy("message.message_key", "level", "below", "writer").agg(F.sum("letters").alias("letters"))
+    best = F.max(F.struct((-F.col("level")).alias("nearness"), "below", "letters", "writer")).alias("best")
+    replies = votes.groupBy("message_key").agg(best).select(
+        "message_key", F.col("best.writer.message_id").alias("reply_to"), F.col("best.writer.message_key").alias("reply_key")
     )
-    links = stored(spark, links, "replies")
-    while True:  # each pass doubles the number of steps up the thread
-        above = links.select(F.col("mailbox").alias("_mailbox"), F.col("message_key").alias("_key"), F.col("up").alias("_up"), F.col("up_id").alias("_up_id"), F.col("depth").alias("_depth"))
-        joined = links.join(above, F.col("mailbox").eqNullSafe(F.col("_mailbox")) & (F.col("up") == F.col("_key")))
-        further = joined.select(
-            "mailbox", "message_key", "reply_to", "reply_key", F.col("_up").alias("up"), F.col("_up_id").alias("up_id"),
-            (F.col("depth") + F.col("_depth")).alias("depth"), (F.col("_depth") > 0).alias("moved"),
-        )
-        further = stored(spark, further, "replies")
-        links = further.drop("moved")
-        if further.where("moved").isEmpty():
-            break
-    own = parsed.select(F.col("mailbox").alias("_mailbox"), F.col("message_key").alias("_key"), "message_id", "sent", F.col("own_text").alias("text"))
-    threads = links.join(own, same).withColumnRenamed("up", "thread_key").withColumnRenamed("up_id", "thread_id")
-    order = ["mailbox", "thread_id", "thread_key", "depth", "sent", "message_id", "message_key"]
-    return threads.orderBy(*order).select("mailbox", "thread_id", "depth", "message_id", "reply_to", "text", "thread_key", "message_key", "reply_key")
+    linked = stored(spark, parsed.drop("passages").join(replies, "message_key", "left"), "linked-messages")
+    is_reply = F.col("reply_key").isNotNull()
+    starts = thread_starts(spark, linked.select(
+        "message_key", F.coalesce("reply_key", "message_key").alias("up"),
+        F.when(is_reply, F.col("reply_to")).otherwise(F.col("message_id")).alias("up_id"), is_reply.cast("int").alias("depth"),
+    ))
+    threads = linked.join(starts, "message_key").withColumnsRenamed({"up": "thread_key", "up_id": "thread_id", "own_text": "text"})
+    threads = threads.orderBy("thread_id", "thread_key", "depth", "sent", "message_id", "message_key")
+    return threads.select("thread_id", "depth", "message_id", "reply_to", "text", "thread_key", "message_key", "reply_key")

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -86,35 +88,64 @@ def test_queries_in_small_remote_groups_get_all_their_neighbours(spark):
 
 #: Invented mails that quote each other.
 MAILS = [
-    ("m", 1, 1, "Shall we meet?\nOn Monday."),
-    ("m", 2, 2, "On 3 May A wrote:\n> Shall we meet?\n> On Monday.\nYes, gladly."),
-    ("m", 3, 3, "> > Shall we meet?\n> Yes, gladly.\nFine."),
-    ("m", 4, 4, ">> On Monday.\n> a mail that is lost\nToo late?"),
-    ("m", 5, 5, "Something else"),
-    ("n", 1, 1, "> Something else\nno such mail here"),
-    ("n", 2, 2, None),
-    ("n", 2, 2, None),
+    (1, 1, "Shall we meet?\nOn Monday."),
+    (2, 2, "On 3 May A wrote:\n> Shall we meet?\n> On Monday.\nYes, gladly."),
+    (3, 3, "> > Shall we meet?\n> Yes, gladly.\nFine."),
+    (4, 4, ">> On Monday.\n> a mail that is lost\nToo late?"),
+    (5, 5, "Something else"),
+    (6, 6, "> Something new\nno such mail here"),
+    (7, 7, None),
+    (7, 7, None),
 ]
+MAIL_SCHEMA = "message_id long, sent long, text string"
 
 
 def test_threads_follow_the_quotes(spark):
-    rows = reply_threads(spark, spark.createDataFrame(MAILS, "mailbox string, message_id long, sent long, text string")).collect()
-    found = {(row.mailbox, row.message_id): (row.reply_to, row.thread_id, row.depth, row.text) for row in rows}
-    assert found["m", 2] == (1, 1, 1, "Yes, gladly.") and found["m", 3] == (2, 1, 2, "Fine.")
-    assert found["m", 4] == (1, 1, 1, "Too late?") and found["m", 5][:3] == (None, 5, 0)
-    assert found["n", 1] == (None, 1, 0, "no such mail here") and found["n", 2] == (None, 2, 0, "") and len(rows) == 7
+    rows = reply_threads(spark, spark.createDataFrame(MAILS, MAIL_SCHEMA)).collect()
+    found = {row.message_id: (row.reply_to, row.thread_id, row.depth, row.text) for row in rows}
+    assert found[2] == (1, 1, 1, "Yes, gladly.") and found[3] == (2, 1, 2, "Fine.")
+    assert found[4] == (1, 1, 1, "Too late?") and found[5][:3] == (None, 5, 0)
+    assert found[6] == (None, 6, 0, "no such mail here") and found[7] == (None, 7, 0, "") and len(rows) == 7
+    assert reply_threads(spark, spark.createDataFrame([], MAIL_SCHEMA)).count() == 0
 
 
 def test_messages_that_share_an_id_are_all_kept(spark):
     # Invented mails: two under one id, two without an id, and one sent twice.
-    mails = [("m", 1, 1, "Who has the key?"), ("m", 1, 1, "Where is the lamp?"), ("m", None, None, "One"), ("m", None, None, "Two")]
-    mails += [("m", 2, 2, "> Who has the key?\nI do."), ("m", 3, 3, "> Where is the lamp?\nUpstairs.")] * 2
-    rows = {row.text: row for row in reply_threads(spark, spark.createDataFrame(mails, "mailbox string, message_id long, sent long, text string")).collect()}
+    mails = [(1, 1, "Who has the key?"), (1, 1, "Where is the lamp?"), (None, None, "One"), (None, None, "Two")]
+    mails += [(2, 2, "> Who has the key?\nI do."), (3, 3, "> Where is the lamp?\nUpstairs.")] * 2
+    rows = {row.text: row for row in reply_threads(spark, spark.createDataFrame(mails, MAIL_SCHEMA)).collect()}
     assert sorted(rows) == ["I do.", "One", "Two", "Upstairs.", "Where is the lamp?", "Who has the key?"]
     assert rows["I do."].reply_key == rows["I do."].thread_key == rows["Who has the key?"].message_key
     assert rows["Upstairs."].reply_key == rows["Where is the lamp?"].message_key and rows["Upstairs."].thread_id == 1
 
 
+def replied_to(thread: list[str], earlier: dict[int, list[str]]) -> int | None:
+    """The message that ``thread`` (own text, then quotes by level) answers, by comparing all."""
+    for level in range(1, len(thread)):
+        quotes = thread[level:]
+        writers = {key: other for key, other in earlier.items() if other[0] == quotes[0]}
+        for below in (8, 4, 2, 1, 0):
+            agreeing = [key for key, other in writers.items() if below < min(len(quotes), len(other)) and other[: below + 1] == quotes[: below + 1]]
+            if agreeing:
+                return max(agreeing)
+    return None
+
+
+def test_repeated_answers_lead_to_the_right_message(spark):
+    """Invented threads of few, often repeated answers; every fifth message is lost."""
+    draw, threads = random.Random(5), {}
+    for key in range(300):
+        above = threads[draw.randrange(key)] if key > 3 and draw.random() < 0.9 else []
+        threads[key] = [draw.choice(["Yes.", "No.", "Yes.", "Go on!", f"Point {key % 40}"]), *above[:6]]
+    kept = {key: thread for key, thread in threads.items() if key % 5}
+    mails = [(key, key, "\n".join(">" * level + text for level, text in reversed(list(enumerate(thread))))) for key, thread in kept.items()]
+    rows = reply_threads(spark, spark.createDataFrame(mails, MAIL_SCHEMA).repartition(7)).collect()
+    found = {row.message_id: row.reply_to for row in rows}
+    assert found == {key: replied_to(thread, {k: t for k, t in kept.items() if k < key}) for key, thread in kept.items()}
+    depth = {row.message_id: row.depth for row in rows}
+    assert all(row.depth == (0 if row.reply_to is None else depth[row.reply_to] + 1) for row in rows)
+
+
 def test_levels_of_nested_quotes():
     levels = {p["level"] for p in parse_message("> > a\n>b\nc\n>>> d")["passages"]}
     assert levels == {0, 1, 2, 3}
