@@ -1,9 +1,10 @@
 """Toxicity scores from a linear classifier on character n-grams.
 
 Each n-gram that occurs in a text counts once and is scaled by its naive Bayes log-count
-ratio: how much more common it is among toxic than among other texts. A logistic regression
-on these features gives the score. Training uses at most ``TRAINING_TEXTS`` labelled texts;
-scoring reads every whole text and takes one table lookup per n-gram.
+ratio: how much more common it is among toxic than among other texts. N-grams whose ratio may
+be chance are left out, as their sum would outweigh a short insult in a long text. A logistic
+regression on these features gives the score. Training uses at most ``TRAINING_TEXTS``
+labelled texts; scoring reads every whole text and takes one table lookup per n-gram.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql.types import DoubleType
 TRAINING_TEXTS = 10_000
 GRAM_SIZES = (4, 5)
 BUCKET_BITS = 18
-LEAST_RATIO, LEAST_TEXTS = 0.7, 4
+#: An n-gram counts if its ratio is at least so many standard errors from zero.
+LEAST_ERRORS = 3.0
 STEPS, PENALTY = 200, 2e-4
 THRESHOLD = 0.7
 
@@ -67,7 +69,7 @@ class ToxicityModel:
             counts[y, places] += 1
         smoothed = counts + 1
         ratio = np.log(smoothed[1] / (label.sum() + 2)) - np.log(smoothed[0] / (len(label) - label.sum() + 2))
-        ratio[(counts.sum(0) < LEAST_TEXTS) | (np.abs(ratio) < LEAST_RATIO)] = 0
+        ratio[np.abs(ratio) < LEAST_ERRORS * np.sqrt((1 / smoothed).sum(0))] = 0
         grams = [places[ratio[places] != 0] for places in grams]
         used, column = np.unique(np.concatenate(grams), return_inverse=True)
         row, scale = np.repeat(np.arange(len(grams)), [len(g) for g in grams]), ratio[used]

@@ -1,7 +1,9 @@
 import os
+import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -138,3 +140,19 @@ def test_toxicity_separates_held_out_texts(spark):
     right = [(row.score >= 0.5) == (row.doc_id % 8 < 2) for row in scored if row.doc_id is not None and 600 <= row.doc_id < 900]
     assert sum(right) > 0.95 * len(right) and all(0 <= row.score <= 1 for row in scored)
     assert toxicity.train(docs, labels.limit(0), F.lit(True)).constant == 0
+
+
+def test_a_short_insult_in_a_long_text_is_found():
+    # "grobble" stands for abuse here; all texts are invented. Few are toxic, and lengths differ much.
+    draw = random.Random(3)
+    syllables = ["ka", "lo", "mi", "ren", "tus", "va", "shi", "por", "del", "qua", "ne", "bri"]
+    word = lambda: "".join(draw.choices(syllables, k=draw.randint(1, 4)))
+    texts = [[word() for _ in range(draw.choice([20, 60, 200, 1500]))] for _ in range(1200)]
+    toxic = [int(k % 10 == 0) for k in range(1200)]
+    for text, is_toxic in zip(texts, toxic):
+        if is_toxic:
+            text.insert(draw.randrange(len(text)), "grobble")
+    texts = [" ".join(text) for text in texts]
+    model = toxicity.ToxicityModel.fit(texts[:800], toxic[:800])
+    found = model.scores(pa.array(texts[800:])) >= toxicity.THRESHOLD
+    assert found[::10].mean() > 0.95 and found.sum() <= 41
