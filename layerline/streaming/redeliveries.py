@@ -20,9 +20,12 @@ from layerline.sources import feed as feeds
 from layerline.streaming.feed import RECORD_SCHEMA, _feed_stream, _read_sink
 
 PAUSE_SECONDS = 3600
+#: Payloads are remembered in groups by the first hex digits of their digest, as one call of
+#: Python for each payload would take most of the time. Larger micro-batches need more digits.
+GROUP_DIGITS = 2
 
 _MESSAGE = "partition int, offset bigint, sent bigint, value binary"
-_REMEMBERED = "first_sent bigint, last_sent bigint"
+_REMEMBERED = "digests array<string>, first_sent array<bigint>, last_sent array<bigint>"
 
 #: Position of the first message (sent, partition, offset), time of the last one, and whether
 #: one of them is stored already.
@@ -47,8 +50,8 @@ def first_deliveries(stream: DataFrame, pause_seconds: int = PAUSE_SECONDS, dela
     Within a micro-batch the order of rows doesn't matter. A message that arrives in a later
     batch than its own redelivery counts as delivered already. ``delay`` says how far messages
     may lag behind the newest one and still be compared; later ones are kept, not dropped.
-    Messages without a value are left out. Memory per payload is one run of deliveries for each
-    pause that a micro-batch spans, however many messages share the payload.
+    Messages without a value are left out. A message repeated many times takes no more memory
+    than one; a group holds the different payloads of its micro-batch and of the last pause.
     """
     pause = pause_seconds * 1_000_000
 
@@ -56,31 +59,32 @@ def first_deliveries(stream: DataFrame, pause_seconds: int = PAUSE_SECONDS, dela
         if state.hasTimedOut:
             state.remove()
             return
-        runs: list[Run] = []
-        if state.exists:
-            first_sent, last_sent = state.get
-            runs.append(((first_sent, -1, -1), last_sent, True))
-        value = None
+        known = zip(*state.get) if state.exists else ()
+        runs: dict[str, list[Run]] = {digest: [((first, -1, -1), last, True)] for digest, first, last in known}
+        values: dict[str, bytes] = {}
         for chunk in chunks:
-            if value is None and len(chunk):
-                value = chunk["value"].iloc[0]
-            positions = zip(chunk["sent"].tolist(), chunk["partition"].tolist(), chunk["offset"].tolist())
-            runs = joined_runs(runs + [(position, position[0], False) for position in positions], pause)
-        first, last, _ = runs[-1]
-        state.update((first[0], last))
-        state.setTimeoutTimestamp(max((last + pause) // 1000, state.getCurrentWatermarkMs()) + 1)
-        new = [(partition, offset, sent, value) for (sent, partition, offset), _, is_stored in runs if not is_stored]
-        if new:
-            yield pd.DataFrame(new, columns=["partition", "offset", "sent", "value"])
+            new: dict[str, list[Run]] = {}
+            for digest, value, *position in zip(*(chunk[name].tolist() for name in ("digest", "value", "sent", "partition", "offset"))):
+                values.setdefault(digest, value)
+                new.setdefault(digest, []).append((tuple(position), position[0], False))
+            for digest, more in new.items():
+                runs[digest] = joined_runs(runs.get(digest, []) + more, pause)
+        watermark = state.getCurrentWatermarkMs()
+        latest = [(digest, found[-1][0][0], found[-1][1]) for digest, found in runs.items() if (found[-1][1] + pause) // 1000 >= watermark]
+        state.update(tuple(map(list, zip(*latest))) or ([], [], []))
+        state.setTimeoutTimestamp(max([watermark, *((last + pause) // 1000 for *_, last in latest)]) + 1)
+        first = [(partition, offset, sent, values[digest]) for digest, found in runs.items() for (sent, partition, offset), _, is_stored in found if not is_stored]
+        if first:
+            yield pd.DataFrame(first, columns=["partition", "offset", "sent", "value"])
 
     # Spark drops rows whose event time is behind the watermark. The watermark only drives the
     # forgetting here, so its column has no values any more when the rows are grouped.
     timed = stream.where("value IS NOT NULL").withColumn("event_time", F.col("timestamp")).withWatermark("event_time", delay)
     messages = timed.select(
         "partition", "offset", F.unix_micros("timestamp").alias("sent"), "value", F.sha2("value", 256).alias("digest"),
-        F.lit(None).cast("timestamp").alias("event_time", metadata=timed.schema["event_time"].metadata),
+        F.substring(F.sha2("value", 256), 1, GROUP_DIGITS).alias("payloads"), F.lit(None).cast("timestamp").alias("event_time", metadata=timed.schema["event_time"].metadata),
     )
-    found = messages.groupBy("digest").applyInPandasWithState(
+    found = messages.groupBy("payloads").applyInPandasWithState(
         unseen, _MESSAGE, _REMEMBERED, "append", GroupStateTimeout.EventTimeTimeout
     )
     return found.select("partition", "offset", F.timestamp_micros("sent").alias("timestamp"), "value")

@@ -45,4 +45,4 @@ def test_redeliveries_are_known_after_a_restart_and_forgotten_later(spark, scrat
     stored += [(1, 7)]
     assert run("part-3", (4, 1, 7, 5)) == sorted(stored)
     kept = spark.read.format("statestore").load(checkpoint)
-    assert kept.select(F.col("value.groupState.last_sent")).count() <= 2
+    assert kept.select(F.explode("value.groupState.last_sent")).count() <= 2
