@@ -82,7 +82,8 @@ def close_fingerprints(spark: SparkSession, prints: DataFrame, crowded: int = CR
     # Of two halves that differ in one bit, only that without the bit is changed to find the other.
     sought = prints.select("print", F.explode(_halves(lambda half: _with_bits_changed(half, 32, only_set=True))).alias("half"))
     full = stored(spark, table.groupBy("half").count().where(F.col("count") > crowded).select("half"), "fingerprint-crowds")
-    pairs = sought.join(full, "half", "left_anti").join(table, "half").where(
+    # Spark takes the changed halves for as few as the fingerprints, and might send all to every task.
+    pairs = sought.join(full, "half", "left_anti").join(table.hint("merge"), "half").where(
         (F.col("print") != F.col("other")) & (F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= MAX_BITS)
     )
     among_many = sought.join(full, "half", "left_semi").select("print").distinct()

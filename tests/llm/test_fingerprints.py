@@ -64,6 +64,13 @@ def test_crowded_halves_lose_no_link(spark):
         assert {value: roots.get(value, value) for value in by_value} == components(by_value)
 
 
+def test_changed_halves_are_never_broadcast(spark):
+    prints = spark.range(50).select(F.xxhash64("id").alias("print"))
+    plan = close_fingerprints(spark, prints)._jdf.queryExecution().executedPlan().toString()
+    broadcast = [line for line in plan.splitlines() if "HashJoin" in line and "Inner" in line]
+    assert "SortMergeJoin" in plan and not broadcast
+
+
 def test_odd_documents(spark):
     docs = odd_documents(spark)
     rows = fingerprint_groups(spark, docs).collect()
