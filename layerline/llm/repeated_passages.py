@@ -14,6 +14,9 @@
 5. Alignment: chains of enough words are compared word by word and extended both ways, past
    replaced, missing and added words, until the texts part. Only the blocks of the other text
    that a chain needs are joined to it.
+6. The rest: where a document has seeds with more than two holders outside the passages found
+   so far, it is compared with every document of a lower key that holds two of its seeds near
+   each other. Thus no holder is left out, and common phrases alone bring no documents together.
 
 The first holder appears as the other document only, and it keeps its passage when passages
 are cut. Documents shorter than a passage, null texts and repeats within one document
@@ -27,10 +30,10 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from layerline.llm.words import Words, mix, stored, text_groups, words_of
 
@@ -42,6 +45,8 @@ PASSAGE_WORDS = 50
 LEAST_EQUAL = 0.8
 BLOCK_WORDS = 64
 RESUME_WORDS, RESUME_WITHIN = 3, 12
+PAIR_WORDS = 40
+CHAINS_AT_ONCE = 64
 
 _WINDOW = 1 << WINDOW_STEPS
 
@@ -110,6 +115,48 @@ def _windows(hashes: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.nda
     return _joined(runs, [*range(0, last, SEED_WORDS), last], count)[places], places
 
 
+_PAIR = StructType([*_SEED.fields, StructField("gaps", ArrayType(IntegerType(), False)), StructField("again", ArrayType(BooleanType(), False))])
+
+
+def _seed_pairs(hashes: np.ndarray, shared: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A text's pairs of shared seeds that make a chain, one or both of them crowded: hash and
+    place, the words from the first seed to the second, and whether the text had the pair before.
+    Of a pair that comes again at once, as in texts that repeat themselves, the first is given.
+    The same seed twice must lie as far apart as in a whole passage of nothing else."""
+    runs = _joined(hashes, range(SEED_WORDS), max(len(hashes) - SEED_WORDS + 1, 0))
+    at = np.flatnonzero(np.isin(runs, shared))
+    seeds, often = runs[at], np.isin(runs[at], crowded)
+    pairs, places, gaps = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for step in range(1, len(at) if often.any() else 1):
+        gap = at[step:] - at[:-step]
+        if gap.min() > PAIR_WORDS:
+            break
+        least = np.where(seeds[step:] == seeds[:-step], int(LEAST_EQUAL * PASSAGE_WORDS), CHAIN_WORDS) - SEED_WORDS
+        taken = np.flatnonzero((gap >= least) & (gap <= PAIR_WORDS) & (often[step:] | often[:-step]))
+        pairs.append(mix(seeds[taken] * np.uint64(3) + seeds[taken + step]))
+        places.append(at[taken])
+        gaps.append(gap[taken])
+    pair, place, gap = np.concatenate(pairs), np.concatenate(places), np.concatenate(gaps)
+    order = np.lexsort((place, pair))
+    pair, place, gap = pair[order], place[order], gap[order]
+    again = np.concatenate([[False], pair[1:] == pair[:-1]])[: len(pair)]
+    apart = ~again | (np.diff(place, prepend=0) > PAIR_WORDS)
+    return pair[apart].view(np.int64), place[apart].astype(np.int32), gap[apart].astype(np.int32), again[apart]
+
+
+@arrow_udf(_PAIR)
+def crowded_pairs(texts: pa.Array, shared: pa.Array, crowded: pa.Array) -> pa.Array:
+    """The seed pairs of each text, given the seeds it shares with others and the crowded ones."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, bool))]
+    for group in text_groups(texts):
+        words = words_of(group)
+        for k in range(len(group.bounds) - 1):
+            known = (column[group.row + k].values.to_numpy().view(np.uint64) for column in (shared, crowded))
+            found.append(_seed_pairs(words.hashes[words.first[k] : words.first[k + 1]], *known))
+    counts = [len(pairs[0]) for pairs in found[1:]]
+    return pa.StructArray.from_arrays([_lists(np.concatenate(column), counts) for column in zip(*found)], _PAIR.names)
+
+
 @arrow_udf(_SEED)
 def shared_windows(texts: pa.Array, shared: pa.Array) -> pa.Array:
     """The windows of each text, given the seeds that it shares with others."""
@@ -309,17 +356,18 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", "text", document_key().alias("key"))
     seeds = keyed.select("key", text_seeds("text").alias("s")).select("key", F.explode(F.arrays_zip("s.seeds", "s.places")).alias("s"))
     seeds = stored(spark, seeds.select(F.col("s.seeds").alias("seed"), "key", F.col("s.places").alias("place")), "seeds")
-    holders = seeds.groupBy("seed").agg(*(F.struct(f("key").alias("other"), by("place", "key").alias("other_place")).alias(name) for name, f, by in (("first", F.min, F.min_by), ("last", F.max, F.max_by))))
+    crowded = (F.count(F.lit(1)) > 2).alias("crowded")
+    holders = seeds.groupBy("seed").agg(crowded, *(F.struct(f("key").alias("other"), by("place", "key").alias("other_place")).alias(name) for name, f, by in (("first", F.min, F.min_by), ("last", F.max, F.max_by))))
     # Written first, as Spark splits a crowded seed only where both sides come from plain exchanges.
     holders = stored(spark, holders.where("first.other < last.other"), "seed-holders")
     partners = F.when(F.col("key") == F.col("first.other"), F.array(F.lit(None))).when(F.col("key") == F.col("last.other"), F.array("first")).otherwise(F.array("first", "last"))
-    matches = seeds.join(holders, "seed").select("key", "seed", "place", F.explode(partners).alias("partner"))
+    matches = seeds.join(holders, "seed").select("key", "seed", "crowded", "place", F.explode(partners).alias("partner"))
     match = F.when(F.col("partner").isNotNull(), F.struct("partner.other", "place", "partner.other_place"))
-    sharing = matches.groupBy("key").agg(F.collect_list(match).alias("matches"), F.collect_set("seed").alias("shared"))
-    sharing = stored(spark, sharing.select("key", chains_of("matches").alias("chains"), "shared"), "sharing")
+    sharing = matches.groupBy("key").agg(F.collect_list(match).alias("matches"), F.collect_set("seed").alias("shared"), F.collect_set(F.when(F.col("crowded"), F.col("seed"))).alias("crowded"))
+    sharing = stored(spark, sharing.select("key", chains_of("matches").alias("chains"), "shared", "crowded"), "sharing")
 
-    numbers = keyed.join(sharing.select("key", "shared"), "key").dropDuplicates(["key"])
-    numbers = stored(spark, numbers.select("key", "doc_id", word_numbers("text").alias("words"), shared_windows("text", "shared").alias("w")), "passage-words")
+    numbers = keyed.join(sharing.select("key", "shared", "crowded"), "key").dropDuplicates(["key"])
+    numbers = stored(spark, numbers.select("key", "doc_id", word_numbers("text").alias("words"), shared_windows("text", "shared").alias("w"), crowded_pairs("text", "shared", "crowded").alias("p")), "passage-words")
     windows = numbers.select("key", F.explode(F.arrays_zip("w.seeds", "w.places")).alias("w")).select(F.col("w.seeds").alias("window"), "key", F.col("w.places").alias("place"))
     lowest = windows.groupBy("window").agg(F.min("key").alias("other"), F.max("key").alias("_last"), F.min_by("place", "key").alias("other_place"))
     lowest = stored(spark, lowest.where("other < _last").drop("_last"), "window-holders")
@@ -327,6 +375,34 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     chains = sharing.select("key", F.explode("chains").alias("chain")).union(equal.select("key", F.explode(window_chains("matches"))))
     chains = stored(spark, chains, "chains")
 
+    found = stored(spark, passages_at(numbers, chains, "key"), "first-passages")
+    rest = stored(spark, chains_outside(numbers, found), "other-chains")
+    found = found.union(passages_at(numbers, rest, "key", "batch"))
+    return found.groupBy("key", "doc_id").agg(F.flatten(F.collect_list("passages")).alias("passages"))
+
+
+def chains_outside(numbers: DataFrame, found: DataFrame) -> DataFrame:
+    """Chains of documents with all others of a lower key, outside the passages already found;
+    those of one document are dealt into batches."""
+    spans = later_copies(found.select("key", F.explode("passages").alias("p")).select("key", "p.*"))
+    spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    pairs = F.explode(F.arrays_zip("p.seeds", "p.places", "p.gaps", "p.again")).alias("pair")
+    inside = F.exists("spans", lambda span: (span.start <= F.col("pair.places")) & (F.col("pair.places") + F.col("pair.gaps") + SEED_WORDS <= span.end))
+    left = numbers.join(spans, "key", "left").select("key", "spans", pairs).where(~F.coalesce(inside, F.lit(False)))
+    left = left.select(F.col("pair.seeds").alias("seeds"), "key", F.col("pair.places").alias("place"), F.col("pair.gaps").alias("gap"))
+    held = numbers.select("key", pairs).where("not pair.again")
+    held = held.select(F.col("pair.seeds").alias("seeds"), F.col("key").alias("other"), F.col("pair.places").alias("other_place"), F.col("pair.gaps").alias("other_gap"))
+    both = left.join(held, "seeds").where((F.col("other") < F.col("key")) & (F.abs(F.col("gap") - F.col("other_gap")) <= RESUME_WITHIN))
+    ends = F.array(F.struct("other", "place", "other_place"), F.struct("other", (F.col("place") + F.col("gap")).alias("place"), (F.col("other_place") + F.col("other_gap")).alias("other_place")))
+    matches = both.select("key", "other", F.explode(ends).alias("match")).groupBy("key", "other").agg(F.collect_set("match").alias("matches"))
+    chains = matches.select("key", F.explode(chains_of("matches")).alias("chain"))
+    number = F.row_number().over(Window.partitionBy("key").orderBy("chain"))
+    return chains.withColumn("batch", F.floor(number / CHAINS_AT_ONCE))
+
+
+def passages_at(numbers: DataFrame, chains: DataFrame, *together: str) -> DataFrame:
+    """``key``, ``doc_id`` and ``passages`` around the chains, aligned ``together`` for each value
+    of these columns."""
     numbers = numbers.select("key", "doc_id", "words")
     last_block = F.floor((F.size("words") - 1) / BLOCK_WORDS)
     blocks = numbers.join(chains.select(F.col("chain.other").alias("key")).distinct(), "key").select(
@@ -334,8 +410,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.explode(F.transform(F.sequence(F.lit(0).cast("long"), last_block), lambda b: F.struct(b.alias("block"), F.slice("words", (b * BLOCK_WORDS + 1).cast("int"), BLOCK_WORDS).alias("words")))).alias("b"),
     ).select("other", "b.block", "b.words")
     first_needed = F.greatest(F.floor(F.col("chain.other_start") / BLOCK_WORDS) - 1, F.lit(0))
-    needed = chains.select("key", "chain", F.col("chain.other").alias("other"), F.explode(F.sequence(first_needed, F.floor(F.col("chain.other_end") / BLOCK_WORDS) + 1)).alias("block"))
-    parts = needed.join(blocks, ["other", "block"]).groupBy("key").agg(F.collect_list(F.struct("chain", "block", "words")).alias("parts"))
+    needed = chains.select(*together, "chain", F.col("chain.other").alias("other"), F.explode(F.sequence(first_needed, F.floor(F.col("chain.other_end") / BLOCK_WORDS) + 1)).alias("block"))
+    parts = needed.join(blocks, ["other", "block"]).groupBy(*together).agg(F.collect_list(F.struct("chain", "block", "words")).alias("parts"))
     return (
         parts.join(numbers, "key")
         .select("key", "doc_id", aligned(F.struct("key", "words", "parts")).alias("passages"))
@@ -343,6 +419,11 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     )
 
 
+def later_copies(found: DataFrame) -> DataFrame:
+    """``key``, ``start`` and ``end`` of the higher key's copy of each passage."""
+    return found.where("other < key").select("key", "start", "end").union(found.where("other > key").select("other", "other_start", "other_end")).distinct()
+
+
 @arrow_udf(StringType())
 def without_passages(texts: pa.Array, passages: pa.Array) -> pa.Array:
     """Texts without the words of their passages; the rest stays as it is."""
@@ -363,8 +444,7 @@ def without_passages(texts: pa.Array, passages: pa.Array) -> pa.Array:
 def cut_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` whose texts keep of each shared passage only the first holder's copy."""
     found = stored(spark, repeated_passages(spark, docs).select("key", F.explode("passages").alias("p")).select("key", "p.*"), "passages")
-    later = found.where("other < key").select("key", "start", "end").union(found.where("other > key").select("other", "other_start", "other_end"))
-    spans = later.distinct().groupBy(F.col("key").alias("_found")).agg(F.collect_list(F.struct("start", "end")).alias("passages"))
+    spans = later_copies(found).groupBy(F.col("key").alias("_found")).agg(F.collect_list(F.struct("start", "end")).alias("passages"))
     keyed = docs.withColumn("_key", document_key()).join(spans.withColumnRenamed("passages", "_passages"), F.col("_key") == F.col("_found"), "left")
     return keyed.withColumn("text", without_passages("text", "_passages")).select(*docs.columns)
 

@@ -113,6 +113,16 @@ def test_every_exact_repeat_is_found(spark):
     assert sorted(len(cut[k]) for k in (0, 1)) == [70, 160] and all(" ".join(cut[k]) == texts[k] for k in range(10, 70))
 
 
+def test_edited_repeats_are_found_when_their_lines_have_many_holders(spark):
+    lines = [prose(700 + k, 30) for k in range(3)]
+    passage = " ".join(lines)
+    texts = {k: f"{prose(20 + k, 40)} {edited(passage, 14, 45, 74) if k else passage} {prose(50 + k, 30)}" for k in range(2)}
+    texts |= {10 + k: f"{prose(500 + k, 40)} {lines[k % 3]} {prose(600 + k, 40)}" for k in range(60)}
+    docs = documents(spark, texts)
+    found = repeated_passages(spark, docs).select("doc_id", F.explode("passages").alias("p")).select("doc_id", "p.*").collect()
+    assert [(row.doc_id in (0, 1), row.start, row.end, row.equal_words) for row in found] == [(True, 40, 130, 87)]
+
+
 def test_cutting_keeps_odd_rows_and_columns(spark):
     docs = odd_documents(spark)
     cut = cut_passages(spark, docs)
