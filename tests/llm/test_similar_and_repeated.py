@@ -121,6 +121,8 @@ def test_edited_repeats_are_found_when_their_lines_have_many_holders(spark):
     docs = documents(spark, texts)
     found = repeated_passages(spark, docs).select("doc_id", F.explode("passages").alias("p")).select("doc_id", "p.*").collect()
     assert [(row.doc_id in (0, 1), row.start, row.end, row.equal_words) for row in found] == [(True, 40, 130, 87)]
+    cut = {row.doc_id: row.text for row in cut_passages(spark, docs).collect()}
+    assert sorted(len(cut[k].split()) for k in (0, 1)) == [70, 160] and all(cut[k] == texts[k] for k in range(10, 70))
 
 
 def test_cutting_keeps_odd_rows_and_columns(spark):
