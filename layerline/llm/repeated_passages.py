@@ -15,8 +15,10 @@
    replaced, missing and added words, until the texts part. Only the blocks of the other text
    that a chain needs are joined to it.
 6. The rest: where a document has seeds with more than two holders outside the passages found
-   so far, it is compared with every document of a lower key that holds two of its seeds near
-   each other. Thus no holder is left out, and common phrases alone bring no documents together.
+   so far, the words around two such seeds are compared with those around the same seeds in
+   every document of a lower key. Only the passage that begins first and the one that ends last
+   are kept: both hold the seeds, so together they cover what any of the holders covers. Thus no
+   holder is left out, while rows grow with the text and not with the pairs of holders.
 
 The first holder appears as the other document only, and it keeps its passage when passages
 are cut. Documents shorter than a passage, null texts and repeats within one document
@@ -30,10 +32,10 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from layerline.llm.words import Words, mix, stored, text_groups, words_of
 
@@ -46,7 +48,9 @@ LEAST_EQUAL = 0.8
 BLOCK_WORDS = 64
 RESUME_WORDS, RESUME_WITHIN = 3, 12
 PAIR_WORDS = 40
-CHAINS_AT_ONCE = 64
+AROUND_WORDS = 64
+HOLDERS_AT_ONCE = 8192
+COMPARED_AT_ONCE = 1 << 14
 
 _WINDOW = 1 << WINDOW_STEPS
 
@@ -115,12 +119,12 @@ def _windows(hashes: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.nda
     return _joined(runs, [*range(0, last, SEED_WORDS), last], count)[places], places
 
 
-_PAIR = StructType([*_SEED.fields, StructField("gaps", ArrayType(IntegerType(), False)), StructField("again", ArrayType(BooleanType(), False))])
+_PAIR = StructType([*_SEED.fields, StructField("gaps", ArrayType(IntegerType(), False))])
 
 
 def _seed_pairs(hashes: np.ndarray, shared: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, ...]:
     """A text's pairs of shared seeds that make a chain, one or both of them crowded: hash and
-    place, the words from the first seed to the second, and whether the text had the pair before.
+    place, and the words from the first seed to the second.
     Of a pair that comes again at once, as in texts that repeat themselves, the first is given.
     The same seed twice must lie as far apart as in a whole passage of nothing else."""
     runs = _joined(hashes, range(SEED_WORDS), max(len(hashes) - SEED_WORDS + 1, 0))
@@ -141,13 +145,13 @@ def _seed_pairs(hashes: np.ndarray, shared: np.ndarray, crowded: np.ndarray) ->
     pair, place, gap = pair[order], place[order], gap[order]
     again = np.concatenate([[False], pair[1:] == pair[:-1]])[: len(pair)]
     apart = ~again | (np.diff(place, prepend=0) > PAIR_WORDS)
-    return pair[apart].view(np.int64), place[apart].astype(np.int32), gap[apart].astype(np.int32), again[apart]
+    return pair[apart].view(np.int64), place[apart].astype(np.int32), gap[apart].astype(np.int32)
 
 
 @arrow_udf(_PAIR)
 def crowded_pairs(texts: pa.Array, shared: pa.Array, crowded: pa.Array) -> pa.Array:
     """The seed pairs of each text, given the seeds it shares with others and the crowded ones."""
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, bool))]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32))]
     for group in text_groups(texts):
         words = words_of(group)
         for k in range(len(group.bounds) - 1):
@@ -345,6 +349,92 @@ def aligned(documents: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.struct([(f, pa.int64()) for f in _PASSAGE_FIELDS])))
 
 
+def follow_all(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``follow`` for each row of two tables of words, as three rows of numbers; and the same up
+    to the last place where enough of the words before it are equal.
+
+    Behind the end of a text the two tables must hold different numbers.
+    """
+    width = a.shape[1]
+    i, j, equal = counts = np.zeros((3, len(a)), np.int64)
+    alike_enough = counts.copy()
+    a, b = (np.pad(words, ((0, 0), (0, RESUME_WITHIN + RESUME_WORDS)), constant_values=end) for words, end in ((a, -1), (b, -2)))
+    steps = np.array([(total - k, k) for total in range(1, RESUME_WITHIN + 1) for k in sorted(range(total + 1), key=lambda k: abs(total - 2 * k))])
+    going, places = np.arange(len(a)), np.arange(RESUME_WITHIN + RESUME_WORDS)
+    while len(going):
+        running = going
+        while len(running):
+            agree = a[running[:, None], i[running, None] + places] == b[running[:, None], j[running, None] + places]
+            same = np.where(agree.all(1), len(places), agree.argmin(1))
+            counts[:, running] += same
+            running = running[(same == len(places)) & (np.maximum(i[running], j[running]) < width)]
+        enough = going[equal[going] >= LEAST_EQUAL * i[going]]
+        alike_enough[:, enough] = counts[:, enough]
+        going = going[np.maximum(i[going], j[going]) < width]
+        left, right = a[going[:, None], i[going, None] + places], b[going[:, None], j[going, None] + places]
+        resumed = np.ones((len(going), len(steps)), bool)
+        for k in range(RESUME_WORDS):
+            resumed &= left[:, steps[:, 0] + k] == right[:, steps[:, 1] + k]
+        found = resumed.any(1)
+        going, step = going[found], steps[resumed.argmax(1)[found]]
+        i[going] += step[:, 0]
+        j[going] += step[:, 1]
+        going = going[np.maximum(i[going], j[going]) < width]
+    return counts, alike_enough
+
+
+_FURTHEST = ArrayType(StructType([StructField("key", LongType()), *_PASSAGES.elementType.fields]))
+
+
+@arrow_udf(_FURTHEST)
+def furthest_passages(groups: pa.Array) -> pa.Array:
+    """For each later document of a group that holds the same pair of seeds: of its passages
+    around the pair shared with earlier ones, that which begins first and that which ends last."""
+    rows = groups.flatten()
+    group = np.repeat(np.arange(len(groups)), groups.value_lengths().to_numpy())
+    key, place, gap, before = (rows.field(f).to_numpy() for f in ("key", "place", "gap", "before"))
+    later = rows.field("later").to_numpy(zero_copy_only=False)
+    around = rows.field("around")
+    words, first = around.values.to_numpy(), around.offsets.to_numpy().astype(np.int64)
+    ahead, behind = np.arange(PAIR_WORDS + SEED_WORDS + AROUND_WORDS), -1 - np.arange(AROUND_WORDS)
+
+    def side(of: np.ndarray, steps: np.ndarray, end: int) -> np.ndarray:
+        at = (first[of] + before[of])[:, None] + steps
+        within = (at >= first[of, None]) & (at < first[of + 1, None])
+        return np.where(within, words[np.where(within, at, 0)].astype(np.int64) & 0xFFFFFFFF, end)
+
+    order = np.lexsort((~later, key, group))
+    earlier = order[~later[order]]
+    lower = np.cumsum(~later[order])[later[order]]
+    documents = order[later[order]]
+    begin = np.searchsorted(group[earlier], group[documents])
+    counts = lower - begin
+    total = np.concatenate([[0], np.cumsum(counts)])
+    passages, at = [np.zeros((0, 8), np.int64)], 0
+    while at < len(documents):
+        to = max(int(np.searchsorted(total, total[at] + COMPARED_AT_ONCE, "right")) - 1, at + 1)
+        here = np.repeat(np.arange(at, to), counts[at:to])
+        there = earlier[begin[here] + np.arange(len(here)) - (total[here] - total[at])]
+        here = documents[here]
+        near = np.abs(gap[here] - gap[there]) <= RESUME_WITHIN
+        here, there, at = here[near], there[near], to
+        forth, forth_alike = follow_all(side(here, ahead, -1), side(there, ahead, -2))
+        back, back_alike = follow_all(side(here, behind, -1), side(there, behind, -2))
+        whole = forth[2] + back[2] >= LEAST_EQUAL * (forth[0] + back[0])
+        after, other_after, equal = np.where(whole, forth, forth_alike)
+        before_it, other_before, equal_before = np.where(whole, back, back_alike)
+        length, equal = after + before_it, equal + equal_before
+        good = np.flatnonzero(length >= PASSAGE_WORDS)
+        for reach in (after, before_it):
+            best = good[np.lexsort((key[there[good]], -length[good], -reach[good], here[good]))]
+            best = best[np.diff(here[best], prepend=-1) != 0]
+            a, b = here[best], there[best]
+            passages.append(np.stack([group[a], key[a], place[a] - before_it[best], place[a] + after[best], key[b], place[b] - other_before[best], place[b] + other_after[best], equal[best]], 1))
+    found = np.unique(np.concatenate(passages), axis=0)
+    pairs = pa.StructArray.from_arrays([pa.array(found[:, k]) for k in range(1, 8)], ["key", *_PASSAGE_FIELDS])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(found[:, 0], np.arange(len(groups) + 1)), pa.int32()), pairs)
+
+
 def document_key() -> Column:
     """A number for a document's id and text, as ids may repeat."""
     return F.xxhash64("doc_id", "text")
@@ -375,34 +465,47 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     chains = sharing.select("key", F.explode("chains").alias("chain")).union(equal.select("key", F.explode(window_chains("matches"))))
     chains = stored(spark, chains, "chains")
 
-    found = stored(spark, passages_at(numbers, chains, "key"), "first-passages")
-    rest = stored(spark, chains_outside(numbers, found), "other-chains")
-    found = found.union(passages_at(numbers, rest, "key", "batch"))
-    return found.groupBy("key", "doc_id").agg(F.flatten(F.collect_list("passages")).alias("passages"))
+    found = stored(spark, passages_at(numbers, chains), "first-passages")
+    # What the nearby words show is kept as it is, and also followed on through the whole texts.
+    rest = stored(spark, passages_outside(spark, numbers, found), "other-passages")
+    longer = passages_at(numbers, rest.select("key", F.struct(*(f"passage.{f}" for f in _SPAN_FIELDS)).alias("chain")))
+    found = found.union(longer).union(rest.join(numbers.select("key", "doc_id"), "key").select("key", "doc_id", F.array("passage")))
+    return found.groupBy("key", "doc_id").agg(F.array_distinct(F.flatten(F.collect_list("passages"))).alias("passages"))
 
 
-def chains_outside(numbers: DataFrame, found: DataFrame) -> DataFrame:
-    """Chains of documents with all others of a lower key, outside the passages already found;
-    those of one document are dealt into batches."""
+def passages_outside(spark: SparkSession, numbers: DataFrame, found: DataFrame) -> DataFrame:
+    """``key`` and ``passage`` where documents repeat others of a lower key outside the passages
+    already found, as far as the words around each pair of seeds show it."""
     spans = later_copies(found.select("key", F.explode("passages").alias("p")).select("key", "p.*"))
     spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    pairs = F.explode(F.arrays_zip("p.seeds", "p.places", "p.gaps", "p.again")).alias("pair")
-    inside = F.exists("spans", lambda span: (span.start <= F.col("pair.places")) & (F.col("pair.places") + F.col("pair.gaps") + SEED_WORDS <= span.end))
-    left = numbers.join(spans, "key", "left").select("key", "spans", pairs).where(~F.coalesce(inside, F.lit(False)))
-    left = left.select(F.col("pair.seeds").alias("seeds"), "key", F.col("pair.places").alias("place"), F.col("pair.gaps").alias("gap"))
-    held = numbers.select("key", pairs).where("not pair.again")
-    held = held.select(F.col("pair.seeds").alias("seeds"), F.col("key").alias("other"), F.col("pair.places").alias("other_place"), F.col("pair.gaps").alias("other_gap"))
-    both = left.join(held, "seeds").where((F.col("other") < F.col("key")) & (F.abs(F.col("gap") - F.col("other_gap")) <= RESUME_WITHIN))
-    ends = F.array(F.struct("other", "place", "other_place"), F.struct("other", (F.col("place") + F.col("gap")).alias("place"), (F.col("other_place") + F.col("other_gap")).alias("other_place")))
-    matches = both.select("key", "other", F.explode(ends).alias("match")).groupBy("key", "other").agg(F.collect_set("match").alias("matches"))
-    chains = matches.select("key", F.explode(chains_of("matches")).alias("chain"))
-    number = F.row_number().over(Window.partitionBy("key").orderBy("chain"))
-    return chains.withColumn("batch", F.floor(number / CHAINS_AT_ONCE))
-
-
-def passages_at(numbers: DataFrame, chains: DataFrame, *together: str) -> DataFrame:
-    """``key``, ``doc_id`` and ``passages`` around the chains, aligned ``together`` for each value
-    of these columns."""
+    pair = F.explode(F.arrays_zip("p.seeds", "p.places", "p.gaps")).alias("pair")
+    inside = F.exists("spans", lambda span: (span.start <= F.col("place")) & (F.col("place") + F.col("gap") + SEED_WORDS <= span.end))
+    held = numbers.select("key", "p").join(spans, "key", "left").select("key", "spans", pair)
+    held = held.select("key", "spans", F.col("pair.seeds").alias("seeds"), F.col("pair.places").alias("place"), F.col("pair.gaps").alias("gap"))
+    held = stored(spark, held.select("key", "seeds", "place", "gap", (~F.coalesce(inside, F.lit(False))).alias("left")), "seed-pairs")
+
+    holders = held.groupBy("seeds").agg(F.min("key").alias("lowest"), F.max(F.when(F.col("left"), F.col("key"))).alias("highest"), F.ceil(F.count(F.lit(1)) / HOLDERS_AT_ONCE).alias("parts"))
+    holders = stored(spark, holders.where("lowest < highest"), "pair-holders")
+    later, earlier = F.col("left") & (F.col("key") > F.col("lowest")), F.col("key") < F.col("highest")
+    compared = held.join(holders, "seeds").select("key", F.struct("seeds", "place", "gap", "parts", later.alias("later"), earlier.alias("earlier")).alias("at")).where("at.later or at.earlier")
+
+    # Crowded pairs are dealt into parts, and each part of the later documents meets each of the earlier ones.
+    part, parts = F.pmod(F.xxhash64("key", "at.place"), "at.parts"), F.sequence(F.lit(0).cast("long"), F.col("at.parts") - 1)
+    tiles = F.concat(
+        F.when(F.col("at.later"), F.transform(parts, lambda other: F.struct(F.lit(True).alias("later"), part.alias("row"), other.alias("column")))).otherwise(F.array()),
+        F.when(F.col("at.earlier"), F.transform(parts, lambda other: F.struct(F.lit(False).alias("later"), other.alias("row"), part.alias("column")))).otherwise(F.array()),
+    )
+    before = F.least("at.place", F.lit(AROUND_WORDS))
+    around = F.slice("words", F.col("at.place") - before + 1, before + PAIR_WORDS + SEED_WORDS + AROUND_WORDS)
+    compared = compared.groupBy("key").agg(F.collect_list("at").alias("at")).join(numbers.select("key", "words"), "key").select("key", "words", F.explode("at").alias("at"))
+    compared = compared.select("key", "at.seeds", "at.place", "at.gap", before.alias("before"), around.alias("around"), F.explode(tiles).alias("tile"))
+    together = compared.groupBy("seeds", "tile.row", "tile.column").agg(F.collect_list(F.struct("key", "place", "gap", "before", "around", "tile.later")).alias("holders"))
+    passages = together.select(F.explode(furthest_passages("holders")).alias("p")).distinct()
+    return passages.select("p.key", F.struct(*(f"p.{f}" for f in _PASSAGE_FIELDS)).alias("passage"))
+
+
+def passages_at(numbers: DataFrame, chains: DataFrame) -> DataFrame:
+    """``key``, ``doc_id`` and ``passages`` around the chains."""
     numbers = numbers.select("key", "doc_id", "words")
     last_block = F.floor((F.size("words") - 1) / BLOCK_WORDS)
     blocks = numbers.join(chains.select(F.col("chain.other").alias("key")).distinct(), "key").select(
@@ -410,8 +513,8 @@ def passages_at(numbers: DataFrame, chains: DataFrame, *together: str) -> DataFr
         F.explode(F.transform(F.sequence(F.lit(0).cast("long"), last_block), lambda b: F.struct(b.alias("block"), F.slice("words", (b * BLOCK_WORDS + 1).cast("int"), BLOCK_WORDS).alias("words")))).alias("b"),
     ).select("other", "b.block", "b.words")
     first_needed = F.greatest(F.floor(F.col("chain.other_start") / BLOCK_WORDS) - 1, F.lit(0))
-    needed = chains.select(*together, "chain", F.col("chain.other").alias("other"), F.explode(F.sequence(first_needed, F.floor(F.col("chain.other_end") / BLOCK_WORDS) + 1)).alias("block"))
-    parts = needed.join(blocks, ["other", "block"]).groupBy(*together).agg(F.collect_list(F.struct("chain", "block", "words")).alias("parts"))
+    needed = chains.select("key", "chain", F.col("chain.other").alias("other"), F.explode(F.sequence(first_needed, F.floor(F.col("chain.other_end") / BLOCK_WORDS) + 1)).alias("block"))
+    parts = needed.join(blocks, ["other", "block"]).groupBy("key").agg(F.collect_list(F.struct("chain", "block", "words")).alias("parts"))
     return (
         parts.join(numbers, "key")
         .select("key", "doc_id", aligned(F.struct("key", "words", "parts")).alias("passages"))

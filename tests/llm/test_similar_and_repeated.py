@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from layerline.llm.components import connected_components
-from layerline.llm.repeated_passages import chain_matches, cut_passages, document_key, follow, repeated_passages
+from layerline.llm.repeated_passages import chain_matches, cut_passages, document_key, follow, follow_all, repeated_passages
 from layerline.llm.similar_texts import similarity_classes
 from tests.llm.corpus import documents, odd_documents, prose
 
@@ -125,6 +125,27 @@ def test_edited_repeats_are_found_when_their_lines_have_many_holders(spark):
     assert sorted(len(cut[k].split()) for k in (0, 1)) == [70, 160] and all(cut[k] == texts[k] for k in range(10, 70))
 
 
+def test_passages_grow_with_the_holders_and_not_with_their_pairs(spark):
+    lines = [prose(700 + k, 30) for k in range(3)]
+    texts = {k: f"{prose(800 + k, 40)} {edited(' '.join(lines), 14, 45, 74).replace('new', f'own{k}x')} {prose(900 + k, 30)}" for k in range(60)}
+    texts |= {100 + k: f"{prose(1000 + k, 40)} {lines[k % 3]} {prose(1200 + k, 40)}" for k in range(120)}
+    docs = documents(spark, texts)
+    found = repeated_passages(spark, docs).select("doc_id", F.explode("passages").alias("p")).select("doc_id", "p.*").collect()
+    assert len(found) < 10 * 60
+    cut = {row.doc_id: row.text for row in cut_passages(spark, docs).collect()}
+    assert sorted(len(cut[k].split()) for k in range(60)) == [70] * 59 + [160] and all(cut[k] == texts[k] for k in range(100, 220))
+
+
+def test_following_many_texts_at_once_equals_following_each():
+    chance, pairs = np.random.default_rng(5), []
+    for k in range(300):
+        a = chance.integers(0, 1000 if k % 2 else 3, chance.integers(1, 60))
+        b = np.delete(np.insert(a, chance.integers(0, len(a), 3), 5000 + k), chance.integers(0, len(a), 2))[:60]
+        pairs.append((a, b))
+    tables = (np.array([np.pad(pair[side], (0, 60 - len(pair[side])), constant_values=end) for pair in pairs]) for side, end in ((0, -1), (1, -2)))
+    assert follow_all(*tables)[0].T.tolist() == [list(follow(a, b)) for a, b in pairs]
+
+
 def test_cutting_keeps_odd_rows_and_columns(spark):
     docs = odd_documents(spark)
     cut = cut_passages(spark, docs)
