@@ -230,7 +230,8 @@ class _KnownRuns(dict):
 
 
 class Vocabulary:
-    """A vocabulary sent to every executor once; its codec is built once per Python worker.
+    """A vocabulary sent to every executor once; its codec is built once per Python worker, or
+    anew for each task by ``new_codec``.
 
     ``path`` names a file of base64 tokens and ranks, as the driver sees it. Smaller tables
     (``max_states``, ``max_known``) save memory in every Python worker and cost time; the ids
@@ -245,12 +246,15 @@ class Vocabulary:
         self.sizes = (max_states, max_known)
         self.key = uuid.uuid4().hex
 
+    def new_codec(self) -> BytePairCodec:
+        # The codec's tables hold no cycles, and searching them for some takes long.
+        gc.set_threshold(500_000, 100, 1000)
+        return BytePairCodec(self.ranks.value, *self.sizes)
+
     def codec(self) -> BytePairCodec:
         if self.key not in self._built:
-            # The codec's tables hold no cycles, and searching them for some takes long.
-            gc.set_threshold(500_000, 100, 1000)
             self._built.clear()
-            self._built[self.key] = BytePairCodec(self.ranks.value, *self.sizes)
+            self._built[self.key] = self.new_codec()
         return self._built[self.key]
 
 
@@ -268,11 +272,19 @@ def _texts_of(codec: BytePairCodec, lists: pa.Array) -> pa.Array:
 
 
 def token_ids(vocabulary: Vocabulary, text: Column) -> Column:
-    """Token ids of each whole text; a null or empty text has none."""
+    """Token ids of each whole text; a null or empty text has none.
+
+    The codec lasts for one task. Python workers live on from stage to stage, and its tables
+    would be missing in the stages that follow.
+    """
 
     @arrow_udf(ArrayType(IntegerType(), False))
-    def encode(texts: pa.Array) -> pa.Array:
-        return _id_lists(vocabulary.codec(), texts)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = vocabulary.new_codec()
+        for texts in batches:
+            yield _id_lists(codec, texts)
+        del codec
+        give_back_memory()
 
     return encode(text)
 

@@ -1,3 +1,4 @@
+import gc
 import os
 import random
 import re
@@ -7,6 +8,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from layerline.llm import byte_pairs, page_text, quality_rules, toxicity
 from tests.llm.corpus import documents, odd_documents, prose
@@ -64,6 +66,22 @@ def test_token_ids_equal_those_of_another_encoder_and_decode(spark, vocabulary_p
         assert row.token_ids == other.encode_ordinary(row.text or "") and row.decoded == (row.text or "")
 
 
+def test_encoder_is_freed_after_its_task(spark, vocabulary_path):
+    known = 12_345
+    docs = documents(spark, {k: prose(k, 30) for k in range(64)}).repartition(16)
+    vocabulary = byte_pairs.Vocabulary(spark, vocabulary_path, max_known=known)
+    rows = docs.select("text", byte_pairs.token_ids(vocabulary, F.col("text")).alias("ids")).collect()
+    codec = vocabulary.new_codec()
+    assert len(rows) == 64 and all(row.ids == codec.encode(row.text).tolist() for row in rows)
+
+    @arrow_udf("int")
+    def encoders_left(ids: pa.Array) -> pa.Array:
+        left = sum(type(x).__name__ == "BytePairCodec" and x.max_known == known for x in gc.get_objects())
+        return pa.array([left] * len(ids), pa.int32())
+
+    assert {row.left for row in docs.select(encoders_left("doc_id").alias("left")).collect()} == {0}
+
+
 def test_few_states_give_the_same_ids(vocabulary_path):
     with open(vocabulary_path, encoding="ascii") as lines:
         ranks = byte_pairs.read_ranks(lines)
