@@ -1,4 +1,5 @@
 import itertools
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from layerline.llm.components import connected_components
 from layerline.llm.repeated_passages import chain_matches, cut_passages, document_key, follow, follow_all, repeated_passages
 from layerline.llm.similar_texts import similarity_classes
+from layerline.llm.words import stored
 from tests.llm.corpus import documents, odd_documents, prose
 
 
@@ -21,6 +23,18 @@ def runs(text: str) -> set:
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
+def shuffle_files(spark) -> set:
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {path for folder in folders for path in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+
+def test_stored_frames_leave_no_shuffle_files(spark):
+    before = shuffle_files(spark)
+    kept = stored(spark, spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count(), "counts")
+    assert shuffle_files(spark) <= before
+    assert sorted(map(tuple, kept.collect())) == [(k, 100) for k in range(10)]
+
+
 def test_links_equal_a_comparison_of_all_pairs(spark):
     base = prose(1, 200)
     texts = {k: edited(base, *range(k % 7, 200, 31 + k)) for k in range(30)}
